@@ -26,13 +26,13 @@ PING_ORDER = ["ts", "date", "lon", "lat", "status", "speed", "direction"]
 def clean_timestamps(feed: DataFrame) -> DataFrame:
     """Rows whose GPS ``time`` parses, with the parsed ``ts`` on its own date."""
     return (
-        feed.withColumn("ts", parse_gps_time(F.col("time")))
+        feed.withColumn("ts", parse_gps_time(F.col("time"), feed.sparkSession))
         .where(F.col("ts").isNotNull())
         .select(*PING_COLUMNS)
     )
 
 
-def complete(df: DataFrame) -> Column:
+def complete() -> Column:
     cond = F.lit(True)
     for c in MEASURES:
         cond = cond & F.col(c).isNotNull()
@@ -41,7 +41,7 @@ def complete(df: DataFrame) -> Column:
 
 def true_time_pings(feed: DataFrame) -> DataFrame:
     """Complete pings with their own dates (no pinning)."""
-    return clean_timestamps(feed).where(complete(feed))
+    return clean_timestamps(feed).where(complete())
 
 
 def pin_service_date(feed: DataFrame, service_date: str | None = SERVICE_DATE) -> DataFrame:
@@ -83,7 +83,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     non-empty lines.
     """
     named = L.field_names(L.split_lines(lines))
-    ts = parse_gps_time(F.col("time"))
+    ts = parse_gps_time(F.col("time"), lines.sparkSession)
     reason = F.when(~L.numeric_ok(), F.lit("cast")).when(ts.isNull(), F.lit("time"))
     return named.withColumn("reason", reason)
 
@@ -91,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def kept_lines(classified: DataFrame, service_date: str | None = SERVICE_DATE) -> DataFrame:
     """Typed clean pings of the lines that pass, date pinned, with ``line_id``."""
     typed = classified.where(F.col("reason").isNull()).select(*L.typed_columns())
-    ts = parse_gps_time(F.col("time"))
+    ts = parse_gps_time(F.col("time"), classified.sparkSession)
     if service_date is not None:
         ts = pin_to_date(ts, service_date)
     return typed.withColumn("ts", ts).select(*INGEST_COLUMNS)

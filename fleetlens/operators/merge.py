@@ -20,7 +20,7 @@ MERGED_COLUMNS = IDENTITY + ["first_received", "first_file", "n_copies"]
 
 def summarize(pings: DataFrame) -> DataFrame:
     """Collapse clean pings to one row per identity (partial aggregation first)."""
-    received = parse_gps_time(F.col("date"))
+    received = parse_gps_time(F.col("date"), pings.sparkSession)
     return pings.groupBy(*IDENTITY).agg(
         F.min(received).alias("first_received"),
         F.min_by("src_file", F.struct(received.alias("r"), F.col("src_file").alias("f"))).alias("first_file"),

@@ -25,8 +25,8 @@ def ping_quality_report(feed: DataFrame, service_date: str = SERVICE_DATE) -> Da
     one two-level aggregation with no join.
     """
     distinct_rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    ts = parse_gps_time(F.col("time"))
-    received = parse_gps_time(F.col("date"))
+    ts = parse_gps_time(F.col("time"), feed.sparkSession)
+    received = parse_gps_time(F.col("date"), feed.sparkSession)
     nulls = (
         F.col("status").isNull() | F.col("lon").isNull() | F.col("lat").isNull()
         | F.col("speed").isNull() | F.col("direction").isNull()

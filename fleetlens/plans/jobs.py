@@ -37,7 +37,7 @@ def stage_lines(lines: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame
     the cleaned text and reason when quarantined. One pass over the lines."""
     classified = cleaning.classify_lines(lines)
     typed = dict(zip(L.TYPED_COLUMNS, L.typed_columns()))
-    ts = pin_to_date(parse_gps_time(F.col("time")), service_date)
+    ts = pin_to_date(parse_gps_time(F.col("time"), lines.sparkSession), service_date)
     kept = F.col("reason").isNull()
     return classified.select(
         "line_id", "src_file",
