@@ -61,14 +61,17 @@ def hot_keys(df: DataFrame, keys: list[str], split_rows: int, max_keys: int = MA
 
 
 def with_chunks(df: DataFrame, keys: list[str], split_rows: int | None,
-                span_seconds: int = DAY_SECONDS) -> tuple[DataFrame, bool]:
+                span_seconds: int = DAY_SECONDS, hot: list[tuple] | None = None) -> tuple[DataFrame, bool]:
     """Add ``_chunk``: 0 for ordinary keys, a time slice for hot keys.
 
     The chunk is a non-decreasing function of ``ts``, so ordering by
-    ``(chunk, ping order)`` equals ordering by ping order. Returns the frame
-    and whether any key was split.
+    ``(chunk, ping order)`` equals ordering by ping order. ``hot`` may be
+    given (counted upstream on a cheaper source, such as the raw id column);
+    counts only size the chunks, so an over-count never changes results.
+    Returns the frame and whether any key was split.
     """
-    hot = hot_keys(df, keys, split_rows) if split_rows else []
+    if hot is None:
+        hot = hot_keys(df, keys, split_rows) if split_rows else []
     if not hot:
         return df.withColumn("_chunk", F.lit(0).cast("long")).withColumn("_hot", F.lit(False)), False
     spark = df.sparkSession
@@ -94,18 +97,21 @@ def _binary(status: Column) -> Column:
 
 
 def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS,
-                   key: str = "car", order: list[str] | None = None) -> DataFrame:
+                   key: str = "car", order: list[str] | None = None,
+                   hot: list[tuple] | None = None) -> DataFrame:
     """Every ping where a vehicle's status changes, with its neighbours.
 
     Columns: ``car``, ``ts``, ``lon``, ``lat``, ``status``, ``prev_status``
     (null for the vehicle's first ping), ``prev_binary`` (status of the
     latest earlier ping with status 0 or 1), ``next_ts``, ``next_lon``,
     ``next_lat`` (the next change row, null if none) and ``first_ping``.
+    ``hot`` lists ``(key, count)`` of vehicles to split; by default they are
+    counted on ``pings``.
     """
     order = order or PING_ORDER
     keys = [key]
     base = pings.select(*keys, *[c for c in order if c not in keys])
-    chunked, split = with_chunks(base, keys, split_rows)
+    chunked, split = with_chunks(base, keys, split_rows, hot=hot)
     part = keys + ["_chunk"]
     w = Window.partitionBy(*part).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -84,7 +84,7 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_true_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips cut on the pings' own dates (no pinning onto the service day)."""
     pings = cleaning.true_time_pings(tables.gps_log(spark, data_dir))
-    return segments.trips(segments.status_changes(pings))
+    return segments.trips(common.changes_of(pings, common.hot_vehicles(spark, data_dir)))
 
 
 # --- waiting -----------------------------------------------------------------
@@ -151,7 +151,8 @@ def profile_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_wait_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = common.clean_pings(spark, data_dir)
-    return profiles.occupancy_wait_correlation(pings, segments.idle_gaps(common.changes_of(pings)))
+    return profiles.occupancy_wait_correlation(
+        pings, segments.idle_gaps(common.changes_of(pings, common.hot_vehicles(spark, data_dir))))
 
 
 def area_speed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def pickups_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = common.clean_pings(spark, data_dir)
-    ch = common.changes_of(pings)
+    ch = common.changes_of(pings, common.hot_vehicles(spark, data_dir))
     return hotspots.vehicle_day_summary(pings, segments.trips(ch), segments.idle_gaps(ch))
 
 
@@ -396,15 +397,18 @@ def ingest_ping_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_fleet_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.segment_fleet_day(spark, common.clean_pings(spark, data_dir))
+    return jobs.segment_fleet_day(spark, common.clean_pings(spark, data_dir),
+                                  hot=common.hot_vehicles(spark, data_dir))
 
 
 def wait_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.wait_time_report(common.raw_clean_pings(spark, data_dir))
+    return jobs.wait_time_report(common.raw_clean_pings(spark, data_dir),
+                                 hot=common.hot_vehicles_in_lines(spark, data_dir))
 
 
 def wait_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.wait_curve_report(common.raw_clean_pings(spark, data_dir))
+    return jobs.wait_curve_report(common.raw_clean_pings(spark, data_dir),
+                                  hot=common.hot_vehicles_in_lines(spark, data_dir))
 
 
 def fleet_hourly_maps(spark: SparkSession, data_dir: str) -> DataFrame:

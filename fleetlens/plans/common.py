@@ -8,8 +8,10 @@ one plan that Catalyst optimises as a whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import cleaning, segments
+from fleetlens.sources import lines as L
 from fleetlens.sources import tables
 
 
@@ -23,12 +25,31 @@ def raw_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.kept_lines(cleaning.classify_lines(tables.gps_lines(spark, data_dir)))
 
 
-def changes_of(pings: DataFrame) -> DataFrame:
-    return segments.status_changes(pings)
+def hot_vehicles(spark: SparkSession, data_dir: str, split_rows: int = segments.DEFAULT_SPLIT_ROWS) -> list[tuple]:
+    """Vehicles busy enough to be split, counted on the stored feed's id column
+    alone (no parsing), which over-counts clean pings only slightly."""
+    return segments.hot_keys(tables.gps_log(spark, data_dir).select("car"), ["car"], split_rows)
+
+
+def hot_vehicles_in_lines(spark: SparkSession, data_dir: str,
+                          split_rows: int = segments.DEFAULT_SPLIT_ROWS) -> list[tuple]:
+    """As :func:`hot_vehicles`, with the id cut from the raw line's first field."""
+    ids = tables.gps_lines(spark, data_dir).select(
+        F.substring_index(L.clean_line(F.col("line")), "|", 1).alias("car"))
+    return segments.hot_keys(ids, ["car"], split_rows)
+
+
+def changes_of(pings: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+    return segments.status_changes(pings, hot=hot)
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes_of(clean_pings(spark, data_dir))
+    return changes_of(clean_pings(spark, data_dir), hot_vehicles(spark, data_dir))
+
+
+def raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes of the clean pings made from the raw lines."""
+    return changes_of(raw_clean_pings(spark, data_dir), hot_vehicles_in_lines(spark, data_dir))
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
