@@ -3,49 +3,29 @@
 from __future__ import annotations
 
 import datetime as _dt
-import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day, one space, hour:minute:second; every part one or more ASCII
 # digits, unpadded parts allowed, nothing before or after.
 GPS_TIME_SHAPE = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+\z"
-# The common case: a four-digit year, which Spark's datetime parser handles.
-FOUR_DIGIT_YEAR_SHAPE = r"^[0-9]{4}-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+\z"
-GPS_TIME_FORMAT = "yyyy-M-d H:m:s"
 
 
-def parse_gps_time(text: Column, spark: SparkSession | None = None) -> Column:
+def parse_gps_time(text: Column) -> Column:
     """Parse ``yyyy-M-d H:m:s`` text into ``timestamp_ntz``; null when it fails.
 
     Fails (null) on null or empty text, surrounding spaces, fractions, a ``T``
     separator, an impossible calendar date (30 February) or a time outside
     00:00:00..23:59:59.
 
-    One shape check routes the row. Four-digit years go to Spark's datetime
-    parser; other year widths are split and rebuilt field by field. When the
-    session's time zone has no daylight-saving shifts (UTC, as the library
-    configures it), ``try_to_timestamp`` gives the value directly. Otherwise
-    it only decides validity and ``to_timestamp_ntz`` gives the value, so a
-    wall-clock time inside a daylight-saving gap is never moved.
+    One shape check (digits and the three separators only) routes the row to
+    Spark's own string-to-timestamp cast, which is time-zone free for
+    ``timestamp_ntz`` and yields null for impossible dates; the rare shapes
+    the cast declines (more than two digits in a part) are rebuilt field by
+    field.
     """
-    fmt = F.lit(GPS_TIME_FORMAT)
-    parsed = F.try_to_timestamp(text, fmt)
-    if spark is not None and fixed_offset_zone(spark.conf.get("spark.sql.session.timeZone")):
-        common = parsed.cast("timestamp_ntz")
-    else:
-        common = F.when(parsed.isNotNull(), F.to_timestamp_ntz(text, fmt))
-    return F.when(text.rlike(FOUR_DIGIT_YEAR_SHAPE), common).when(text.rlike(GPS_TIME_SHAPE), _by_fields(text))
-
-
-def fixed_offset_zone(tz: str | None) -> bool:
-    """True for zones whose offset never changes (UTC, GMT, +08:00, ...)."""
-    if not tz:
-        return False
-    if re.fullmatch(r"(UTC|GMT|Z|Etc/UTC|Etc/GMT|Etc/Universal|Etc/Zulu|UCT|Universal|Zulu)", tz):
-        return True
-    return re.fullmatch(r"(UTC|GMT)?[+-][0-9]{1,2}(:?[0-9]{2})?", tz) is not None
+    return F.when(text.rlike(GPS_TIME_SHAPE), F.coalesce(text.try_cast("timestamp_ntz"), _by_fields(text)))
 
 
 def _by_fields(text: Column) -> Column:
@@ -73,3 +53,12 @@ def day_bounds(service_date: str) -> tuple[str, str]:
 def ntz(value: str) -> Column:
     """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.lit(value).cast("timestamp_ntz")
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, computed
+    from its date and time-of-day fields so no time zone is involved."""
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * 86400
+        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
-from fleetlens.functions.timeparse import parse_gps_time
+from fleetlens.functions.timeparse import epoch_seconds, parse_gps_time
 
 FEED_COLUMNS = [
     "car", "control", "business", "status", "light", "road", "brake", "unused", "date", "time",
@@ -25,8 +25,8 @@ def ping_quality_report(feed: DataFrame, service_date: str = SERVICE_DATE) -> Da
     one two-level aggregation with no join.
     """
     distinct_rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    ts = parse_gps_time(F.col("time"), feed.sparkSession)
-    received = parse_gps_time(F.col("date"), feed.sparkSession)
+    ts = parse_gps_time(F.col("time"))
+    received = parse_gps_time(F.col("date"))
     nulls = (
         F.col("status").isNull() | F.col("lon").isNull() | F.col("lat").isNull()
         | F.col("speed").isNull() | F.col("direction").isNull()
@@ -37,7 +37,7 @@ def ping_quality_report(feed: DataFrame, service_date: str = SERVICE_DATE) -> Da
         "null_fields": nulls,
         "odd_status": F.col("status").isNotNull() & ~F.col("status").isin(0, 1),
         "no_fix": (F.col("lon") == 0) & (F.col("lat") == 0),
-        "late": ts.isNotNull() & (F.timestamp_diff("SECOND", ts, received) > LATE_SECONDS),
+        "late": ts.isNotNull() & (epoch_seconds(received) - epoch_seconds(ts) > LATE_SECONDS),
     }
     weighted = [
         F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("bigint").alias(name)

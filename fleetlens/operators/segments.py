@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions.timeparse import epoch_seconds
 from fleetlens.operators.cleaning import PING_ORDER
 
 # Vehicles with more pings than this are cut into time chunks.
@@ -42,11 +43,6 @@ DAY_SECONDS = 86_400
 OCCUPIED, VACANT = 0, 1
 
 
-def _epoch_seconds(ts: str = "ts") -> Column:
-    # Time-zone free: difference of two timestamp_ntz values.
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-
-
 def hot_keys(df: DataFrame, keys: list[str], split_rows: int, max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
     """Keys holding at least ``split_rows`` rows, largest first (bounded list).
 
@@ -86,7 +82,7 @@ def with_chunks(df: DataFrame, keys: list[str], split_rows: int | None,
     out = df.join(width_df, keys, "left")
     out = (
         out.withColumn("_hot", F.col("_width").isNotNull())
-        .withColumn("_chunk", F.coalesce(F.floor(_epoch_seconds() / F.col("_width")), F.lit(0)).cast("long"))
+        .withColumn("_chunk", F.coalesce(F.floor(epoch_seconds(F.col("ts")) / F.col("_width")), F.lit(0)).cast("long"))
         .drop("_width")
     )
     return out, True
@@ -196,7 +192,7 @@ def _runs(changes: DataFrame, state: int) -> DataFrame:
 
 
 def _seconds(a: str, b: str) -> Column:
-    return F.timestamp_diff("SECOND", F.col(a), F.col(b))
+    return epoch_seconds(F.col(b)) - epoch_seconds(F.col(a))
 
 
 def idle_gaps(changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
-from fleetlens.functions.timeparse import ntz
+from fleetlens.functions.timeparse import epoch_seconds, ntz
 from fleetlens.operators.cleaning import PING_ORDER
 from fleetlens.operators.ordering import number_globally, number_rows
 
@@ -14,12 +14,8 @@ from fleetlens.operators.ordering import number_globally, number_rows
 BUCKET_SECONDS = 3600
 
 
-def _epoch(col: str) -> F.Column:
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
-
-
 def _bucket(col: str, seconds: int = BUCKET_SECONDS) -> F.Column:
-    return F.floor(_epoch(col) / F.lit(seconds)).cast("long")
+    return F.floor(epoch_seconds(F.col(col)) / F.lit(seconds)).cast("long")
 
 
 def vehicle_track(pings: DataFrame, car: str, start: str, end: str) -> DataFrame:
@@ -83,6 +79,6 @@ def pings_by_time(pings: DataFrame) -> DataFrame:
     task for the table.
     """
     order = ["ts", "car", "date", "lon", "lat", "status", "speed", "direction"]
-    keyed = pings.withColumn("_chunk", _epoch("ts"))
+    keyed = pings.withColumn("_chunk", epoch_seconds(F.col("ts")))
     out = number_globally(keyed, order, "_chunk")
     return out.select("rn", "car", "ts", "status", "lon", "lat", "speed", "direction")
