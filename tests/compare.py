@@ -24,6 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
