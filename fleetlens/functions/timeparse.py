@@ -56,9 +56,10 @@ def ntz(value: str) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, computed
-    from its date and time-of-day fields so no time zone is involved."""
-    return (
-        F.unix_date(F.to_date(ts)).cast("long") * 86400
-        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    )
+    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``.
+
+    The difference of two ``timestamp_ntz`` values is a day-time interval
+    with no time zone involved; read as seconds it is the epoch value.
+    """
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (ts - origin).cast("interval second").cast("bigint")

@@ -446,3 +446,33 @@ def merge_resent_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the day's files, in runs of hour folders, into the identity-keyed ping table."""
     pings = common.clean_pings(spark, data_dir)
     return jobs.merge_resent_pings(spark, pings, jobs.file_batches(spark, data_dir))
+
+
+# --- ad-hoc SQL ----------------------------------------------------------------
+
+VIEW_NAMES = ("pings", "idle_gaps", "trips")
+
+
+def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
+    """Register the clean pings, idle gaps and trips as temporary views for
+    ad-hoc SQL; returns the view names. The views are lazy plans, so each SQL
+    query is optimised together with the derivation behind it."""
+    ch = common.changes(spark, data_dir)
+    common.clean_pings(spark, data_dir).createOrReplaceTempView(prefix + "pings")
+    segments.idle_gaps(ch).createOrReplaceTempView(prefix + "idle_gaps")
+    segments.trips(ch).createOrReplaceTempView(prefix + "trips")
+    return [prefix + v for v in VIEW_NAMES]
+
+
+def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the views and answer one ad-hoc question in SQL: per vehicle,
+    pings, trips and gaps with their mean lengths."""
+    register_views(spark, data_dir)
+    return spark.sql("""
+        WITH p AS (SELECT car, COUNT(*) AS n_pings FROM pings GROUP BY car),
+             t AS (SELECT car, COUNT(*) AS n_trips, AVG(duration_s) AS avg_trip_s FROM trips GROUP BY car),
+             g AS (SELECT car, COUNT(*) AS n_gaps, AVG(wait_s) AS avg_wait_s FROM idle_gaps GROUP BY car)
+        SELECT p.car, p.n_pings, COALESCE(t.n_trips, 0) AS n_trips, t.avg_trip_s,
+               COALESCE(g.n_gaps, 0) AS n_gaps, g.avg_wait_s
+        FROM p LEFT JOIN t ON p.car = t.car LEFT JOIN g ON p.car = g.car
+    """)
