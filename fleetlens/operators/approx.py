@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import cell, not_nan
 
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 

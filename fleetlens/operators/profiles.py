@@ -75,49 +75,79 @@ def axis(spark: SparkSession, n: int, name: str = "bucket") -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias(name))
 
 
-def on_axis(spark: SparkSession, profile: DataFrame, key: str, n: int, label: str, cols: list[Column],
-            label_col: str = "series") -> DataFrame:
-    """Place an aggregated profile on its full axis; empty buckets get nulls.
+def minute_sums(pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
+    """One pass over the pings: per minute of day, counts and sums for both
+    the speed profile (rows with a number speed) and the status profile.
 
-    The profile has at most ``n`` rows, so the join is between two tiny tables.
+    Hour profiles are sums of minute rows, so all four profiles share a
+    single scan and a single tiny shuffle (at most 1,440 groups).
     """
-    full = axis(spark, n).join(F.broadcast(profile.withColumnRenamed(key, "bucket")), "bucket", "left")
-    return full.select(F.lit(label).alias(label_col), "bucket", *cols)
+    speed_ok = ~F.isnan("speed")
+    return status_input(pings, box).groupBy(minute_bucket().alias("bucket")).agg(
+        F.count_if(speed_ok).alias("n_speed"),
+        F.sum(F.when(speed_ok, F.col("speed"))).alias("sum_speed"),
+        F.count(F.lit(1)).alias("n_status"),
+        F.sum(F.col("status").cast("double")).alias("sum_status"),
+        F.sum((F.col("status") == OCCUPIED).cast("double")).alias("sum_occupied"),
+    )
+
+
+SUMS = ["n_speed", "sum_speed", "n_status", "sum_status", "sum_occupied"]
+
+
+def profile_table(spark: SparkSession, pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
+    """Both resolutions of the speed and status profiles on their full axes.
+
+    One row per ``(resolution, bucket)``: 24 hour rows and 1,440 minute rows,
+    empty buckets with zero counts. Built in one linear pipeline: the
+    per-minute sums are fanned out to their hour and minute keys and summed
+    again (a second tiny shuffle), then joined to the fixed axis.
+    """
+    sums = minute_sums(pings, box)
+    keys = F.explode(F.array(
+        F.struct(F.lit("hour").alias("resolution"), (F.col("bucket") / 60).cast("int").alias("bucket")),
+        F.struct(F.lit("minute").alias("resolution"), F.col("bucket").alias("bucket")),
+    ))
+    fanned = sums.select(keys.alias("k"), *SUMS).select("k.resolution", "k.bucket", *SUMS)
+    totals = fanned.groupBy("resolution", "bucket").agg(*[F.sum(c).alias(c) for c in SUMS])
+    full_axis = axis(spark, HOURS).withColumn("resolution", F.lit("hour")).unionByName(
+        axis(spark, MINUTES).withColumn("resolution", F.lit("minute")))
+    t = full_axis.join(F.broadcast(totals), ["resolution", "bucket"], "left")
+    n_speed = F.coalesce(F.col("n_speed"), F.lit(0)).cast("bigint")
+    n_status = F.coalesce(F.col("n_status"), F.lit(0)).cast("bigint")
+    return t.select(
+        "resolution", "bucket",
+        n_speed.alias("n_speed"),
+        F.when(n_speed > 0, F.col("sum_speed") / n_speed).alias("avg_speed"),
+        n_status.alias("n_status"),
+        F.when(n_status > 0, F.col("sum_status") / n_status).alias("avg_status"),
+        F.when(n_status > 0, F.col("sum_occupied") / n_status).alias("occupancy_rate"),
+    )
 
 
 def profile_series(spark: SparkSession, pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
     """Speed and status profiles on their full axes: 2 x 24 + 2 x 1,440 rows."""
-    parts = [
-        on_axis(spark, speed_by_hour(pings, box), "hour", HOURS, "speed_by_hour",
-                [F.col("avg_speed").alias("value")]),
-        on_axis(spark, speed_by_minute(pings, box), "bucket", MINUTES, "speed_by_minute",
-                [F.col("avg_speed").alias("value")]),
-        on_axis(spark, occupancy_by_hour(pings, box), "hour", HOURS, "status_by_hour",
-                [F.col("avg_status").alias("value")]),
-        on_axis(spark, occupancy_by_minute(pings, box), "bucket", MINUTES, "status_by_minute",
-                [F.col("avg_status").alias("value")]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t = profile_table(spark, pings, box)
+    rows = F.explode(F.array(
+        F.struct(F.concat(F.lit("speed_by_"), F.col("resolution")).alias("series"),
+                 F.col("avg_speed").alias("value")),
+        F.struct(F.concat(F.lit("status_by_"), F.col("resolution")).alias("series"),
+                 F.col("avg_status").alias("value")),
+    ))
+    return t.select("bucket", rows.alias("r")).select("r.series", "bucket", "r.value")
 
 
 def speed_profile_report(spark: SparkSession, pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
     """Mean speed per hour and per minute on the full axes (1,464 rows)."""
-    cols = [F.coalesce(F.col("n_pings"), F.lit(0)).cast("bigint").alias("n_pings"),
-            F.col("avg_speed").alias("value")]
-    return on_axis(spark, speed_by_hour(pings, box), "hour", HOURS, "speed_by_hour", cols).unionByName(
-        on_axis(spark, speed_by_minute(pings, box).drop("label"), "bucket", MINUTES, "speed_by_minute", cols))
+    t = profile_table(spark, pings, box)
+    return t.select(F.concat(F.lit("speed_by_"), F.col("resolution")).alias("series"), "bucket",
+                    F.col("n_speed").alias("n_pings"), F.col("avg_speed").alias("value"))
 
 
 def occupancy_profile_report(spark: SparkSession, pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
     """Mean status and occupied share per hour and minute on the full axes."""
-    cols = [F.coalesce(F.col("n_pings"), F.lit(0)).cast("bigint").alias("n_pings"),
-            "avg_status", "occupancy_rate"]
-    return on_axis(spark, occupancy_by_hour(pings, box), "hour", HOURS, "hour", cols, "resolution").unionByName(
-        on_axis(spark, occupancy_by_minute(pings, box).drop("label"), "bucket", MINUTES, "minute", cols,
-                "resolution"))
+    t = profile_table(spark, pings, box)
+    return t.select("resolution", "bucket", F.col("n_status").alias("n_pings"), "avg_status", "occupancy_rate")
 
 
 def _circular_neighbours(profile: DataFrame, value: str) -> DataFrame:
