@@ -82,7 +82,46 @@ def heatmap_frames(cells: DataFrame) -> DataFrame:
 
 
 def frames_from_pings(pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
-    return heatmap_frames(grid_cells(density_grid(pings), speed_grid(pings, box), occupancy_grid(pings, box)))
+    """All three kinds of heat-map frames from one scan of the pings.
+
+    One aggregate per dated hour and cell carries the density count and the
+    speed / status sums of the rows the speed and occupancy grids take; its
+    rows fan out to the density cells and to hour-of-day cells (summed again,
+    a small shuffle), then to the three weights, then into frames. The result
+    equals :func:`heatmap_frames` over the three grids.
+    """
+    ok = not_nan("speed", "lon", "lat") & box.contains("lon", "lat")
+    hour_ts = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    per_hour = pings.groupBy(hour_ts.alias("hour_ts"), *_cells()).agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.count_if(ok).alias("n_ok"),
+        F.sum(F.when(ok, F.col("speed"))).alias("s_speed"),
+        F.sum(F.when(ok, F.col("status").cast("double"))).alias("s_status"),
+        F.sum(F.when(ok, (F.col("status") == OCCUPIED).cast("double"))).alias("s_occ"),
+    )
+    hour = F.hour("hour_ts")
+    fan = F.explode(F.array(
+        F.struct(F.lit("density").alias("kind"), F.col("hour_ts"), F.col("n_all").alias("n"),
+                 F.lit(None).cast("double").alias("s_speed"), F.lit(None).cast("double").alias("s_status")),
+        F.struct(F.lit("grid").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("hour_ts"),
+                 F.col("n_ok").alias("n"), F.col("s_speed"), F.col("s_status")),
+    ))
+    fanned = per_hour.select(hour.alias("hour"), "cell_lat", "cell_lon", fan.alias("f")).select(
+        "hour", "cell_lat", "cell_lon", "f.*").where(F.col("n") > 0)
+    cells = fanned.groupBy("kind", "hour", "hour_ts", "cell_lat", "cell_lon").agg(
+        F.sum("n").alias("n"), F.sum("s_speed").alias("s_speed"), F.sum("s_status").alias("s_status"))
+    weights = F.explode(F.array(
+        F.struct(F.lit("density").alias("kind"), (F.col("n") / F.lit(DENSITY_SCALE)).alias("weight")),
+        F.struct(F.lit("speed").alias("kind"),
+                 (F.col("s_speed") / F.col("n") / F.lit(30.0) / F.lit(100.0)).alias("weight")),
+        F.struct(F.lit("occupancy").alias("kind"),
+                 (F.col("s_status") / F.col("n") / F.lit(STATUS_SCALE)).alias("weight")),
+    ))
+    out = cells.select("kind", "hour", F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon"),
+                       weights.alias("w"))
+    out = out.where((F.col("kind") == "density") == (F.col("w.kind") == "density")).select(
+        F.col("w.kind").alias("kind"), "hour", "lat", "lon", F.col("w.weight").alias("weight"))
+    return heatmap_frames(out)
 
 
 def _pixels(pings: DataFrame, view: Viewport) -> DataFrame:

@@ -124,17 +124,21 @@ def pickups_by_hour(trips: DataFrame) -> DataFrame:
     ).withColumn("avg_duration_s", F.col("total_duration_s") / F.col("n_trips"))
 
 
-def vehicle_day_summary(pings: DataFrame, trips: DataFrame, gaps: DataFrame) -> DataFrame:
+def vehicle_day_summary(pings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per vehicle: span of reports, trips and occupied seconds, gaps and waiting seconds.
 
-    Three per-vehicle aggregates joined on ``car``; each side has one row per
-    vehicle, so no side carries raw rows into the join.
+    ``runs`` is the segments table (trips and gaps in one), so one
+    segmentation feeds both counts; the per-vehicle ping summary and the run
+    summary each have one row per vehicle before they are joined.
     """
     p = pings.groupBy("car").agg(
         F.count(F.lit(1)).alias("n_pings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    t = trips.groupBy("car").agg(F.count(F.lit(1)).alias("n_trips"), F.sum("duration_s").alias("occupied_s"))
-    g = gaps.groupBy("car").agg(F.count(F.lit(1)).alias("n_gaps"), F.sum("wait_s").alias("wait_s"))
-    out = p.join(t, "car", "left").join(g, "car", "left")
+    trip, gap = F.col("kind") == "trip", F.col("kind") == "gap"
+    r = runs.groupBy("car").agg(
+        F.count_if(trip).alias("n_trips"), F.sum(F.when(trip, F.col("seconds"))).alias("occupied_s"),
+        F.count_if(gap).alias("n_gaps"), F.sum(F.when(gap, F.col("seconds"))).alias("wait_s"),
+    )
+    out = p.join(r, "car", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "car", "n_pings", "first_ts", "last_ts",

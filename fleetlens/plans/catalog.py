@@ -255,7 +255,7 @@ def pickups_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = common.clean_pings(spark, data_dir)
     ch = common.changes_of(pings, common.hot_vehicles(spark, data_dir))
-    return hotspots.vehicle_day_summary(pings, segments.trips(ch), segments.idle_gaps(ch))
+    return hotspots.vehicle_day_summary(pings, segments.segments(ch))
 
 
 # --- approximate -------------------------------------------------------------

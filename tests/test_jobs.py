@@ -69,3 +69,12 @@ def test_profile_reports_cover_full_axes(spark, sf0001):
     occ = catalog.occupancy_profile_report(spark, sf0001)
     assert occ.count() == 1464
     assert catalog.profile_series(spark, sf0001).count() == 2928
+
+
+def test_single_scan_frames_equal_grid_frames(spark, odd):
+    pings = common.clean_pings(spark, odd)
+    one_pass = grids.frames_from_pings(pings)
+    from_grids = grids.heatmap_frames(grids.grid_cells(
+        grids.density_grid(pings), grids.speed_grid(pings), grids.occupancy_grid(pings)))
+    assert normalise((tuple(r) for r in one_pass.collect()), 12) == normalise(
+        (tuple(r) for r in from_grids.collect()), 12)
