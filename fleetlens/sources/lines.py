@@ -90,15 +90,19 @@ RAW_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FIELD_
 
 
 def read_minute_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw pipe-delimited minute files (``yyMM/dd/HH/yyMMddHHmm.txt``).
+    """Read raw pipe-delimited minute files laid out as ``yyMM/dd/HH/yyMMddHHmm.txt``.
 
-    Each file becomes lines with ``src_file`` (path relative to the day's
-    root is kept as the whole input path) and a ``line_id`` that is unique and
-    ascending within a file. The text source reads every file in parallel.
+    ``path`` is the day's root folder (or a glob below it). Every file is read
+    in parallel as text; ``src_file`` is the file's path relative to the day
+    folders (its last four components) and ``line_id`` is unique across the
+    read. Lines are returned as stored, byte-order mark and carriage return
+    included, for :func:`split_lines` to clean.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.txt").text(path))
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+/[^/]+)$", 1)
     return text.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("src_file"),
+        rel.alias("src_file"),
         F.col("value").alias("line"),
     )
