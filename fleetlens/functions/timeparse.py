@@ -63,3 +63,12 @@ def epoch_seconds(ts: Column) -> Column:
     """
     origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return (ts - origin).cast("interval second").cast("bigint")
+
+
+def truncate(ts: Column, unit: str) -> Column:
+    """``ts`` cut down to the start of its minute or hour, as ``timestamp_ntz``,
+    rebuilt from its fields so no time zone is involved."""
+    if unit not in ("minute", "hour"):
+        raise ValueError(f"unit must be 'minute' or 'hour', got {unit!r}")
+    minute = F.minute(ts) if unit == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), minute, F.lit(0))

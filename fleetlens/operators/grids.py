@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import DEFAULT_BOX, VIEWPORT, BBox, Viewport, cell, not_nan
+from fleetlens.functions.timeparse import truncate
 
 OCCUPIED = 0
 CELL_DECIMALS = 3
@@ -27,7 +28,7 @@ def _cells():
 
 def density_grid(pings: DataFrame) -> DataFrame:
     """Pings per dated hour and cell, over all pings; weight = n / 10000."""
-    hour_ts = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_ts")
+    hour_ts = truncate(F.col("ts"), "hour").alias("hour_ts")
     return (
         pings.groupBy(hour_ts, *_cells()).agg(F.count(F.lit(1)).alias("n_pings"))
         .withColumn("weight", F.col("n_pings") / F.lit(DENSITY_SCALE))
@@ -91,7 +92,7 @@ def frames_from_pings(pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
     equals :func:`heatmap_frames` over the three grids.
     """
     ok = not_nan("speed", "lon", "lat") & box.contains("lon", "lat")
-    hour_ts = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    hour_ts = truncate(F.col("ts"), "hour")
     per_hour = pings.groupBy(hour_ts.alias("hour_ts"), *_cells()).agg(
         F.count(F.lit(1)).alias("n_all"),
         F.count_if(ok).alias("n_ok"),

@@ -22,11 +22,11 @@ def vehicle_track(pings: DataFrame, car: str, start: str, end: str) -> DataFrame
     """All pings of one vehicle (exact id text) in ``[start, end]``, numbered in ping order.
 
     The id is compared as text: ``'10001'`` does not find ``'010001'``. Both
-    predicates reach the Parquet scan; numbering runs per minute chunk, so
+    predicates reach the Parquet scan; numbering runs per one-second chunk, so
     even the busiest id is numbered in parallel.
     """
     sel = pings.where((F.col("car") == F.lit(str(car))) & F.col("ts").between(ntz(start), ntz(end)))
-    sel = sel.withColumn("_chunk", _bucket("ts", 60))
+    sel = sel.withColumn("_chunk", epoch_seconds(F.col("ts")))
     out = number_globally(sel, PING_ORDER, "_chunk")
     return out.select("rn", "car", "ts", "status", "lon", "lat", "speed", "direction", "date")
 
@@ -56,7 +56,8 @@ def vehicle_track_lookup(pings: DataFrame, requests: DataFrame) -> DataFrame:
     the pings on ``(car, bucket)``: an equi-join that spreads even the busiest
     id over many keys (and lets adaptive execution split what is still
     skewed), followed by the exact period test. Numbering runs per
-    ``(request, bucket)`` with offsets from the bucket counts.
+    ``(request, second)`` with offsets from the per-second counts, so no task
+    numbers more than one second of one vehicle.
     """
     valid = requests.where(F.col("to_ts").isNotNull() & (F.col("from_ts") <= F.col("to_ts")))
     req = valid.select(
@@ -68,7 +69,8 @@ def vehicle_track_lookup(pings: DataFrame, requests: DataFrame) -> DataFrame:
     joined = p.join(req, (p["car"] == req["_req_car"]) & (p["_bucket"] == req["_bucket"])).where(
         F.col("ts").between(F.col("from_ts"), F.col("to_ts"))
     ).drop(req["_bucket"]).drop("_req_car", "from_ts", "to_ts")
-    numbered = number_rows(joined, ["request_id"], PING_ORDER, "_bucket")
+    numbered = number_rows(joined.withColumn("_second", epoch_seconds(F.col("ts"))),
+                           ["request_id"], PING_ORDER, "_second")
     return numbered.select("request_id", "rn", "car", "ts", "status", "lon", "lat", "speed")
 
 

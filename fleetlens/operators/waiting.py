@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.geo import DEFAULT_BOX, TRAINING_BOX, ZONES, BBox
-from fleetlens.functions.timeparse import day_bounds, ntz
+from fleetlens.functions.timeparse import day_bounds, ntz, truncate
 
 
 def filter_dropoffs(gaps: DataFrame, start: str | None = None, end: str | None = None,
@@ -42,7 +42,7 @@ def avg_wait(selected: DataFrame) -> DataFrame:
 def wait_by_minute(selected: DataFrame) -> DataFrame:
     """Per drop-off minute: count, exact mean wait and the damped mean
     ``sum / (n + 0.0001)`` that the original plots used."""
-    minute = F.date_trunc("minute", F.col("dropoff_ts")).cast("timestamp_ntz")
+    minute = truncate(F.col("dropoff_ts"), "minute")
     return (
         selected.groupBy(minute.alias("minute"))
         .agg(F.count(F.lit(1)).alias("n_gaps"), F.sum("wait_s").alias("_sum"))

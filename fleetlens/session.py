@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects. Timestamps are timestamp_ntz throughout; a UTC
-# session keeps date_trunc and friends from shifting them.
+# session keeps zone-dependent functions (window(), timestamp_seconds) aligned.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

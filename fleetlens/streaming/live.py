@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.geo import cell, not_nan
-from fleetlens.functions.timeparse import epoch_seconds, parse_gps_time
+from fleetlens.functions.timeparse import epoch_seconds, parse_gps_time, truncate
 from fleetlens.operators import cleaning, segments
 from fleetlens.sources import lines as L
 
@@ -315,7 +315,7 @@ def wait_partials(seg: DataFrame) -> DataFrame:
         & (F.col("start_ts") <= F.lit(f"{SERVICE_DATE} 23:59:59").cast("timestamp_ntz"))
         & F.col("start_lon").between(0, 180) & F.col("start_lat").between(0, 90)
     )
-    return gaps.groupBy(F.date_trunc("minute", "start_ts").cast("timestamp_ntz").alias("minute")).agg(
+    return gaps.groupBy(truncate(F.col("start_ts"), "minute").alias("minute")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("s"))
 
 
