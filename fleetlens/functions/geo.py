@@ -24,7 +24,7 @@ class BBox:
         return lon.between(F.lit(w), F.lit(e)) & lat.between(F.lit(s), F.lit(n))
 
 
-# The box the reference's defaults use for regional questions: (0, 0) to (180, 90).
+# The default box of regional questions: (0, 0) to (180, 90), every fix east and north of (0, 0).
 DEFAULT_BOX = BBox((0.0, 0.0), (180.0, 90.0))
 # The model's training box: lon 120.5..122.1, lat 30.4..31.5.
 TRAINING_BOX = BBox((120.5, 30.4), (122.1, 31.5))

@@ -59,8 +59,8 @@ def speed_by_minute(pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
 
 
 def occupancy_by_hour(pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
-    """Mean status flag (the original "occupancy" number) and the true
-    occupied share, per hour of day."""
+    """Mean status flag (the figure long reported as "occupancy") and the
+    true occupied share, per hour of day."""
     return status_input(pings, box).groupBy(hour_bucket().alias("hour")).agg(*_status_aggs())
 
 

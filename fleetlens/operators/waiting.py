@@ -41,7 +41,7 @@ def avg_wait(selected: DataFrame) -> DataFrame:
 
 def wait_by_minute(selected: DataFrame) -> DataFrame:
     """Per drop-off minute: count, exact mean wait and the damped mean
-    ``sum / (n + 0.0001)`` that the original plots used."""
+    ``sum / (n + 0.0001)`` kept for plots that expect it."""
     minute = truncate(F.col("dropoff_ts"), "minute")
     return (
         selected.groupBy(minute.alias("minute"))

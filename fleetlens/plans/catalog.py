@@ -2,7 +2,7 @@
 
 Every function here takes ``(spark, data_dir)``, reads the tables it needs
 from ``data_dir`` and returns a lazy DataFrame. Parameters default to the
-questions the original analysis asked (service day 2018-04-01, the box
+standard questions of a service day (day 2018-04-01, the box
 (0, 0)-(180, 90), vehicle 10001, hour 18); the operator modules take them as
 arguments for any other question.
 """
