@@ -145,3 +145,15 @@ def vehicle_day_summary(pings: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce("n_trips", zero).alias("n_trips"), F.coalesce("occupied_s", zero).alias("occupied_s"),
         F.coalesce("n_gaps", zero).alias("n_gaps"), F.coalesce("wait_s", zero).alias("wait_s"),
     )
+
+
+def trip_speed_by_hour(trips: DataFrame) -> DataFrame:
+    """Fleet trip speed per pick-up hour: per-axis degrees travelled over
+    hours spent, summed over trips of positive duration (a ratio of sums,
+    so short flickers do not dominate)."""
+    moving = trips.where(F.col("duration_s") > 0)
+    return moving.groupBy(F.hour("pickup_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum(manhattan_deg(moving)).alias("total_deg"),
+        (F.sum("duration_s") / F.lit(3600.0)).alias("total_hours"),
+    ).withColumn("deg_per_hour", F.col("total_deg") / F.col("total_hours"))

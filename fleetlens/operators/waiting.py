@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
@@ -73,3 +73,29 @@ def wait_by_hour(gaps: DataFrame) -> DataFrame:
     return gaps.groupBy(F.hour("dropoff_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_gaps"), F.avg("wait_s").alias("avg_wait_s")
     )
+
+
+# Upper bounds (seconds, exclusive) of the wait-length classes; the last
+# class is open-ended.
+WAIT_CLASS_BOUNDS = [60, 300, 900, 1800, 3600]
+
+
+def wait_class(wait_s):
+    """Index of the wait-length class: 0 (< 1 min) ... 5 (one hour or more)."""
+    expr = F.lit(len(WAIT_CLASS_BOUNDS))
+    for i, bound in reversed(list(enumerate(WAIT_CLASS_BOUNDS))):
+        expr = F.when(wait_s < F.lit(bound), F.lit(i)).otherwise(expr)
+    return expr.cast("int")
+
+
+def idle_gap_lengths(gaps: DataFrame) -> DataFrame:
+    """Distribution of waits per drop-off zone: gaps per wait-length class,
+    with the share of the zone's gaps in that class."""
+    inside = gaps.where(TRAINING_BOX.contains("dropoff_lon", "dropoff_lat"))
+    counts = inside.groupBy(
+        ZONES.zone("dropoff_lon", "dropoff_lat").alias("zone"), wait_class(F.col("wait_s")).alias("wait_class")
+    ).agg(F.count(F.lit(1)).alias("n_gaps"))
+    # The zone total is a window over the few aggregated rows, so the gaps
+    # are cut only once.
+    zone_total = F.sum("n_gaps").over(Window.partitionBy("zone"))
+    return counts.select("zone", "wait_class", "n_gaps", (F.col("n_gaps") / zone_total).alias("share"))

@@ -248,6 +248,14 @@ def active_vehicles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.active_vehicles_by_hour(common.clean_pings(spark, data_dir))
 
 
+def trip_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspots.trip_speed_by_hour(common.trips(spark, data_dir))
+
+
+def idle_gap_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waiting.idle_gap_lengths(common.idle_gaps(spark, data_dir))
+
+
 def pickups_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.pickups_by_hour(common.trips(spark, data_dir))
 

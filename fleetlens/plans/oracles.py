@@ -506,7 +506,29 @@ SELECT car, ts, status, lon, lat, speed, direction, min(recv) AS first_received,
 FROM r GROUP BY car, ts, status, lon, lat, speed, direction"""
 
 
+TRIP_SPEED_BY_HOUR = BASE + """
+SELECT CAST(hour(pickup_ts) AS INTEGER) AS hour, COUNT(*) AS n_trips,
+       SUM(abs(dropoff_lon - pickup_lon) + abs(dropoff_lat - pickup_lat)) AS total_deg,
+       SUM(duration_s) / 3600.0 AS total_hours,
+       SUM(abs(dropoff_lon - pickup_lon) + abs(dropoff_lat - pickup_lat)) / (SUM(duration_s) / 3600.0)
+         AS deg_per_hour
+FROM trips WHERE duration_s > 0 GROUP BY 1"""
+
+IDLE_GAP_LENGTHS = BASE + f""",
+c AS (
+  SELECT {ZONE_SQL.format(lon='dropoff_lon', lat='dropoff_lat')} AS zone,
+         CAST(CASE WHEN wait_s < 60 THEN 0 WHEN wait_s < 300 THEN 1 WHEN wait_s < 900 THEN 2
+                   WHEN wait_s < 1800 THEN 3 WHEN wait_s < 3600 THEN 4 ELSE 5 END AS INTEGER) AS wait_class
+  FROM gaps WHERE {IN_TRAINING_BOX.format(lon='dropoff_lon', lat='dropoff_lat')}
+)
+SELECT zone, wait_class, COUNT(*) AS n_gaps,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY zone) AS share
+FROM c GROUP BY 1, 2"""
+
+
 ORACLES = {
+    "trip_speed_by_hour": TRIP_SPEED_BY_HOUR,
+    "idle_gap_lengths": IDLE_GAP_LENGTHS,
     "read_ping_logs": READ_PING_LOGS,
     "typed_pings": TYPED_PINGS,
     "rejected_lines": REJECTED_LINES,
