@@ -4,8 +4,8 @@ Areas may overlap, so a row can belong to several. Each area with four
 corners is laid over a coarse grid of ``cell_deg`` cells; rows take their
 cell and meet the areas through an equi-join on the cell, followed by the
 exact inclusive box test. An inverted box covers no cell and holds nothing.
-Areas with a null corner mean "no filter": they are answered from the
-unfiltered aggregate instead of joining every row.
+Areas with a null corner mean "no filter": they sit on a wildcard cell that
+every row also probes, so one join answers all areas.
 """
 
 from __future__ import annotations
@@ -40,42 +40,49 @@ def open_areas(areas: DataFrame) -> DataFrame:
     return areas.where(~_corners_known())
 
 
+# Cell key of open areas: every row also probes this key.
+ANY_CELL = -(2 ** 62)
+
+
 def area_cells(areas: DataFrame) -> DataFrame:
-    """One row per boxed area and coarse cell it touches."""
+    """One row per area and coarse cell it touches; open areas sit on the
+    wildcard cell that every row probes."""
     b = boxed_areas(areas).select(
         "area_id", "lon_min", "lat_min", "lon_max", "lat_max",
         _cell_index(F.col("lon_min")).alias("_x0"), _cell_index(F.col("lon_max")).alias("_x1"),
         _cell_index(F.col("lat_min")).alias("_y0"), _cell_index(F.col("lat_max")).alias("_y1"),
     )
-    return (
+    boxed = (
         b.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
         .withColumn("_cy", F.explode(F.sequence("_y0", "_y1")))
-        .drop("_x0", "_x1", "_y0", "_y1")
+        .select("area_id", "_cx", "_cy", F.lit(False).alias("_open"), "lon_min", "lat_min", "lon_max", "lat_max")
     )
+    wildcard = open_areas(areas).select(
+        "area_id", F.lit(ANY_CELL).alias("_cx"), F.lit(ANY_CELL).alias("_cy"), F.lit(True).alias("_open"),
+        "lon_min", "lat_min", "lon_max", "lat_max")
+    return boxed.unionByName(wildcard)
 
 
 def rows_in_areas(rows: DataFrame, areas: DataFrame, lon: str, lat: str) -> DataFrame:
-    """Each row once per boxed area containing it, with ``area_id`` added.
+    """Each row once per area containing it, with ``area_id`` added.
 
-    The area table is a fixed-size dimension (tens of rows), so its cell list
-    is broadcast; the fact side is never shuffled for this join.
+    Every row probes two keys, its own coarse cell and the wildcard cell of
+    open areas, in one equi-join against the broadcast cell list (the area
+    table is a fixed-size dimension of tens of rows); the exact inclusive box
+    test follows. The fact side is never shuffled for this join, and it is
+    read once whether or not open areas exist.
     """
     cells = F.broadcast(area_cells(areas))
-    keyed = rows.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumn(
-        "_cx", _cell_index(F.col(lon))).withColumn("_cy", _cell_index(F.col(lat)))
+    probes = F.explode(F.array(
+        F.struct(_cell_index(F.col(lon)).alias("_cx"), _cell_index(F.col(lat)).alias("_cy")),
+        F.struct(F.lit(ANY_CELL).alias("_cx"), F.lit(ANY_CELL).alias("_cy")),
+    ))
+    keyed = rows.withColumn("_probe", probes).withColumn("_cx", F.col("_probe._cx")).withColumn(
+        "_cy", F.col("_probe._cy")).drop("_probe")
     joined = keyed.join(cells, ["_cx", "_cy"])
     inside = (
         (F.col(lon) >= F.col("lon_min")) & (F.col(lon) <= F.col("lon_max"))
         & (F.col(lat) >= F.col("lat_min")) & (F.col(lat) <= F.col("lat_max"))
     )
-    return joined.where(inside).drop("_cx", "_cy", "lon_min", "lat_min", "lon_max", "lat_max")
-
-
-def attach_open_areas(unfiltered: DataFrame, areas: DataFrame) -> DataFrame:
-    """Copy an already aggregated, unfiltered result to every open area.
-
-    Both sides are small aggregates (one row per bucket; a handful of open
-    areas), joined on a constant key.
-    """
-    ids = F.broadcast(open_areas(areas).select("area_id", F.lit(0).alias("_k")))
-    return unfiltered.withColumn("_k", F.lit(0)).join(ids, "_k").drop("_k")
+    return joined.where(F.col("_open") | inside).drop(
+        "_cx", "_cy", "_open", "lon_min", "lat_min", "lon_max", "lat_max")

@@ -111,10 +111,7 @@ def area_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = day_bounds(SERVICE_DATE)
     gaps = waiting.filter_dropoffs(common.idle_gaps(spark, data_dir), start, end)
     boxed = area_ops.rows_in_areas(gaps, areas, "dropoff_lon", "dropoff_lat")
-    per_area = boxed.groupBy("area_id").agg(F.count(F.lit(1)).alias("n"), F.sum("wait_s").alias("s"))
-    whole = area_ops.attach_open_areas(
-        gaps.agg(F.count(F.lit(1)).alias("n"), F.sum("wait_s").alias("s")), areas)
-    stats = per_area.unionByName(whole.select("area_id", "n", "s"))
+    stats = boxed.groupBy("area_id").agg(F.count(F.lit(1)).alias("n"), F.sum("wait_s").alias("s"))
     out = areas.select("area_id", "name").join(F.broadcast(stats), "area_id", "left")
     return out.select(
         "area_id", "name",
@@ -161,12 +158,7 @@ def area_speed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = profiles.speed_input(common.clean_pings(spark, data_dir), BBox(None, None))
     obs = pings.select(F.hour("ts").alias("hour"), "speed", "lon", "lat")
     boxed = area_ops.rows_in_areas(obs, areas, "lon", "lat")
-    per_area = boxed.groupBy("area_id", "hour").agg(
-        F.count(F.lit(1)).alias("n_pings"), F.sum("speed").alias("_s"))
-    whole = area_ops.attach_open_areas(
-        obs.groupBy("hour").agg(F.count(F.lit(1)).alias("n_pings"), F.sum("speed").alias("_s")), areas)
-    both = per_area.unionByName(whole.select("area_id", "hour", "n_pings", "_s"))
-    return both.select("area_id", "hour", "n_pings", (F.col("_s") / F.col("n_pings")).alias("avg_speed"))
+    return boxed.groupBy("area_id", "hour").agg(F.count(F.lit(1)).alias("n_pings"), F.avg("speed").alias("avg_speed"))
 
 
 # --- grids and maps ----------------------------------------------------------
