@@ -19,7 +19,7 @@ pick-up time, so it is the same on every run and partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -121,19 +121,33 @@ def regression(reg: float = REG_PARAM) -> LinearRegression:
                             fitIntercept=True, standardization=True)
 
 
+def features_of(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """Assembled features and label of trips, with everything else they carry."""
+    return feature_model(spark).transform(labelled(trips))
+
+
+def fit_features(spark: SparkSession, features: DataFrame, reg: float = REG_PARAM) -> PipelineModel:
+    """Fit the ridge on already assembled ``features`` / ``label`` rows and
+    return the whole pipeline (feature stages plus the fitted regression)."""
+    lr_model = regression(reg).fit(features.select("features", "label"))
+    return PipelineModel(stages=list(feature_model(spark).stages) + [lr_model])
+
+
 def fit(spark: SparkSession, train_trips: DataFrame, reg: float = REG_PARAM) -> PipelineModel:
     """Fit the whole pipeline on training trips (with ``duration_s``).
 
     Features are computed once and persisted while the solver reads them.
     """
-    feats = feature_model(spark)
-    encoded = feats.transform(labelled(train_trips)).select("features", "label")
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = features_of(spark, train_trips).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr_model = regression(reg).fit(encoded)
+        return fit_features(spark, encoded, reg)
     finally:
         encoded.unpersist()
-    return PipelineModel(stages=list(feats.stages) + [lr_model])
+
+
+def regression_stage(model: PipelineModel):
+    """The fitted regression of a pipeline, to score assembled features."""
+    return model.stages[-1]
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:

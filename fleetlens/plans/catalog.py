@@ -348,15 +348,24 @@ def raw_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the ridge strength on the validation split; report its test error."""
-    rows = model.labelled(_split_training(spark, data_dir))
-    train = rows.where(F.col("split") == "train")
-    results = []
-    for reg in (0.001, 0.01, 0.1, 1.0):
-        m = model.fit(spark, train, reg)
-        held = model.error_metrics(m.transform(rows.where(F.col("split").isin("validation", "test"))), ["split"])
-        by_split = {r["split"]: r["rmse"] for r in held.collect()}
-        results.append((reg, by_split.get("validation"), by_split.get("test")))
+    """Choose the ridge strength on the validation split; report its test error.
+
+    The assembled features are persisted once and serve all four fits and
+    their evaluations; two error rows per fit reach the driver.
+    """
+    rows = model.with_split(training_trips(spark, data_dir))
+    feats = model.features_of(spark, rows).select("split", "features", "label").persist()
+    try:
+        train = feats.where(F.col("split") == "train")
+        held = feats.where(F.col("split").isin("validation", "test"))
+        results = []
+        for reg in (0.001, 0.01, 0.1, 1.0):
+            m = model.fit_features(spark, train, reg)
+            errs = model.error_metrics(model.regression_stage(m).transform(held), ["split"])
+            by_split = {r["split"]: r["rmse"] for r in errs.collect()}
+            results.append((reg, by_split.get("validation"), by_split.get("test")))
+    finally:
+        feats.unpersist()
     valid = [r for r in results if r[1] is not None]
     best = min(valid, key=lambda r: (r[1], -r[0]))[0] if valid else None
     out = [(reg, val, reg == best, test if reg == best else None) for reg, val, test in results]

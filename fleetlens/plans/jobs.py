@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.timeparse import parse_gps_time, pin_to_date
@@ -145,26 +146,37 @@ def occupancy_profile_report(spark: SparkSession, pings: DataFrame) -> DataFrame
 def train_duration_model(spark: SparkSession, trips: DataFrame, out_dir: str | None = None,
                          reg: float = model.REG_PARAM) -> tuple[DataFrame, str]:
     """Fit the duration model on the train split, save it and its coefficients,
-    and report n, RMSE (and adjusted R squared for train) per split.
+    and write n, RMSE (and adjusted R squared for train) per split.
 
-    Returns the metrics and the folder holding ``model/`` and ``coefficients/``.
+    The assembled features of all splits are persisted once: the solver reads
+    the train rows and the saved model scores every split from the same
+    cache. Returns the metrics read back and the folder holding ``model/``,
+    ``coefficients/`` and ``metrics/``.
     """
     path = _out(spark, out_dir, "duration-model")
-    rows = model.labelled(model.with_split(model.training_trips(trips)))
-    fitted = model.fit(spark, rows.where(F.col("split") == "train"), reg)
-    model.save(fitted, os.path.join(path, "model"))
-    model.coefficients(spark, fitted).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
-    saved = model.load(os.path.join(path, "model"))
-    stats = model.error_metrics(saved.transform(rows), ["split"])
-    names = spark.createDataFrame([("train", 0), ("validation", 1), ("test", 2)], "split string, _o int")
-    out = names.join(F.broadcast(stats), "split", "left").orderBy("_o")
-    metrics = out.select(
-        "split",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        "rmse",
-        F.when(F.col("split") == "train", model.adjusted_r2(F.col("r2"), F.col("n"))).alias("r2adj"),
-    )
-    return metrics, path
+    rows = model.with_split(model.training_trips(trips))
+    feats = model.features_of(spark, rows).select("split", "features", "label").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = model.fit_features(spark, feats.where(F.col("split") == "train"), reg)
+        model.save(fitted, os.path.join(path, "model"))
+        model.coefficients(spark, fitted).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(path, "coefficients"))
+        saved = model.load(os.path.join(path, "model"))
+        stats = model.error_metrics(model.regression_stage(saved).transform(feats), ["split"])
+        names = spark.createDataFrame([("train", 0), ("validation", 1), ("test", 2)], "split string, _o int")
+        out = names.join(F.broadcast(stats), "split", "left")
+        metrics = out.select(
+            "split", "_o",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+            "rmse",
+            F.when(F.col("split") == "train", model.adjusted_r2(F.col("r2"), F.col("n"))).alias("r2adj"),
+        )
+        metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "metrics"))
+    finally:
+        feats.unpersist()
+    back = spark.read.parquet(os.path.join(path, "metrics")).orderBy("_o").drop("_o")
+    return back, path
 
 
 def score_trip_requests(spark: SparkSession, requests: DataFrame, model_dir: str,
