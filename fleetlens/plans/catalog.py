@@ -42,42 +42,51 @@ def typed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine: every non-empty raw line the ingest rejects, with its reason."""
     return cleaning.rejected_lines(tables.gps_lines(spark, data_dir))
 
 
 def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows whose GPS time parses, with the parsed time on its own date."""
     return cleaning.clean_timestamps(tables.gps_log(spark, data_dir))
 
 
 def pin_service_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings: parsed, complete and moved onto the service day."""
     return common.clean_pings(spark, data_dir)
 
 
 def filter_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings inside the central example box, edges inclusive."""
     pings = common.clean_pings(spark, data_dir)
     return cleaning.filter_bbox(pings, CENTRAL_BOX).select(
         "car", "ts", "status", "lon", "lat", "speed", "direction")
 
 
 def metric_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed with its hour and position, rows with null or NaN values dropped."""
     return cleaning.metric_observations(common.clean_pings(spark, data_dir))
 
 
 def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute file: counts of bad, wrong-dated, incomplete, odd, no-fix, late and repeated rows."""
     return quality.ping_quality_report(tables.gps_log(spark, data_dir))
 
 
 # --- segmentation ------------------------------------------------------------
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, the pings where the status changes, marked pickup, dropoff or other."""
     return segments.status_transitions(common.changes(spark, data_dir))
 
 
 def idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per complete vacant run: drop-off time and place and the wait for the next fare."""
     return common.idle_gaps(spark, data_dir)
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per complete occupied run: pick-up, duration and drop-off place."""
     return common.trips(spark, data_dir)
 
 
@@ -90,18 +99,22 @@ def trips_true_time(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- waiting -----------------------------------------------------------------
 
 def filter_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle gaps with a morning drop-off in the central example box."""
     return waiting.filter_dropoffs(common.idle_gaps(spark, data_dir), MORNING[0], MORNING[1], CENTRAL_BOX)
 
 
 def avg_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wait after drop-offs over the service day, floored to seconds."""
     return waiting.avg_wait(waiting.default_selection(common.idle_gaps(spark, data_dir)))
 
 
 def wait_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wait per drop-off minute, with the damped mean for plotting."""
     return waiting.wait_by_minute(waiting.default_selection(common.idle_gaps(spark, data_dir)))
 
 
 def wait_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle-gap count, mean and longest wait per drop-off zone."""
     return waiting.wait_by_zone(common.idle_gaps(spark, data_dir))
 
 
@@ -123,30 +136,37 @@ def area_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles ----------------------------------------------------------------
 
 def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed per hour of day, weighted per ping."""
     return profiles.speed_by_hour(common.clean_pings(spark, data_dir), DEFAULT_BOX)
 
 
 def speed_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed per minute of day."""
     return profiles.speed_by_minute(common.clean_pings(spark, data_dir), DEFAULT_BOX)
 
 
 def occupancy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean status flag and occupied share per hour of day."""
     return profiles.occupancy_by_hour(common.clean_pings(spark, data_dir), DEFAULT_BOX)
 
 
 def occupancy_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean status flag and occupied share per minute of day."""
     return profiles.occupancy_by_minute(common.clean_pings(spark, data_dir), DEFAULT_BOX)
 
 
 def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and status profiles on the full 24-hour and 1,440-minute axes."""
     return profiles.profile_series(spark, common.clean_pings(spark, data_dir))
 
 
 def profile_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peaks and troughs of the hourly speed and occupancy profiles."""
     return profiles.profile_peaks(common.clean_pings(spark, data_dir))
 
 
 def occupancy_wait_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation over hours between occupied share and mean wait."""
     pings = common.clean_pings(spark, data_dir)
     return profiles.occupancy_wait_correlation(
         pings, segments.idle_gaps(common.changes_of(pings, common.hot_vehicles(spark, data_dir))))
@@ -164,95 +184,117 @@ def area_speed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- grids and maps ----------------------------------------------------------
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per dated hour and 0.001-degree cell, with display weight."""
     return grids.density_grid(common.clean_pings(spark, data_dir))
 
 
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed per hour of day and 0.001-degree cell, with display weight."""
     return grids.speed_grid(common.clean_pings(spark, data_dir))
 
 
 def occupancy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean status and occupied share per hour of day and cell, with display weight."""
     return grids.occupancy_grid(common.clean_pings(spark, data_dir))
 
 
 def heatmap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density, speed and occupancy cells nested into one sorted frame per hour."""
     return grids.frames_from_pings(common.clean_pings(spark, data_dir))
 
 
 def fleet_raster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings and vehicles per hour and pixel of the Mercator fleet map."""
     return grids.fleet_raster(common.clean_pings(spark, data_dir))
 
 
 def track_raster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pixels of the fleet map each vehicle visited, with counts and times."""
     return grids.track_raster(common.clean_pings(spark, data_dir))
 
 
 def slow_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose hourly mean speed is under 5 in at least 12 hours."""
     return hotspots.slow_cells(grids.speed_grid(common.clean_pings(spark, data_dir)))
 
 
 # --- tracks ------------------------------------------------------------------
 
 def vehicle_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pings of vehicle 10001 over the service day, numbered in ping order."""
     start, end = day_bounds(SERVICE_DATE)
     return tracks.vehicle_track(common.clean_pings(spark, data_dir), "10001", start, end)
 
 
 def fleet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of every vehicle from 18:00 to the next midnight."""
     return tracks.fleet_positions(common.clean_pings(spark, data_dir), 18)
 
 
 def vehicle_track_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track request's pings in its closed period, numbered."""
     return tracks.vehicle_track_lookup(common.clean_pings(spark, data_dir), tables.track_requests(spark, data_dir))
 
 
 def pings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean pings in one global time order, numbered."""
     return tracks.pings_by_time(common.clean_pings(spark, data_dir))
 
 
 # --- hot spots and activity --------------------------------------------------
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the ten 0.01-degree cells with the most pick-ups."""
     return hotspots.pickup_hotspots(common.trips(spark, data_dir))
 
 
 def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the ten 0.01-degree cells with the most drop-offs, with mean wait."""
     return hotspots.dropoff_hotspots(common.idle_gaps(spark, data_dir))
 
 
 def all_day_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells with at least one pick-up in every hour of the day."""
     return hotspots.all_day_hotspots(common.trips(spark, data_dir))
 
 
 def vehicle_activity_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, the bounding box of its fixes."""
     return hotspots.vehicle_activity_range(common.clean_pings(spark, data_dir))
 
 
 def long_distance_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips covering at least 0.2 degrees per-axis distance."""
     return hotspots.long_distance_trips(common.trips(spark, data_dir))
 
 
 def centre_distance_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean distance of pings to the centre per hour and status."""
     return hotspots.centre_distance_by_hour(common.clean_pings(spark, data_dir))
 
 
 def active_vehicles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vehicles reporting, and reporting occupied, per hour."""
     return hotspots.active_vehicles_by_hour(common.clean_pings(spark, data_dir))
 
 
 def trip_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet trip speed (degrees per hour) per pick-up hour."""
     return hotspots.trip_speed_by_hour(common.trips(spark, data_dir))
 
 
 def idle_gap_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps per wait-length class and drop-off zone, with shares."""
     return waiting.idle_gap_lengths(common.idle_gaps(spark, data_dir))
 
 
 def pickups_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and their mean duration per pick-up hour."""
     return hotspots.pickups_by_hour(common.trips(spark, data_dir))
 
 
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: reporting span, trips and occupied time, gaps and waiting time."""
     pings = common.clean_pings(spark, data_dir)
     ch = common.changes_of(pings, common.hot_vehicles(spark, data_dir))
     return hotspots.vehicle_day_summary(pings, segments.segments(ch))
@@ -261,28 +303,34 @@ def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate -------------------------------------------------------------
 
 def approx_vehicles_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per hour and 0.01-degree cell."""
     return approx.approx_vehicles_per_cell(common.clean_pings(spark, data_dir))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile wait per drop-off hour."""
     return approx.approx_wait_quantiles(common.idle_gaps(spark, data_dir))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile speed per hour."""
     return approx.approx_speed_quantiles(common.clean_pings(spark, data_dir))
 
 
 # --- trip-duration model -----------------------------------------------------
 
 def training_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose pick-up lies in the model's training box."""
     return model.training_trips(common.trips(spark, data_dir))
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone, hour, per-axis distances and minutes per training trip."""
     return model.trip_features(training_trips(spark, data_dir))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour and zone of each training trip one-hot encoded over the full domains."""
     encoded = model.feature_model(spark).transform(training_trips(spark, data_dir))
     return encoded.select("car", "pickup_ts", model.to_array("hour_vec").alias("hour_vec"),
                           model.to_array("zone_vec").alias("zone_vec"))
@@ -293,11 +341,13 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training trip's 230-wide feature vector and label."""
     return _vectors(spark, data_dir).select("car", "pickup_ts", model.to_array("features").alias("features"),
                                             "label")
 
 
 def split_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deterministic 70/10/20 train, validation and test split of training trips."""
     return model.with_split(training_trips(spark, data_dir)).select("car", "pickup_ts", "bucket", "split")
 
 
@@ -311,10 +361,12 @@ def fitted_model(spark: SparkSession, data_dir: str, reg: float = model.REG_PARA
 
 
 def fit_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge coefficients of trip minutes on the 230 features."""
     return model.coefficients(spark, fitted_model(spark, data_dir))
 
 
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training RMSE, R squared and adjusted R squared."""
     m = fitted_model(spark, data_dir)
     train = model.labelled(_split_training(spark, data_dir).where(F.col("split") == "train"))
     stats = model.error_metrics(m.transform(train))
@@ -322,6 +374,7 @@ def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE on the validation and test trips."""
     m = fitted_model(spark, data_dir)
     held = model.labelled(_split_training(spark, data_dir).where(F.col("split").isin("validation", "test")))
     stats = model.error_metrics(m.transform(held), ["split"])
@@ -331,12 +384,14 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted minutes for every trip request."""
     m = fitted_model(spark, data_dir)
     scored = model.predict(m, tables.trip_requests(spark, data_dir))
     return scored.select("request_id", "zone", "hour", F.col("prediction").alias("predicted_min"))
 
 
 def predict_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted minutes for every training trip from its assembled features."""
     m = fitted_model(spark, data_dir)
     rows = model.labelled(_split_training(spark, data_dir))
     return m.transform(rows).select("car", "pickup_ts", "split", "label",
@@ -344,6 +399,7 @@ def predict_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternative features: vehicle number, fractional hour, both places, seconds."""
     return model.raw_trip_features(common.trips(spark, data_dir))
 
 
@@ -373,6 +429,7 @@ def tune_trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residuals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split error and bias of the duration model per pick-up hour."""
     m = fitted_model(spark, data_dir)
     test = model.labelled(_split_training(spark, data_dir).where(F.col("split") == "test"))
     res = F.col("label") - F.col("prediction")
@@ -391,6 +448,7 @@ def od_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip minutes and distance per pick-up zone and hour."""
     feats = trip_features(spark, data_dir)
     return feats.groupBy("zone", "hour").agg(
         F.count(F.lit(1)).alias("n_trips"), F.avg("duration_min").alias("avg_duration_min"),
@@ -406,41 +464,50 @@ def ingest_ping_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_fleet_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every vehicle's day into trips and gaps; writes both tables."""
     return jobs.segment_fleet_day(spark, common.clean_pings(spark, data_dir),
                                   hot=common.hot_vehicles(spark, data_dir))
 
 
 def wait_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: mean wait after drop-offs over the service day."""
     return jobs.wait_time_report(common.raw_clean_pings(spark, data_dir),
                                  hot=common.hot_vehicles_in_lines(spark, data_dir))
 
 
 def wait_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: wait after drop-off per minute of the day."""
     return jobs.wait_curve_report(common.raw_clean_pings(spark, data_dir),
                                   hot=common.hot_vehicles_in_lines(spark, data_dir))
 
 
 def fleet_hourly_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: the 24 hourly fleet map frames, written per hour."""
     return jobs.fleet_hourly_maps(spark, common.raw_clean_pings(spark, data_dir))
 
 
 def speed_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: speed per hour and minute on the full axes."""
     return jobs.speed_profile_report(spark, common.raw_clean_pings(spark, data_dir))
 
 
 def occupancy_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: status and occupied share per hour and minute, full axes."""
     return jobs.occupancy_profile_report(spark, common.raw_clean_pings(spark, data_dir))
 
 
 def heatmap_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: heat-map frames of all kinds, written by kind and hour."""
     return jobs.heatmap_export(spark, common.raw_clean_pings(spark, data_dir))
 
 
 def write_heatmap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-map frames written by kind and hour and read back."""
     return jobs.write_frames(spark, grids.frames_from_pings(common.clean_pings(spark, data_dir)))
 
 
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and evaluate the duration model; metrics per split."""
     metrics, _ = jobs.train_duration_model(spark, common.trips(spark, data_dir))
     return metrics
 
