@@ -68,13 +68,6 @@ def wait_by_zone(gaps: DataFrame) -> DataFrame:
     )
 
 
-def wait_by_hour(gaps: DataFrame) -> DataFrame:
-    """Mean wait per hour of day of the drop-off, over all gaps."""
-    return gaps.groupBy(F.hour("dropoff_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n_gaps"), F.avg("wait_s").alias("avg_wait_s")
-    )
-
-
 # Upper bounds (seconds, exclusive) of the wait-length classes; the last
 # class is open-ended.
 WAIT_CLASS_BOUNDS = [60, 300, 900, 1800, 3600]

@@ -17,7 +17,7 @@ from fleetlens.functions.geo import DEFAULT_BOX, TRAINING_BOX, ZONES, BBox
 from fleetlens.functions.timeparse import day_bounds
 from fleetlens.models import duration as model
 from fleetlens.operators import (
-    approx, areas as area_ops, cleaning, grids, hotspots, merge, profiles, quality, segments, tracks,
+    approx, areas as area_ops, cleaning, grids, hotspots, profiles, quality, segments, tracks,
     waiting,
 )
 from fleetlens.plans import common, jobs

@@ -47,11 +47,6 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_of(clean_pings(spark, data_dir), hot_vehicles(spark, data_dir))
 
 
-def raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status changes of the clean pings made from the raw lines."""
-    return changes_of(raw_clean_pings(spark, data_dir), hot_vehicles_in_lines(spark, data_dir))
-
-
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.trips(changes(spark, data_dir))
 

@@ -24,9 +24,6 @@ from fleetlens.session import fresh_folder
 from fleetlens.sources import lines as L
 from fleetlens.sources import tables
 
-FRAME_SCHEMA = "kind string, hour int, cells array<struct<lat:double,lon:double,weight:double>>"
-
-
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir else fresh_folder(spark, name)
 

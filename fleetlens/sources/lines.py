@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.functions.numbers import strict_double, strict_int
 
@@ -22,10 +21,8 @@ RAW_FIELDS = [
     "car", "control", "business", "status", "light", "road", "brake", "unused",
     "date", "time", "lon", "lat", "speed", "direction", "satellite",
 ]
-TEXT_FIELDS = ["car", "control", "business", "light", "road", "brake", "date", "time", "satellite"]
 INT_FIELDS = ["status"]
 DOUBLE_FIELDS = ["lon", "lat", "speed", "direction"]
-NUMERIC_FIELDS = INT_FIELDS + DOUBLE_FIELDS
 
 TYPED_COLUMNS = [
     "line_id", "src_file", "car", "control", "business", "status", "light", "road", "brake",
@@ -86,9 +83,6 @@ def type_fields(split: DataFrame) -> DataFrame:
     return field_names(split).where(numeric_ok()).select(*typed_columns())
 
 
-RAW_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FIELD_COLS])
-
-
 def read_minute_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw pipe-delimited minute files laid out as ``yyMM/dd/HH/yyMMddHHmm.txt``.
 
