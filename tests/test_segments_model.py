@@ -103,3 +103,16 @@ def test_gap_closed_by_other_code_ends_there(spark):
             for i, s in enumerate([0, 1, 2, 1, 0])]
     gap = segments.idle_gaps(segments.status_changes(spark.createDataFrame(rows, SCHEMA))).first()
     assert gap.wait_s == 10
+
+
+def test_split_equals_whole_on_feed(spark, sf001):
+    """The busy unconfigured-device id forced into time chunks gives the same runs."""
+    from compare import normalise
+    from fleetlens.plans import common
+
+    pings = common.clean_pings(spark, sf001)
+    hot = segments.hot_keys(pings.select("car"), ["car"], 1000)
+    assert hot, "expected at least one id above the split threshold"
+    split = segments.segments(segments.status_changes(pings, split_rows=1000, hot=hot))
+    whole = segments.segments(segments.status_changes(pings, split_rows=None))
+    assert normalise(tuple(r) for r in split.collect()) == normalise(tuple(r) for r in whole.collect())
