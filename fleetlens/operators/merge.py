@@ -1,10 +1,12 @@
 """Storing re-sent and repeated pings once: an upsert keyed by ping identity.
 
 A ping's identity is its vehicle, time, status, position, speed and heading.
-Minute files are merged in order into a table with one row per identity,
-keeping the earliest receive time, the file of that copy and the number of
-copies. The table remembers which files it has absorbed, so merging a file
-again changes nothing.
+Each minute file is reduced to one delta row per identity (copies and
+earliest receive time) and stored under its own file name, so merging a file
+again replaces its delta instead of adding to it. Compaction reduces all
+deltas to the final table: one row per identity with the earliest receive
+time, the file of that copy and the number of copies. Writes grow with the
+files merged, never with the table.
 """
 
 from __future__ import annotations
@@ -16,37 +18,27 @@ from fleetlens.functions.timeparse import parse_gps_time
 
 IDENTITY = ["car", "ts", "status", "lon", "lat", "speed", "direction"]
 MERGED_COLUMNS = IDENTITY + ["first_received", "first_file", "n_copies"]
+DELTA_COLUMNS = IDENTITY + ["src_file", "first_received", "n_copies"]
 
 
-def summarize(pings: DataFrame) -> DataFrame:
-    """Collapse clean pings to one row per identity (partial aggregation first)."""
-    received = parse_gps_time(F.col("date"))
-    return pings.groupBy(*IDENTITY).agg(
-        F.min(received).alias("first_received"),
-        F.min_by("src_file", F.struct(received.alias("r"), F.col("src_file").alias("f"))).alias("first_file"),
+def file_deltas(pings: DataFrame) -> DataFrame:
+    """One row per minute file and identity: copies and earliest receive time.
+
+    The rows are shuffled by file name, which also satisfies the grouping, so
+    each file's delta is produced (and written) by a single task. A minute
+    file is small, so this partitioning cannot skew.
+    """
+    return pings.repartition("src_file").groupBy(*IDENTITY, "src_file").agg(
+        F.min(parse_gps_time(F.col("date"))).alias("first_received"),
         F.count(F.lit(1)).alias("n_copies"),
     )
 
 
-def merge_into(table: DataFrame | None, new_pings: DataFrame) -> DataFrame:
-    """Upsert summarized ``new_pings`` into ``table`` (None for an empty table).
-
-    Existing and new summaries are unioned and re-reduced by identity: a new
-    identity is inserted, a known one gains copies and keeps the earliest copy.
-    """
-    incoming = summarize(new_pings)
-    if table is None:
-        return incoming.select(*MERGED_COLUMNS)
-    both = table.select(*MERGED_COLUMNS).unionByName(incoming.select(*MERGED_COLUMNS))
-    return both.groupBy(*IDENTITY).agg(
+def compact(deltas: DataFrame) -> DataFrame:
+    """Reduce file deltas to one row per identity (earliest copy wins, the
+    smaller file name on a tie)."""
+    return deltas.groupBy(*IDENTITY).agg(
         F.min("first_received").alias("first_received"),
-        F.min_by("first_file", F.struct("first_received", "first_file")).alias("first_file"),
+        F.min_by("src_file", F.struct("first_received", "src_file")).alias("first_file"),
         F.sum("n_copies").cast("bigint").alias("n_copies"),
-    )
-
-
-def unapplied(pings: DataFrame, applied_files: DataFrame | None) -> DataFrame:
-    """Rows of files the table has not absorbed yet (an anti-join on the file name)."""
-    if applied_files is None:
-        return pings
-    return pings.join(F.broadcast(applied_files.select("src_file").distinct()), "src_file", "left_anti")
+    ).select(*MERGED_COLUMNS)

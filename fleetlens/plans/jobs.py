@@ -190,27 +190,24 @@ def score_trip_requests(spark: SparkSession, requests: DataFrame, model_dir: str
 
 def merge_resent_pings(spark: SparkSession, pings: DataFrame, batches: list[list[str]],
                        out_dir: str | None = None) -> DataFrame:
-    """Upsert the clean pings file batch by file batch (in order) into a table
-    keyed by ping identity, skipping files already absorbed.
+    """Upsert the clean pings batch by batch of minute files into a table
+    keyed by ping identity.
 
-    Each step reads the previous table version, merges the new files and
-    writes the next version, which cuts the lineage at every step.
+    Each batch writes only its files' deltas, partitioned by file name with
+    dynamic partition overwrite, so a file merged again replaces its own
+    delta. The deltas are then compacted into ``table/``, one row per
+    identity, which is returned as read back.
     """
     root = _out(spark, out_dir, "merged-pings")
-    table, applied = None, None
-    for i, files in enumerate(batches):
-        new = merge.unapplied(pings.where(F.col("src_file").isin(files)), applied)
-        merged = merge.merge_into(table, new)
-        version = os.path.join(root, f"v{i:05d}")
-        merged.write.mode("overwrite").parquet(os.path.join(version, "table"))
-        files_df = spark.createDataFrame([(f,) for f in files], "src_file string")
-        done = files_df if applied is None else applied.unionByName(files_df)
-        done.distinct().write.mode("overwrite").parquet(os.path.join(version, "files"))
-        table = spark.read.parquet(os.path.join(version, "table"))
-        applied = spark.read.parquet(os.path.join(version, "files"))
-    if table is None:
-        return merge.merge_into(None, pings.limit(0))
-    return table.select(*merge.MERGED_COLUMNS)
+    deltas = os.path.join(root, "deltas")
+    for files in batches:
+        (merge.file_deltas(pings.where(F.col("src_file").isin(files)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("src_file").parquet(deltas))
+    table = os.path.join(root, "table")
+    stored = spark.read.parquet(deltas) if batches else merge.file_deltas(pings.limit(0))
+    merge.compact(stored).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).select(*merge.MERGED_COLUMNS)
 
 
 def file_batches(spark: SparkSession, data_dir: str, n_batches: int = 4) -> list[list[str]]:
