@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -41,3 +42,11 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan(catalog.speed_by_hour(spark, sf0001))
     schema = text[text.index("ReadSchema: "):].split("\n")[0]
     assert "control" not in schema and "satellite" not in schema and "src_file" not in schema
+
+
+@pytest.mark.parametrize("name", ["profile_series", "speed_profile_report", "heatmap_frames",
+                                  "area_speed_profiles", "speed_by_hour"])
+def test_reads_the_feed_once(spark, sf0001, name):
+    text = plan(getattr(catalog, name)(spark, sf0001))
+    blocks = re.findall(r"\(\d+\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location: [^\n]*", text)
+    assert sum(("gps_log.parquet" in b) or ("gps_lines.parquet" in b) for b in blocks) == 1
