@@ -2,6 +2,7 @@
 
     python -m fleetlens list
     python -m fleetlens run QUERY DATA_DIR [--out PATH] [--show N]
+    python -m fleetlens day DATA_DIR OUT_DIR
 
 Under ``spark-submit`` the submitted session is used; otherwise a local one
 is started. ``--out`` writes the result as Parquet, ``--show`` prints rows.
@@ -39,6 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
+    day = sub.add_parser("day", help="run the daily batch chain over raw feed lines")
+    day.add_argument("data_dir")
+    day.add_argument("out_dir")
     args = parser.parse_args(argv)
 
     known = questions()
@@ -47,9 +51,16 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(known[name]) or "").split("\n")[0]
             print(f"{name:28s} {doc}")
         return 0
+    active = SparkSession.getActiveSession()
+    if args.command == "day":
+        from fleetlens.plans import jobs
+
+        spark = configure(active) if active else local_session()
+        for name, path in jobs.daily_pipeline(spark, args.data_dir, args.out_dir).items():
+            print(f"{name:20s} {path}")
+        return 0
     if args.query not in known:
         parser.error(f"unknown query {args.query!r}; see 'python -m fleetlens list'")
-    active = SparkSession.getActiveSession()
     spark = configure(active) if active else local_session()
     result = known[args.query](spark, args.data_dir)
     if args.out:

@@ -227,3 +227,29 @@ def file_batches(spark: SparkSession, data_dir: str, n_batches: int = 4) -> list
 
 def raw_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.raw_clean_pings(spark, data_dir)
+
+
+def daily_pipeline(spark: SparkSession, data_dir: str, out_dir: str,
+                   service_date: str = SERVICE_DATE) -> dict[str, str]:
+    """The day's batch chain over raw feed lines, each stage reading the table
+    the previous one wrote (so raw lines are parsed once and every stage
+    restarts from stored data):
+
+    1. ingest: clean pings and quarantine (``ingest/``);
+    2. segmentation of the clean pings: trips and gaps (``segments/``);
+    3. reports from those tables: wait curve, profiles, heat-map frames and
+       fleet map frames.
+
+    Returns the folder of each output.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in (
+        "ingest", "segments", "wait_curve", "speed_profile", "occupancy_profile", "heatmap_frames", "fleet_maps")}
+    clean, _ = ingest_ping_logs(spark, tables.gps_lines(spark, data_dir), paths["ingest"], service_date)
+    seg = segment_fleet_day(spark, clean, paths["segments"])
+    waiting.wait_by_minute(waiting.default_selection(read_gaps(seg), service_date)).write.mode(
+        "overwrite").parquet(paths["wait_curve"])
+    profiles.speed_profile_report(spark, clean).write.mode("overwrite").parquet(paths["speed_profile"])
+    profiles.occupancy_profile_report(spark, clean).write.mode("overwrite").parquet(paths["occupancy_profile"])
+    heatmap_export(spark, clean, paths["heatmap_frames"])
+    fleet_hourly_maps(spark, clean, paths["fleet_maps"])
+    return paths

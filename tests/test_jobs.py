@@ -78,3 +78,13 @@ def test_single_scan_frames_equal_grid_frames(spark, odd):
         grids.density_grid(pings), grids.speed_grid(pings), grids.occupancy_grid(pings)))
     assert normalise((tuple(r) for r in one_pass.collect()), 12) == normalise(
         (tuple(r) for r in from_grids.collect()), 12)
+
+
+def test_daily_pipeline_matches_direct_queries(spark, sf0001, tmp_path):
+    paths = jobs.daily_pipeline(spark, sf0001, str(tmp_path / "day"))
+    curve = spark.read.parquet(paths["wait_curve"])
+    assert rows(curve) == rows(catalog.wait_curve_report(spark, sf0001))
+    speed = spark.read.parquet(paths["speed_profile"])
+    assert rows(speed) == rows(catalog.speed_profile_report(spark, sf0001))
+    maps = spark.read.parquet(paths["fleet_maps"]).select("hour", "px", "py", "n_pings", "n_cars")
+    assert rows(maps) == rows(catalog.fleet_hourly_maps(spark, sf0001))
