@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, mixing, quality, similar, tokens
+from fleetlens.llm import contamination, mixing, personal, quality, repeats, similar, tokens
 from fleetlens.llm.common import table, written
 from fleetlens.session import fresh_folder
 
@@ -51,3 +51,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.mixed(docs).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    found = personal.find_personal_data(table(spark, data_dir, "documents"), ["doc_id"])
+    counts = [personal.count(F.col("sure"), k.name).alias(f"n_{k.name}") for k in personal.SURE]
+    return found.select("row.doc_id", *counts, F.sha2(personal.as_text(F.col("sure")), 256).alias("base_sha256"),
+                        personal.as_text(F.concat("sure", "likely")).alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents have."""
+    cut = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,11 +41,27 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-CACHED_WORDS = 1 << 19
+CACHED_WORDS, CACHED_PIECES = 1 << 18, 1 << 19
 PLANES = ("byte", "bit")
 
 
-class WordIds(dict):
+class Pieces(dict):
+    """Ids of the pieces that a word splits into, as little-endian bytes, worked out on first use."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        self.show = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        # The model reads bytes as printable characters; those of ASCII stand for themselves.
+        shown = piece if piece.isascii() and piece.isprintable() else self.show(piece)[0][0]
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        self[piece] = ids = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
+        return ids
+
+
+class Words(dict):
     """Ids of white-space-delimited words, as little-endian bytes, worked out on first use.
 
     Holds for tokenizers that split at white space before anything else:
@@ -52,38 +69,30 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer, split: str):
-        self.tokenizer, self.find = tokenizer, regex.compile(split).findall
-        self.visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pieces: dict[str, list[int]] = {}
-        # A word that may hold a special token goes through the tokenizer itself.
-        self.special = [t.content[:2].encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer, self.find, self.pieces = tokenizer, regex.compile(split).findall, Pieces(tokenizer)
+        self.normalise = tokenizer.normalizer.normalize_str
+        names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, names)) or "(?!)").search
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if any(s in word for s in self.special):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if self.special(text):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         else:
-            ids = []
-            for piece in self.find(self.tokenizer.normalizer.normalize_str(text)):
-                found = self.pieces.get(piece)
-                if found is None:
-                    shown = piece if piece.isascii() and piece.isprintable() else self.visible.pre_tokenize_str(piece)[0][0]
-                    found = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(shown)]
-                ids += found
+            text = text.lower() if text.isascii() else self.normalise(text)
+            ids = b"".join(map(self.pieces.__getitem__, self.find(text)))
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(self.pieces) >= CACHED_WORDS:
-            self.pieces.clear()
-        self[word] = packed = np.asarray(ids, "<u4").tobytes()
-        return packed
+        self[word] = ids
+        return ids
 
 
 def _word_split(settings: dict) -> str | None:
     """The pattern that cuts words into pieces, if white space always separates pieces."""
     norm, pre = settings.get("normalizer") or {}, settings.get("pre_tokenizer") or {}
     steps = pre.get("pretokenizers", [])
-    blanks = any(n.get("pattern") == {"Regex": r"\s+"} and n.get("content") == " " for n in norm.get("normalizers", []))
-    if not blanks or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+    changes = norm.get("normalizers", [])
+    if [n["type"] for n in changes] != ["NFC", "Replace", "Lowercase"] or changes[1]["pattern"] != {"Regex": r"\s+"} or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
         return None
     split, level = steps
     pattern = split["pattern"].get("Regex", "")
@@ -98,7 +107,7 @@ def _encoder(path: str):
     split = _word_split(json.loads(tokenizer.to_str()))
     if split is None:
         return lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    words = WordIds(tokenizer, split)
+    words = Words(tokenizer, split)
     # bytes.split() cuts at exactly the ASCII white space.
     return lambda text: b"".join(map(words.__getitem__, text.encode().split()))
 
