@@ -48,14 +48,18 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     return hashing.ranges(sums, slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)) >> np.uint64(1)
 
 
-def _window_anchors(hashes: np.ndarray) -> np.ndarray:
-    """Least hash in every window; doubling steps make the cost independent of the width."""
+def _window_anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least hash in every window and its place; doubling steps make the cost independent of the width."""
+    low = np.uint64(0xFFFF)
+    least = (hashes & ~low) | (np.arange(len(hashes), dtype=np.uint64) & low)
     span, size = WIDTH - ANCHOR + 1, 1
     while size * 2 <= span:
-        hashes = np.minimum(hashes[:-size], hashes[size:])
+        least = np.minimum(least[:-size], least[size:])
         size *= 2
     rest = span - size
-    return np.minimum(hashes[:-rest], hashes[rest:]) if rest else hashes
+    least = np.minimum(least[:-rest], least[rest:]) if rest else least
+    windows = np.arange(len(least))
+    return least >> np.uint64(16), windows + (((least & low).astype(np.int64) - windows) & 0xFFFF)
 
 
 def _common(docs: DataFrame) -> np.ndarray:
@@ -83,18 +87,23 @@ def _common(docs: DataFrame) -> np.ndarray:
 
 
 def _segments(text: bytes, common: np.ndarray) -> np.ndarray:
-    """Anchor, content hash, first window and number of windows of each run of windows with the same anchor."""
+    """The runs of windows with the same anchor.
+
+    Rows: anchor, content hash, first window, number of windows, and the
+    anchor's offset in the content (``WIDTH`` if it occurs there again).
+    """
     data = np.frombuffer(text, np.uint8)
     if len(data) < WIDTH:
-        return np.zeros((4, 0), np.uint64)
+        return np.zeros((5, 0), np.uint64)
     sums = hashing.prefix_sums(data)
     hashes = hashing.ranges(sums, slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)) >> np.uint64(1)
     hashes |= common[(hashes >> np.uint64(43)).astype(np.int64)] * COMMON
-    anchors = _window_anchors(hashes)
+    anchors, places = _window_anchors(hashes)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     windows = np.diff(np.append(first, len(anchors)))
     content = hashing.ranges(sums, first, first + windows + WIDTH - 1)
-    return np.stack([anchors[first], content, first.astype(np.uint64), windows.astype(np.uint64)])
+    offset = np.where(places[first] == places[first + windows - 1], places[first] - first, WIDTH)
+    return np.stack([anchors[first], content, *(x.astype(np.uint64) for x in (first, windows, offset))])
 
 
 def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
@@ -105,7 +114,7 @@ def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
             owners, texts = batch.column(0).to_numpy(), [t.as_py() for t in batch.column(1)]
             found = [_segments(t, flags) for t in texts]
             doc = np.repeat(np.arange(len(texts)), [f.shape[1] for f in found])
-            anchor, content, first, windows = np.concatenate(found, axis=1)
+            anchor, content, first, windows, offset = np.concatenate(found, axis=1)
             bins = (hashing.mix(anchor) % np.uint64(n_bins)).astype(np.int64)
             order = np.lexsort((content, bins))
             cuts = np.flatnonzero(np.diff(bins[order])) + 1
@@ -115,7 +124,7 @@ def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
                 one = part[one]
                 pieces = [texts[d][f : f + w + WIDTH - 1] for d, f, w in zip(doc[one].tolist(), first[one].tolist(), windows[one].tolist())]
                 fields = [owners[doc[part]].astype("<i8"), first[part].astype("<u4"), which.astype("<u4"),
-                          windows[one].astype("<u4"), (anchor[one] >> np.uint64(8)).astype("<u4")]
+                          windows[one].astype("<u4"), anchor[one].astype("<u4"), offset[one].astype("<u4")]
                 parcel = compressor.compress(b"".join([*(f.tobytes() for f in fields), *pieces]))
                 rows.append((int(bins[part[0]]), len(part), len(one), parcel))
             columns = list(zip(*rows)) or [[]] * 4
@@ -125,70 +134,102 @@ def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
     return docs.mapInArrow(deal, "bin bigint, n bigint, m bigint, parcel binary")
 
 
-def _open(parcels: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """Owner, first window and content number of all segments of a bin; windows, anchor and bytes of each content."""
+def _open(parcels: pd.DataFrame) -> tuple:
+    """A bin's segments and their different contents.
+
+    Owner, first window and content number of each segment; number of windows,
+    anchor, anchor's offset and bytes of each content.
+    """
     numbers: dict[bytes, int] = {}
     decompress = zstandard.ZstdDecompressor().decompress
-    owners, firsts, contents, sizes, anchors = [], [], [], [], []
+    segments, contents = [], []
     for n, m, parcel in zip(parcels["n"], parcels["m"], parcels["parcel"]):
         data, at, fields = decompress(parcel), 0, []
-        for count, kind in ((n, "<i8"), (n, "<u4"), (n, "<u4"), (m, "<u4"), (m, "<u4")):
-            fields.append(np.frombuffer(data, kind, count, at))
-            at += fields[-1].nbytes
-        owner, first, which, windows, anchor = fields
-        ends = (at + np.cumsum(windows.astype(np.int64) + WIDTH - 1)).tolist()
+        for count, kind in ((n, "<i8"), (n, "<u4"), (n, "<u4"), (m, "<u4"), (m, "<u4"), (m, "<u4")):
+            fields.append(np.frombuffer(data, kind, count, at).astype(np.int64))
+            at += count * int(kind[-1])
+        ends = (at + np.cumsum(fields[3] + WIDTH - 1)).tolist()
         known = len(numbers)
         number = np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip([at, *ends], ends)], np.int64)
-        new = np.unique(number, return_index=True)[1]
-        new = new[number[new] >= known]
-        sizes.append(windows[new])
-        anchors.append(anchor[new])
-        owners.append(owner)
-        firsts.append(first)
-        contents.append(number[which])
-    return (np.concatenate(owners), np.concatenate(firsts).astype(np.int64), np.concatenate(contents),
-            np.concatenate(sizes).astype(np.int64), np.concatenate(anchors), list(numbers))
+        new = number >= known
+        segments.append((fields[0], fields[1], number[fields[2]]))
+        contents.append([f[new] for f in fields[3:]])
+    return *map(np.concatenate, zip(*segments)), *map(np.concatenate, zip(*contents)), list(numbers)
 
 
-def earlier_matches(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For each window of ``WIDTH`` bytes of each text, whether a text of a smaller owner has it.
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once."""
+    _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+    return times[which] > 1
+
+
+def _may_share(texts: list[bytes], offset: np.ndarray) -> np.ndarray:
+    """Which contents of repeated anchors can have a window in common with another.
+
+    A common window reaches at least ``side`` bytes to the left or to the right
+    of the anchor, so the bytes there must occur in another content as well.
+    """
+    sums = hashing.prefix_sums(np.frombuffer(b"".join(texts), np.uint8))
+    lengths = np.array([len(t) for t in texts])
+    at = np.cumsum(lengths) - lengths + offset
+    side, many = (WIDTH - ANCHOR) // 2, offset == WIDTH
+    found = many.copy()
+    for reaches, start, end in (((offset >= side) & ~many, at - side, at + ANCHOR),
+                                ((offset + ANCHOR + side <= lengths) & ~many, at, at + ANCHOR + side)):
+        k = np.flatnonzero(reaches)
+        found[k] |= _repeated(hashing.ranges(sums, start[k], end[k]))
+    # A content with its anchor twice can match any other of the same anchor.
+    return found
+
+
+def earlier_matches(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of ``WIDTH`` bytes that a text of a smaller owner has: text, first window, windows.
 
     ``owners`` must ascend, so that positions in the joined text ascend too.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     windows = np.array([len(t) - WIDTH + 1 for t in texts])
-    starts = np.cumsum(windows + WIDTH - 1) - (windows + WIDTH - 1)
+    before = np.cumsum(windows) - windows
     text = np.repeat(np.arange(len(texts)), windows)
-    places = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows) + starts[text]
+    places = np.arange(len(text)) + text * (WIDTH - 1)
     suffixes = np.lib.stride_tricks.sliding_window_view(data, WIDTH)[places].view(f"S{WIDTH}").ravel()
     order = np.argsort(suffixes, kind="stable")
     ranked = suffixes[order]
     opens = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     # Within equal suffixes the smallest position is the first one; it is the earlier match of the others.
     previous = order[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-    found = np.zeros(len(order), bool)
+    found = np.zeros(len(order) + 1, bool)
     found[order] = owners[text[previous]] < owners[text[order]]
-    return np.split(found, np.cumsum(windows)[:-1])
+    edge = np.zeros(len(order) + 1, bool)
+    edge[before] = edge[-1] = True
+    starts = np.flatnonzero(found[:-1] & (edge[:-1] | ~np.concatenate([[False], found[:-2]])))
+    ends = np.flatnonzero(found[:-1] & (edge[1:] | ~found[1:])) + 1
+    return text[starts], starts - before[text[starts]], ends - starts
 
 
 def _ranges(parcels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, start and end of byte ranges that earlier documents have, from one bin."""
-    owner, first, content, windows, anchor, texts = _open(parcels)
+    owner, first, content, windows, anchor, offset, texts = _open(parcels)
     earliest = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(earliest, content, owner)
     late = owner > earliest[content]
     found = [(owner[late], first[late], first[late] + windows[content[late]] + WIDTH - 1)]
 
-    # Different contents can share windows only if they share the anchor.
-    _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
-    mixed = np.flatnonzero(size[group] > 1)
-    if len(mixed):
-        mixed = mixed[np.argsort(earliest[mixed], kind="stable")]
-        hits = dict(zip(mixed.tolist(), earlier_matches([texts[k] for k in mixed], earliest[mixed])))
-        for k in np.flatnonzero(~late & np.isin(content, mixed)).tolist():
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], hits[content[k]], [False]]).astype(np.int8)))
-            starts, ends = first[k] + edges[::2], first[k] + edges[1::2] + WIDTH - 1
-            found.append((np.full(len(starts), owner[k]), starts, ends))
+    # Different contents can share windows only if they share the anchor and the bytes beside it.
+    several = np.flatnonzero(_repeated(anchor))
+    if len(several):
+        twice = np.isin(anchor[several], anchor[several][offset[several] == WIDTH])
+        several = several[twice | _may_share([texts[k] for k in several], offset[several])]
+    if len(several):
+        several = several[np.argsort(earliest[several], kind="stable")]
+        text, start, n = earlier_matches([texts[k] for k in several], earliest[several])
+        # Each run applies to all places where the earliest document has the content.
+        places = np.flatnonzero(~late)
+        places = places[np.argsort(content[places], kind="stable")]
+        low, high = (np.searchsorted(content[places], several[text], side) for side in ("left", "right"))
+        run = np.repeat(np.arange(len(text)), high - low)
+        at = places[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[run]]
+        found.append((owner[at], first[at] + start[run], first[at] + start[run] + n[run] + WIDTH - 1))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
