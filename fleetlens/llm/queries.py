@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, mixing, personal, quality, repeats, similar, tokens
+from fleetlens.llm import contamination, licenses, mixing, personal, quality, repeats, similar, tokens, toxicity
 from fleetlens.llm.common import table, written
 from fleetlens.session import fresh_folder
 
@@ -65,3 +65,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents have."""
     cut = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that notices in each document grant, with their Dice coefficients."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"), ["doc_id"]).select("row.doc_id", "licenses", "scores")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, by a chain that first judges its quality."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    scored = toxicity.classify(docs, toxicity.train(docs, labels, ["junk", "toxic"]), ["doc_id"])
+    junk, toxic = F.get("scores", 0), F.get("scores", 1)
+    return scored.select("row.doc_id", (toxic >= toxicity.THRESHOLD).alias("toxic"), toxic.alias("p_toxic"), junk.alias("p_junk"))
