@@ -24,6 +24,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the session's Arrow batches to 8 MB: texts are long and workers share little memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder; the folder may be any path Spark reads."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -53,4 +59,4 @@ def map_texts(docs: DataFrame, keep: list[str], fields: dict[str, str], compute:
             arrays = [batch.column(0), *[pa.array(c, ARROW[t]) for c, t in zip(columns, fields.values(), strict=True)]]
             yield pa.RecordBatch.from_arrays(arrays, names=["row", *fields])
 
-    return inputs.mapInArrow(step, schema)
+    return small_batches(inputs).mapInArrow(step, schema)

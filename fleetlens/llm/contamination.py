@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.common import small_batches
+
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
 
@@ -112,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: i
     for k in range(n_blocks):
         block = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).collect()
         probe = context.broadcast(pickle.dumps(Probe([tuple(r) for r in block], window)))
-        found = found.mapInArrow(_searcher(probe, last=k == n_blocks - 1), schema)
+        found = small_batches(found).mapInArrow(_searcher(probe, last=k == n_blocks - 1), schema)
     return found.drop("text")
 
 

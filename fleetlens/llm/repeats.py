@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import hashing
+from fleetlens.llm.common import small_batches
 
 WIDTH = 50
 ANCHOR = 8
@@ -131,7 +132,7 @@ def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["bin", "n", "m", "parcel"])
 
-    return docs.mapInArrow(deal, "bin bigint, n bigint, m bigint, parcel binary")
+    return small_batches(docs).mapInArrow(deal, "bin bigint, n bigint, m bigint, parcel binary")
 
 
 def _open(parcels: pd.DataFrame) -> tuple:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import hashing
-from fleetlens.llm.common import written
+from fleetlens.llm.common import small_batches, written
 from fleetlens.llm.graphs import components
 
 THRESHOLD = 0.8
@@ -72,7 +72,7 @@ def _with_bands(docs: DataFrame) -> DataFrame:
             yield batch.assign(digest=digests, bands=bands)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(sign, f"doc_id {kind}, digest binary, bands array<bigint>")
+    return small_batches(docs.select("doc_id", "text")).mapInPandas(sign, f"doc_id {kind}, digest binary, bands array<bigint>")
 
 
 @lru_cache

@@ -39,6 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, pre_tokenizers
 
+from fleetlens.llm.common import small_batches
+
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 CACHED_WORDS, CACHED_PIECES = 1 << 18, 1 << 19
@@ -180,7 +182,7 @@ def write_planes(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, pl
         if names:
             yield row()
 
-    ordered.mapInArrow(pack, schema).write.option("compression", "none").parquet(path)
+    small_batches(ordered).mapInArrow(pack, schema).write.option("compression", "none").parquet(path)
 
 
 def chunk_index(spark: SparkSession, path: str) -> DataFrame:
