@@ -36,7 +36,9 @@ from fleetlens.llm.common import small_batches
 
 WIDTH = 50
 ANCHOR = 8
-BIN_BYTES = 1 << 20
+BIN_BYTES = 4 << 20
+PARCEL_BYTES = 32 << 20
+AGAIN = 0x80
 SAMPLE = 64
 BUCKETS = 1 << 20
 COMMON = np.uint64(1 << 63)
@@ -76,7 +78,7 @@ def _common(docs: DataFrame) -> np.ndarray:
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 if len(data) >= WIDTH:
                     seen[np.unique(_anchor_hashes(data) >> np.uint64(43)).astype(np.int64)] += 1
-        hit = np.flatnonzero(seen)
+        hit = np.flatnonzero(seen > 1)
         yield pd.DataFrame({"bucket": hit, "n": seen[hit]})
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
@@ -91,7 +93,7 @@ def _segments(text: bytes, common: np.ndarray) -> np.ndarray:
     """The runs of windows with the same anchor.
 
     Rows: anchor, content hash, first window, number of windows, and the
-    anchor's offset in the content (``WIDTH`` if it occurs there again).
+    anchor's offset in the content (plus ``AGAIN`` if it occurs there again).
     """
     data = np.frombuffer(text, np.uint8)
     if len(data) < WIDTH:
@@ -103,34 +105,43 @@ def _segments(text: bytes, common: np.ndarray) -> np.ndarray:
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     windows = np.diff(np.append(first, len(anchors)))
     content = hashing.ranges(sums, first, first + windows + WIDTH - 1)
-    offset = np.where(places[first] == places[first + windows - 1], places[first] - first, WIDTH)
+    offset = places[first] - first + AGAIN * (places[first] != places[first + windows - 1])
     return np.stack([anchors[first], content, *(x.astype(np.uint64) for x in (first, windows, offset))])
 
 
 def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
     """Segments by bin: ``bin``, numbers of segments and of different contents, and a compressed ``parcel``."""
+    def parcels(owners: np.ndarray, texts: list[bytes], compressor) -> pa.RecordBatch:
+        found = [_segments(t, common.value) for t in texts]
+        doc = np.repeat(np.arange(len(texts)), [f.shape[1] for f in found])
+        anchor, content, first, windows, offset = np.concatenate(found, axis=1)
+        bins = (hashing.mix(anchor) % np.uint64(n_bins)).astype(np.int64)
+        order = np.argsort(bins, kind="stable")
+        rows = []
+        for part in np.split(order, np.flatnonzero(np.diff(bins[order])) + 1) if len(order) else []:
+            _, one, which = np.unique(content[part], return_index=True, return_inverse=True)
+            # Contents are numbered as they come, and numbers sent as differences: both compress well.
+            place = np.argsort(np.argsort(one))
+            one = part[np.sort(one)]
+            pieces = [texts[d][f : f + w + WIDTH - 1] for d, f, w in zip(doc[one].tolist(), first[one].tolist(), windows[one].tolist())]
+            numbers = [np.diff(x.astype("<i8"), prepend=0).tobytes() for x in (owners[doc[part]], first[part], place[which])]
+            sizes = [windows[one].astype("<u4").tobytes(), offset[one].astype("u1").tobytes()]
+            rows.append((int(bins[part[0]]), len(part), len(one), compressor.compress(b"".join([*numbers, *sizes, *pieces]))))
+        columns = list(zip(*rows)) or [[]] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["bin", "n", "m", "parcel"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags, compressor = common.value, zstandard.ZstdCompressor(level=3)
+        compressor, owners, texts, held = zstandard.ZstdCompressor(level=6), [], [], 0
         for batch in batches:
-            owners, texts = batch.column(0).to_numpy(), [t.as_py() for t in batch.column(1)]
-            found = [_segments(t, flags) for t in texts]
-            doc = np.repeat(np.arange(len(texts)), [f.shape[1] for f in found])
-            anchor, content, first, windows, offset = np.concatenate(found, axis=1)
-            bins = (hashing.mix(anchor) % np.uint64(n_bins)).astype(np.int64)
-            order = np.lexsort((content, bins))
-            cuts = np.flatnonzero(np.diff(bins[order])) + 1
-            rows = []
-            for part in np.split(order, cuts) if len(order) else []:
-                _, one, which = np.unique(content[part], return_index=True, return_inverse=True)
-                one = part[one]
-                pieces = [texts[d][f : f + w + WIDTH - 1] for d, f, w in zip(doc[one].tolist(), first[one].tolist(), windows[one].tolist())]
-                fields = [owners[doc[part]].astype("<i8"), first[part].astype("<u4"), which.astype("<u4"),
-                          windows[one].astype("<u4"), anchor[one].astype("<u4"), offset[one].astype("<u4")]
-                parcel = compressor.compress(b"".join([*(f.tobytes() for f in fields), *pieces]))
-                rows.append((int(bins[part[0]]), len(part), len(one), parcel))
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["bin", "n", "m", "parcel"])
+            owners.append(batch.column(0).to_numpy())
+            texts += [t.as_py() for t in batch.column(1)]
+            held += batch.nbytes
+            if held >= PARCEL_BYTES:
+                yield parcels(np.concatenate(owners), texts, compressor)
+                owners, texts, held = [], [], 0
+        if texts:
+            yield parcels(np.concatenate(owners), texts, compressor)
 
     return small_batches(docs).mapInArrow(deal, "bin bigint, n bigint, m bigint, parcel binary")
 
@@ -139,22 +150,21 @@ def _open(parcels: pd.DataFrame) -> tuple:
     """A bin's segments and their different contents.
 
     Owner, first window and content number of each segment; number of windows,
-    anchor, anchor's offset and bytes of each content.
+    anchor's offset and bytes of each content.
     """
     numbers: dict[bytes, int] = {}
     decompress = zstandard.ZstdDecompressor().decompress
     segments, contents = [], []
     for n, m, parcel in zip(parcels["n"], parcels["m"], parcels["parcel"]):
-        data, at, fields = decompress(parcel), 0, []
-        for count, kind in ((n, "<i8"), (n, "<u4"), (n, "<u4"), (m, "<u4"), (m, "<u4"), (m, "<u4")):
-            fields.append(np.frombuffer(data, kind, count, at).astype(np.int64))
-            at += count * int(kind[-1])
-        ends = (at + np.cumsum(fields[3] + WIDTH - 1)).tolist()
+        data, at = decompress(parcel), 24 * n + 5 * m
+        owner, first, which = np.cumsum(np.frombuffer(data, "<i8", 3 * n).reshape(3, n), axis=1)
+        windows, offset = np.frombuffer(data, "<u4", m, 24 * n).astype(np.int64), np.frombuffer(data, "u1", m, 24 * n + 4 * m).astype(np.int64)
+        ends = (at + np.cumsum(windows + WIDTH - 1)).tolist()
         known = len(numbers)
         number = np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip([at, *ends], ends)], np.int64)
         new = number >= known
-        segments.append((fields[0], fields[1], number[fields[2]]))
-        contents.append([f[new] for f in fields[3:]])
+        segments.append((owner, first, number[which]))
+        contents.append((windows[new], offset[new]))
     return *map(np.concatenate, zip(*segments)), *map(np.concatenate, zip(*contents)), list(numbers)
 
 
@@ -165,22 +175,23 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def _may_share(texts: list[bytes], offset: np.ndarray) -> np.ndarray:
-    """Which contents of repeated anchors can have a window in common with another.
+    """Which contents can have a window in common with another.
 
-    A common window reaches at least ``side`` bytes to the left or to the right
-    of the anchor, so the bytes there must occur in another content as well.
+    They need the same anchor. A common window also reaches at least ``side``
+    bytes to the left or to the right of it, so the bytes there must occur in
+    another content too. A content that has its anchor twice can match any
+    other with that anchor.
     """
     sums = hashing.prefix_sums(np.frombuffer(b"".join(texts), np.uint8))
     lengths = np.array([len(t) for t in texts])
-    at = np.cumsum(lengths) - lengths + offset
-    side, many = (WIDTH - ANCHOR) // 2, offset == WIDTH
-    found = many.copy()
-    for reaches, start, end in (((offset >= side) & ~many, at - side, at + ANCHOR),
-                                ((offset + ANCHOR + side <= lengths) & ~many, at, at + ANCHOR + side)):
+    again, offset = offset >= AGAIN, offset % AGAIN
+    at, side = np.cumsum(lengths) - lengths + offset, (WIDTH - ANCHOR) // 2
+    anchor = hashing.ranges(sums, at, at + ANCHOR)
+    found = np.isin(anchor, anchor[again])
+    for reaches, start, end in ((offset >= side, at - side, at + ANCHOR), (offset + ANCHOR + side <= lengths, at, at + ANCHOR + side)):
         k = np.flatnonzero(reaches)
         found[k] |= _repeated(hashing.ranges(sums, start[k], end[k]))
-    # A content with its anchor twice can match any other of the same anchor.
-    return found
+    return found & _repeated(anchor)
 
 
 def earlier_matches(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,17 +221,13 @@ def earlier_matches(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray,
 
 def _ranges(parcels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, start and end of byte ranges that earlier documents have, from one bin."""
-    owner, first, content, windows, anchor, offset, texts = _open(parcels)
+    owner, first, content, windows, offset, texts = _open(parcels)
     earliest = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(earliest, content, owner)
     late = owner > earliest[content]
     found = [(owner[late], first[late], first[late] + windows[content[late]] + WIDTH - 1)]
 
-    # Different contents can share windows only if they share the anchor and the bytes beside it.
-    several = np.flatnonzero(_repeated(anchor))
-    if len(several):
-        twice = np.isin(anchor[several], anchor[several][offset[several] == WIDTH])
-        several = several[twice | _may_share([texts[k] for k in several], offset[several])]
+    several = np.flatnonzero(_may_share(texts, offset))
     if len(several):
         several = several[np.argsort(earliest[several], kind="stable")]
         text, start, n = earlier_matches([texts[k] for k in several], earliest[several])
