@@ -37,7 +37,7 @@ from fleetlens.llm.common import small_batches
 WIDTH = 50
 ANCHOR = 8
 BIN_BYTES = 4 << 20
-PARCEL_BYTES = 32 << 20
+PARCEL_BYTES = 12 << 20
 AGAIN = 0x80
 SAMPLE = 64
 BUCKETS = 1 << 20
