@@ -22,6 +22,7 @@ sorted in one place, so they are dealt out first:
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ from fleetlens.llm.common import small_batches
 WIDTH = 50
 ANCHOR = 8
 BIN_BYTES = 4 << 20
-PARCEL_BYTES = 12 << 20
+PARCEL_BYTES = 16 << 20
 AGAIN = 0x80
 SAMPLE = 64
 BUCKETS = 1 << 20
@@ -182,15 +183,20 @@ def _may_share(texts: list[bytes], offset: np.ndarray) -> np.ndarray:
     another content too. A content that has its anchor twice can match any
     other with that anchor.
     """
-    sums = hashing.prefix_sums(np.frombuffer(b"".join(texts), np.uint8))
+    again, offset, side = offset >= AGAIN, offset % AGAIN, (WIDTH - ANCHOR) // 2
     lengths = np.array([len(t) for t in texts])
-    again, offset = offset >= AGAIN, offset % AGAIN
-    at, side = np.cumsum(lengths) - lengths + offset, (WIDTH - ANCHOR) // 2
-    anchor = hashing.ranges(sums, at, at + ANCHOR)
+    left, right = offset >= side, offset + ANCHOR + side <= lengths
+    keys = []
+    for k in range(0, len(texts), 4096):  # bounds the tables of powers
+        part = slice(k, k + 4096)
+        sums = hashing.prefix_sums(np.frombuffer(b"".join(texts[part]), np.uint8))
+        at = np.cumsum(lengths[part]) - lengths[part] + offset[part]
+        start, end = at - side * left[part], at + ANCHOR + side * right[part]
+        keys.append([hashing.ranges(sums, a, b) for a, b in ((at, at + ANCHOR), (start, at + ANCHOR), (at, end))])
+    anchor, before, after = np.concatenate(keys, axis=1)
     found = np.isin(anchor, anchor[again])
-    for reaches, start, end in ((offset >= side, at - side, at + ANCHOR), (offset + ANCHOR + side <= lengths, at, at + ANCHOR + side)):
-        k = np.flatnonzero(reaches)
-        found[k] |= _repeated(hashing.ranges(sums, start[k], end[k]))
+    found[left] |= _repeated(before[left])
+    found[right] |= _repeated(after[right])
     return found & _repeated(anchor)
 
 
@@ -278,17 +284,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = _deal(texts.select("owner", "text"), common, n_bins).groupBy("bin").applyInPandas(
         find, "home bigint, owners binary, starts binary, ends binary")
 
-    def finish(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
+    def finish(parcels: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
+        open_parcel = zstandard.ZstdDecompressor().decompress
+        names, owners, texts = (sum(x, []) for x in zip(*(pickle.loads(open_parcel(p)) for p in parcels["parcel"])))
         owner, start, end = (np.frombuffer(b"".join(ranges[c]), np.int64) for c in ("owners", "starts", "ends"))
         order = np.argsort(owner, kind="stable")
         owner, start, end = owner[order], start[order], end[order]
-        low, high = (np.searchsorted(owner, texts["owner"], side) for side in ("left", "right"))
-        rows = [cut(t, start[a:b], end[a:b]) for t, a, b in zip(texts["text"], low, high)]
-        n_removed, n_spans, kept = zip(*rows) if rows else ((), (), ())
-        return pd.DataFrame({"doc_id": texts["doc_id"], "n_bytes": [len(t) for t in texts["text"]],
+        low, high = (np.searchsorted(owner, owners, side) for side in ("left", "right"))
+        n_removed, n_spans, kept = zip(*(cut(t, start[a:b], end[a:b]) for t, a, b in zip(texts, low, high)))
+        return pd.DataFrame({"doc_id": pd.Series(names, dtype=object), "n_bytes": [len(t) for t in texts],
                              "n_removed": n_removed, "n_spans": n_spans, "kept": kept})
 
-    # The bin in which a document meets its ranges, worked out above in the same way.
-    home = F.pmod(F.pmod("owner", F.lit(PRIME)) * SPREAD % PRIME, F.lit(n_bins))
-    return texts.withColumn("home", home).groupBy("home").cogroup(found.groupBy("home")).applyInPandas(
+    return _pack(texts, n_bins).groupBy("home").cogroup(found.groupBy("home")).applyInPandas(
         finish, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+
+
+def _pack(texts: DataFrame, n_bins: int) -> DataFrame:
+    """Documents by the bin in which they meet their ranges, compressed together: half the shuffle of single rows."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            names, owners, values = (c.to_pylist() for c in batch.columns)
+            homes: dict[int, tuple[list, list, list]] = {}
+            for name, owner, text in zip(names, owners, values):
+                for column, value in zip(homes.setdefault(owner % PRIME * SPREAD % PRIME % n_bins, ([], [], [])), (name, owner, text)):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(homes.keys(), pa.int64()), pa.array([compress(pickle.dumps(h)) for h in homes.values()], pa.binary())],
+                                             names=["home", "parcel"])
+
+    return small_batches(texts).mapInArrow(pack, "home bigint, parcel binary")
