@@ -40,7 +40,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(z / 2))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 8, ridge: float = 1.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 8, ridge: float = 0.1) -> np.ndarray:
     """Weights of a ridge logistic regression, intercept last, by conjugate-gradient Newton steps."""
     # Single precision throughout: mixed types would copy the whole matrix at each product.
     x, y = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32), y.astype(np.float32)
