@@ -174,7 +174,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 # --- metrics -----------------------------------------------------------------
 
 def error_metrics(scored: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """n, RMSE, R squared around the mean label (per group if given)."""
+    """n, RMSE, R squared around the mean label (per group if given); null R squared if all labels are equal."""
     err = F.col("label") - F.col("prediction")
     aggs = [
         F.count(F.lit(1)).alias("n"),
@@ -185,11 +185,11 @@ def error_metrics(scored: DataFrame, group: list[str] | None = None) -> DataFram
     ]
     out = scored.groupBy(*(group or [])).agg(*aggs)
     sst = F.col("_sumsq") - F.col("n") * F.col("_mean") * F.col("_mean")
-    return out.withColumn("r2", F.lit(1.0) - F.col("_sse") / sst).drop("_sse", "_mean", "_sumsq")
+    return out.withColumn("r2", F.lit(1.0) - F.try_divide(F.col("_sse"), sst)).drop("_sse", "_mean", "_sumsq")
 
 
 def adjusted_r2(r2: Column, n: Column, n_features: int = len(FEATURE_NAMES)) -> Column:
-    return F.lit(1.0) - (F.lit(1.0) - r2) * (n - 1) / (n - n_features - 1)
+    return F.lit(1.0) - F.try_divide((F.lit(1.0) - r2) * (n - 1), n - n_features - 1)
 
 
 def raw_trip_features(trips: DataFrame) -> DataFrame:

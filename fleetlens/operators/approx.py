@@ -1,6 +1,6 @@
 """Approximate distinct counts and quantiles with mergeable sketches.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna summary
+HyperLogLog sketches (``hll_sketch_agg``, near exact for small sets) and the Greenwald-Khanna summary
 (``percentile_approx``) are built per task and merged after the shuffle, so
 neither needs the raw values of a group in one place.
 """
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import cell, not_nan
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+# Base-2 logarithm of the registers of a distinct-count sketch: a standard error under 2%.
+DISTINCT_LOG_K = 12
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,7 +26,7 @@ def approx_vehicles_per_cell(pings: DataFrame, decimals: int = 2) -> DataFrame:
         cell("lon", decimals).alias("cell_lon"),
     ).agg(
         F.count(F.lit(1)).alias("n_pings"),
-        F.approx_count_distinct("car", DISTINCT_RSD).cast("double").alias("est_cars"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("car", DISTINCT_LOG_K)).cast("double").alias("est_cars"),
     )
 
 

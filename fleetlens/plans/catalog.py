@@ -21,6 +21,7 @@ from fleetlens.operators import (
     waiting,
 )
 from fleetlens.plans import common, jobs
+from fleetlens.session import fresh_folder
 from fleetlens.sources import lines as L
 from fleetlens.sources import tables
 
@@ -361,8 +362,10 @@ def fitted_model(spark: SparkSession, data_dir: str, reg: float = model.REG_PARA
 
 
 def fit_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge coefficients of trip minutes on the 230 features."""
-    return model.coefficients(spark, fitted_model(spark, data_dir))
+    """Save the fitted duration model with its encoding; return its ridge coefficients."""
+    path = fresh_folder(spark, "trip-duration-model")
+    model.save(fitted_model(spark, data_dir), path)
+    return model.coefficients(spark, model.load(path))
 
 
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

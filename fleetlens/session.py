@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,11 +47,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run or a test) is a fresh
-    folder made and registered.
+    Only when a local session names none is a fresh folder made and
+    registered; elsewhere executors could not reach it, so that is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="fleetlens-")
         sc.setCheckpointDir(root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import cell
+from fleetlens.operators import approx
 from fleetlens.plans import catalog, common
 
 
@@ -49,3 +50,11 @@ def test_speed_quantiles(spark, sf001):
         values = by_hour[r.hour]
         assert r.n_pings == len(values)
         assert _within_rank(values, r.p50, 0.5) and _within_rank(values, r.p95, 0.95)
+
+
+def test_small_cells_are_near_exact(spark):
+    """Made-up pings: 3,000 cells of 2 to 10 vehicles each."""
+    pings = spark.range(3000).selectExpr("id", "explode(sequence(1, cast(2 + id % 9 as int))) k").selectExpr(
+        "timestamp_ntz '2018-04-01 08:00:00' ts", "30 + id * 0.01 lat", "121.0D lon", "concat(id, '-', k) car")
+    cells = approx.approx_vehicles_per_cell(pings).where("abs(est_cars - n_pings) > 0.15 * n_pings")
+    assert cells.count() == 0

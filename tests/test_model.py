@@ -107,3 +107,9 @@ def test_split_is_stable(spark, sf001):
          for r in catalog.split_trips(spark, sf001).repartition(3).collect()}
     assert a == b
     assert set(a.values()) <= set(range(10))
+
+
+def test_metrics_of_equal_labels_have_no_r_squared(spark):
+    scored = spark.createDataFrame([(5.0, 4.0), (5.0, 5.0)], "label double, prediction double")
+    row = model.error_metrics(scored).first()
+    assert row.r2 is None and row.n == 2
