@@ -20,13 +20,14 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_vehicles_per_cell(pings: DataFrame, decimals: int = 2) -> DataFrame:
     """Per hour of day and cell: exact pings and estimated distinct vehicles."""
+    vehicle = F.concat(F.lit("-"), "car")  # the sketch leaves out empty strings, and an id may be blank
     return pings.groupBy(
         F.hour("ts").alias("hour"),
         cell("lat", decimals).alias("cell_lat"),
         cell("lon", decimals).alias("cell_lon"),
     ).agg(
         F.count(F.lit(1)).alias("n_pings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("car", DISTINCT_LOG_K)).cast("double").alias("est_cars"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(vehicle, DISTINCT_LOG_K)).cast("double").alias("est_cars"),
     )
 
 
