@@ -28,58 +28,52 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.functions.timeparse import epoch_seconds
 from fleetlens.operators.cleaning import PING_ORDER
+from fleetlens.session import written
 
 # Vehicles with more pings than this are cut into time chunks.
 DEFAULT_SPLIT_ROWS = 2_000_000
-# At most this many hot vehicles are split; the others keep one partition.
-MAX_HOT_KEYS = 1_000
-# The time span a vehicle's pings normally cover, used to size its chunks.
-DAY_SECONDS = 86_400
 
 OCCUPIED, VACANT = 0, 1
 
 
-def hot_keys(df: DataFrame, keys: list[str], split_rows: int, max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
-    """Keys holding at least ``split_rows`` rows, largest first (bounded list).
+def hot_keys(df: DataFrame, keys: list[str], split_rows: int) -> DataFrame:
+    """The keys holding at least ``split_rows`` rows, however many there are."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= split_rows).drop("_n")
 
-    A partial-then-final hash aggregate over the key columns only; at most
-    ``max_keys`` rows reach the driver.
+
+def _chunk_widths(df: DataFrame, keys: list[str], hot: DataFrame, split_rows: int) -> DataFrame:
+    """Seconds per time chunk (``_width``) of every hot key.
+
+    The narrowest tenth of a key's pings sets its width, so that a chunk stays
+    near ``split_rows`` pings at the busiest time, whether the pings cover a day
+    or years, and stray dates do not stretch it.
     """
-    rows = (
-        df.groupBy(*keys).count().where(F.col("count") >= split_rows)
-        .orderBy(F.desc("count")).limit(max_keys).collect()
-    )
-    return [tuple(r[k] for k in keys) + (r["count"],) for r in rows]
+    tenths = F.percentile_approx(epoch_seconds(F.col("ts")), [k / 10 for k in range(11)], 1000)
+    spans = df.join(hot, keys, "left_semi").groupBy(*keys).agg(tenths.alias("_t"), F.count(F.lit(1)).alias("_n"))
+    steps = F.zip_with(F.slice("_t", 2, 10), F.slice("_t", 1, 10), lambda after, before: after - before)
+    width = F.floor(F.array_min(steps) * 10 * F.lit(split_rows) / F.col("_n"))
+    return spans.select(*keys, F.greatest(F.lit(1), width).alias("_width"))
 
 
 def with_chunks(df: DataFrame, keys: list[str], split_rows: int | None,
-                span_seconds: int = DAY_SECONDS, hot: list[tuple] | None = None) -> tuple[DataFrame, bool]:
+                hot: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Add ``_chunk``: 0 for ordinary keys, a time slice for hot keys.
 
     The chunk is a non-decreasing function of ``ts``, so ordering by
     ``(chunk, ping order)`` equals ordering by ping order. ``hot`` may be
-    given (counted upstream on a cheaper source, such as the raw id column);
-    counts only size the chunks, so an over-count never changes results.
-    Returns the frame and whether any key was split.
+    given (counted upstream on a cheaper source, such as the raw id column).
+    Returns the frame and whether any key was split. Hot keys stay a table:
+    Spark broadcasts it only while it is small.
     """
-    if hot is None:
-        hot = hot_keys(df, keys, split_rows) if split_rows else []
-    if not hot:
+    if hot is None and split_rows:
+        hot = hot_keys(df, keys, split_rows)
+    if hot is None or hot.isEmpty():
         return df.withColumn("_chunk", F.lit(0).cast("long")).withColumn("_hot", F.lit(False)), False
-    spark = df.sparkSession
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    key_fields = sorted(key_fields, key=lambda f: keys.index(f.name))
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields] + [T.StructField("_width", T.LongType())]
-    )
-    widths = [h[:-1] + (max(1, span_seconds * split_rows // h[-1]),) for h in hot]
-    # At most MAX_HOT_KEYS rows: safe to broadcast.
-    width_df = F.broadcast(spark.createDataFrame(widths, schema))
-    out = df.join(width_df, keys, "left")
+    widths = _chunk_widths(df, keys, hot, split_rows or DEFAULT_SPLIT_ROWS)
+    out = df.join(written(widths, "chunk-widths"), keys, "left")
     out = (
         out.withColumn("_hot", F.col("_width").isNotNull())
         .withColumn("_chunk", F.coalesce(F.floor(epoch_seconds(F.col("ts")) / F.col("_width")), F.lit(0)).cast("long"))
@@ -94,15 +88,15 @@ def _binary(status: Column) -> Column:
 
 def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS,
                    key: str = "car", order: list[str] | None = None,
-                   hot: list[tuple] | None = None) -> DataFrame:
+                   hot: DataFrame | None = None) -> DataFrame:
     """Every ping where a vehicle's status changes, with its neighbours.
 
     Columns: ``car``, ``ts``, ``lon``, ``lat``, ``status``, ``prev_status``
     (null for the vehicle's first ping), ``prev_binary`` (status of the
     latest earlier ping with status 0 or 1), ``next_ts``, ``next_lon``,
     ``next_lat`` (the next change row, null if none) and ``first_ping``.
-    ``hot`` lists ``(key, count)`` of vehicles to split; by default they are
-    counted on ``pings``.
+    ``hot`` holds the vehicles to split; by default they are counted on
+    ``pings``.
     """
     order = order or PING_ORDER
     keys = [key]

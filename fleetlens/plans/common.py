@@ -1,8 +1,9 @@
 """Shared derivations: from the stored feed to clean pings, changes, trips and gaps.
 
 Each function takes the session and the folder holding the feed tables and
-returns a lazy DataFrame, so a query that needs several of them still forms
-one plan that Catalyst optimises as a whole.
+returns a DataFrame, so a query that needs several of them still forms one
+plan that Catalyst optimises as a whole. Cutting trips and gaps first runs a
+small job that looks for vehicles busy enough to be split.
 """
 
 from __future__ import annotations
@@ -25,21 +26,21 @@ def raw_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.kept_lines(cleaning.classify_lines(tables.gps_lines(spark, data_dir)))
 
 
-def hot_vehicles(spark: SparkSession, data_dir: str, split_rows: int = segments.DEFAULT_SPLIT_ROWS) -> list[tuple]:
+def hot_vehicles(spark: SparkSession, data_dir: str, split_rows: int = segments.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Vehicles busy enough to be split, counted on the stored feed's id column
     alone (no parsing), which over-counts clean pings only slightly."""
     return segments.hot_keys(tables.gps_log(spark, data_dir).select("car"), ["car"], split_rows)
 
 
 def hot_vehicles_in_lines(spark: SparkSession, data_dir: str,
-                          split_rows: int = segments.DEFAULT_SPLIT_ROWS) -> list[tuple]:
+                          split_rows: int = segments.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """As :func:`hot_vehicles`, with the id cut from the raw line's first field."""
     ids = tables.gps_lines(spark, data_dir).select(
         F.substring_index(L.clean_line(F.col("line")), "|", 1).alias("car"))
     return segments.hot_keys(ids, ["car"], split_rows)
 
 
-def changes_of(pings: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+def changes_of(pings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     return segments.status_changes(pings, hot=hot)
 
 

@@ -69,7 +69,7 @@ def ingest_ping_logs(spark: SparkSession, lines: DataFrame, out_dir: str | None
 # --- segmentation ------------------------------------------------------------
 
 def segment_fleet_day(spark: SparkSession, pings: DataFrame, out_dir: str | None = None,
-                      hot: list[tuple] | None = None) -> DataFrame:
+                      hot: DataFrame | None = None) -> DataFrame:
     """Cut every vehicle's day into trips and gaps and write both tables.
 
     One segmentation pass writes ``kind=trip`` (the trips table) and
@@ -97,13 +97,13 @@ def read_gaps(segments_table: DataFrame) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------
 
-def wait_time_report(pings: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+def wait_time_report(pings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Mean wait after drop-offs for the whole service day and the default box."""
     gaps = segments.idle_gaps(segments.status_changes(pings, hot=hot))
     return waiting.avg_wait(waiting.default_selection(gaps))
 
 
-def wait_curve_report(pings: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+def wait_curve_report(pings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Wait after drop-off per minute of the service day, for plotting."""
     gaps = segments.idle_gaps(segments.status_changes(pings, hot=hot))
     return waiting.wait_by_minute(waiting.default_selection(gaps))

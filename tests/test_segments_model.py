@@ -112,7 +112,30 @@ def test_split_equals_whole_on_feed(spark, sf001):
 
     pings = common.clean_pings(spark, sf001)
     hot = segments.hot_keys(pings.select("car"), ["car"], 1000)
-    assert hot, "expected at least one id above the split threshold"
+    assert not hot.isEmpty(), "expected at least one id above the split threshold"
     split = segments.segments(segments.status_changes(pings, split_rows=1000, hot=hot))
     whole = segments.segments(segments.status_changes(pings, split_rows=None))
     assert normalise(tuple(r) for r in split.collect()) == normalise(tuple(r) for r in whole.collect())
+
+
+def test_every_busy_vehicle_is_split(spark):
+    """1,200 busy vehicles, each with one ping dated a year early, fall into small chunks."""
+    from pyspark.sql import functions as F
+
+    n, split_rows = 60, 20
+    pings = spark.range(1200 * n).select(
+        F.format_string("%05d", F.col("id") % 1200).alias("car"),
+        F.floor(F.col("id") / 1200).cast("int").alias("k"),
+    ).select(
+        "car", F.expr("timestamp_ntz '2018-04-01 06:00:00' + make_dt_interval(if(k = 0, -365, 0), 0, 0, 30 * k)").alias("ts"),
+        F.lit("d").alias("date"), F.lit(121.0).alias("lon"), F.lit(31.0).alias("lat"),
+        (F.hash("car", "k") % 2 == 0).cast("int").alias("status"), F.lit(0.0).alias("speed"), F.lit(0.0).alias("direction"))
+    chunked, split = segments.with_chunks(pings, ["car"], split_rows)
+    assert split
+    sizes = chunked.where("_hot").groupBy("car", "_chunk").count()
+    assert sizes.select("car").distinct().count() == 1200
+    assert sizes.agg(F.max("count")).first()[0] <= 2 * split_rows
+    got = segments.segments(segments.status_changes(pings, split_rows=split_rows))
+    want = segments.segments(segments.status_changes(pings, split_rows=None))
+    assert want.count() > 1200
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
