@@ -15,9 +15,11 @@ after the last committed batch.
   buffers pings until the watermark on the receive stamp has passed them, then
   cuts trips and idle gaps in ping order, so late pings still land in their
   place.
-* ``close_*``: at the end of the day, the windows and runs the watermark has
-  not yet released are computed once from the landed files and joined to
-  what the stream emitted.
+* ``close_windows``: at the end of the day, the windows the watermark has not
+  yet released are computed once from the landed files and joined to what the
+  stream emitted.
+* ``close_segments``: at the end of the day, the runs still held are cut from
+  the stream's state and appended.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.geo import cell, not_nan
 from fleetlens.functions.timeparse import epoch_seconds, parse_gps_time, truncate
-from fleetlens.operators import cleaning, segments
+from fleetlens.operators import cleaning
 from fleetlens.sources import lines as L
 
 LINES_SCHEMA = T.StructType([
@@ -215,32 +217,18 @@ STATE = T.StructType([
 ])
 
 
-def cut_vehicle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one vehicle's run state over its pings the watermark has passed.
+CARRY = STATE.fieldNames()[len(PENDING):]
 
-    Pending pings wait in the state until their time is older than the
-    watermark on the receive stamp; then they are taken in ping order (an
-    event-time timeout wakes a vehicle that has gone quiet). A
-    change of status closes the open run (emitted when it is a trip or an
+
+def _advance(car: str, carry: tuple, rows: pd.DataFrame) -> tuple[pd.DataFrame, tuple]:
+    """Take one vehicle's next pings in ping order: the runs they close, and what to carry on.
+
+    A change of status closes the open run (returned when it is a trip or an
     idle gap) and opens the next.
     """
-    car = key[0]
-    if state.exists:
-        s = state.get
-        pending = pd.DataFrame({c: list(s[i]) for i, c in enumerate(PENDING)})
-        prev_status, prev_bin, open_s, open_lon, open_lat, open_status, open_pbin = s[7:14]
-    else:
-        pending = pd.DataFrame({c: [] for c in PENDING})
-        prev_status = prev_bin = open_s = open_lon = open_lat = open_status = open_pbin = None
-    frames = [pending] + [b[PENDING] for b in batches]
-    rows = pd.concat([f for f in frames if len(f)], ignore_index=True) if any(len(f) for f in frames) else pending
-    rows = rows.sort_values(PENDING, kind="stable", na_position="last").reset_index(drop=True)
-    threshold = state.getCurrentWatermarkMs() // 1000
-    final = rows[rows["ts_s"] < threshold]
-    keep = rows[rows["ts_s"] >= threshold]
-
+    prev_status, prev_bin, open_s, open_lon, open_lat, open_status, open_pbin = carry
     out = []
-    for ts_s, lon, lat, status in zip(final["ts_s"], final["lon"], final["lat"], final["status"]):
+    for ts_s, lon, lat, status in zip(rows["ts_s"], rows["lon"], rows["lat"], rows["status"]):
         status = int(status)
         if prev_status is None or status != prev_status:
             if open_s is not None and open_status in (0, 1) and open_pbin == 1 - open_status:
@@ -250,14 +238,35 @@ def cut_vehicle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         prev_status = status
         if status in (0, 1):
             prev_bin = status
+    return pd.DataFrame(out, columns=SEGMENT_OUT.fieldNames()), (
+        prev_status, prev_bin, open_s, open_lon, open_lat, open_status, open_pbin)
+
+
+def _in_ping_order(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(PENDING, kind="stable", na_position="last")
+
+
+def cut_vehicle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Advance one vehicle's run state over its pings the watermark has passed.
 
-    state.update(tuple([keep[c].tolist() for c in PENDING]) + (
-        prev_status, prev_bin, open_s, open_lon, open_lat, open_status, open_pbin))
+    Pending pings wait in the state until their time is older than the
+    watermark on the receive stamp; then they are taken in ping order.
+    """
+    pending, carry = pd.DataFrame({c: [] for c in PENDING}), (None,) * len(CARRY)
+    if state.exists:
+        s = state.get
+        pending, carry = pd.DataFrame({c: list(s[i]) for i, c in enumerate(PENDING)}), tuple(s[len(PENDING):])
+    frames = [f for f in [pending, *(b[PENDING] for b in batches)] if len(f)]
+    rows = _in_ping_order(pd.concat(frames, ignore_index=True)) if frames else pending
+    threshold = state.getCurrentWatermarkMs() // 1000
+    keep = rows[rows["ts_s"] >= threshold]
+    out, carry = _advance(key[0], carry, rows[rows["ts_s"] < threshold])
+    state.update(tuple(keep[c].tolist() for c in PENDING) + carry)
     if len(keep):
-        # Wake this vehicle once the watermark passes its newest pending ping,
+        # Wake this vehicle once the watermark passes its oldest pending ping,
         # even if it sends nothing more.
-        state.setTimeoutTimestamp(int(keep["ts_s"].max()) * 1000 + 1)
-    yield pd.DataFrame(out, columns=[f.name for f in SEGMENT_OUT.fields])
+        state.setTimeoutTimestamp((int(keep["ts_s"].min()) + 1) * 1000)
+    yield out
 
 
 def segment_input(feed: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
@@ -285,8 +294,8 @@ def start_segments(spark: SparkSession, landing: str, out_dir: str, checkpoint:
     """Cut trips and idle gaps per vehicle as the feed arrives.
 
     Each batch's closed runs are written under its batch id (a replay
-    overwrites them) together with the watermark the batch used and per-minute
-    partial sums of the idle gaps, from which the live wait curve is read.
+    overwrites them) together with per-minute partial sums of the idle gaps,
+    from which the live wait curve is read.
     """
     pings = segment_input(read_feed(spark, landing, files_per_batch)).withWatermark(
         "received", f"{SEGMENT_DELAY_S} seconds")
@@ -294,18 +303,20 @@ def start_segments(spark: SparkSession, landing: str, out_dir: str, checkpoint:
         cut_vehicle, SEGMENT_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        seg = segments_from_state(batch).persist()
-        try:
-            seg.write.mode("overwrite").parquet(os.path.join(out_dir, "segments", f"batch={batch_id}"))
-            wait_partials(seg).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "wait_partials", f"batch={batch_id}"))
-        finally:
-            seg.unpersist()
+        _write_runs(batch, out_dir, str(batch_id))
 
     writer = runs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
+def _write_runs(runs: DataFrame, out_dir: str, batch: str) -> None:
+    """Write closed runs and the partial sums of their gaps under a batch name."""
+    path = os.path.join(out_dir, "segments", f"batch={batch}")
+    segments_from_state(runs).write.mode("overwrite").parquet(path)
+    seg = runs.sparkSession.read.parquet(path)
+    wait_partials(seg).write.mode("overwrite").parquet(os.path.join(out_dir, "wait_partials", f"batch={batch}"))
+
+
 def wait_partials(seg: DataFrame) -> DataFrame:
     """Per drop-off minute count and sum of waits of the gaps in the default
     period and box, from one batch of runs."""
@@ -328,12 +339,23 @@ def wait_curve(partials: DataFrame) -> DataFrame:
     ).orderBy("minute")
 
 
-def close_segments(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
-    """All runs of the day: those the stream emitted, plus the runs it still
-    holds (their closing ping not yet past the watermark), cut once from the
-    landed files. The held runs are the multiset difference, so the close
-    needs no bookkeeping of which watermark each batch used."""
-    emitted = spark.read.parquet(os.path.join(out_dir, "segments")).drop("batch")
-    pings = cleaning.kept_lines(cleaning.classify_lines(read_landed(spark, landing)))
-    whole = segments.segments(segments.status_changes(pings)).select(*emitted.columns)
-    return emitted.unionByName(whole.exceptAll(emitted))
+def close_segments(spark: SparkSession, out_dir: str, checkpoint: str) -> None:
+    """End the day of a stopped stream: append the runs that its state still holds.
+
+    Reads the pending pings from the stream's own state, so neither the landed
+    files nor runs written before are read again. Closing twice writes the
+    same runs under the same name.
+    """
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for s in batch.to_dict("records"):
+                pending = _in_ping_order(pd.DataFrame({c: list(s[c]) for c in PENDING}))
+                yield _advance(s["car"], tuple(None if pd.isna(s[c]) else s[c] for c in CARRY), pending)[0]
+
+    held = spark.read.format("statestore").load(checkpoint).select("key.car", "value.groupState.*")
+    _write_runs(held.mapInPandas(finish, SEGMENT_OUT), out_dir, "closing")
+
+
+def read_segments(spark: SparkSession, out_dir: str, part: str = "segments") -> DataFrame:
+    """The runs written so far, or with ``part="wait_partials"`` the sums of their gaps."""
+    return spark.read.parquet(os.path.join(out_dir, part)).drop("batch")
