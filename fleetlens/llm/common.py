@@ -8,22 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import fresh_folder
 
 # Words are runs of anything but blanks, tabs, line ends and form feeds.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once into the session's shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_batches(df: DataFrame) -> DataFrame:
     """``df``, after limiting the session's Arrow batches to 8 MB: texts are long and workers share little memory."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import WORD, written
+from fleetlens.llm.common import WORD
+from fleetlens.session import written
 
 _BEFORE = (Window.unboundedPreceding, -1)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import contamination, licenses, mixing, personal, quality, repeats, similar, tokens, toxicity
-from fleetlens.llm.common import table, written
-from fleetlens.session import fresh_folder
+from fleetlens.llm.common import table
+from fleetlens.session import fresh_folder, written
 
 
 def pack_and_digest(docs: DataFrame) -> DataFrame:
