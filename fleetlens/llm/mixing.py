@@ -119,7 +119,8 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     its own. Rows that repeat a ``doc_id`` share its place in the order. An
     empty table gives an empty mix. Reruns give the same mix.
     """
-    ends = schedule(docs, mix).select(F.col("source").alias("_source"), "source_size", "target", "last", "n_bins")
+    # Written, so that Spark knows how few rows these are and need not deal out the texts by source.
+    ends = written(schedule(docs, mix).select(F.col("source").alias("_source"), "source_size", "target", "last", "n_bins"), "ends")
     rows = docs.select(F.struct("*").alias("row"), "source", size().alias("size"), _place(mix.seed).alias("place"))
     spot = F.floor(F.shiftrightunsigned("place", 33) * F.col("n_bins") / F.lit(1 << 31))
     reached = F.struct(spot.alias("bin"), "place") <= F.struct("last.bin", "last.place")
