@@ -1,7 +1,7 @@
 """Structured Streaming over the live feed.
 
-The feed lands as one file per minute in a landing folder, each holding the
-minute's raw lines (``line_id``, ``src_file``, ``line``). Every job here reads
+The feed lands as files in a landing folder, each holding raw lines in order
+of arrival (``line_id``, ``src_file``, ``line``). Every job here reads
 the folder as a file stream, so each file is taken once (the source's log of
 seen files survives restarts) and a restart from the checkpoint resumes
 after the last committed batch.
