@@ -4,13 +4,20 @@ Four signals describe a text: symbols per word, share of words in repeated
 three-word windows, share of repeated lines and mean word length. A document
 is rejected when a signal exceeds its cut-off. Cut-offs are not guessed: in
 each stratum (by default, language) labelled documents show how many good ones
-a cut-off would reject, and an exact binomial (Clopper-Pearson) bound turns
-that count into an upper limit of the false-rejection rate. Cut-offs are tried
-from lenient to strict and the series ends at the first that cannot be
-certified, so no correction is needed within a series; between the series of
-all strata and signals the error level is divided (Bonferroni). With
-probability ``1 - delta`` every rule in use therefore rejects at most
-``alpha`` / (number of signals) of the good documents of its stratum.
+a set of cut-offs would reject, and an exact binomial (Clopper-Pearson) bound
+turns that count into an upper limit of the false-rejection rate.
+
+Each stratum has one series of rule sets, in which one cut-off after another
+gets stricter. The bad documents and a part of the good ones decide the order;
+the other good ones certify the sets, and the series ends at the first that
+cannot be certified. So no correction is needed within a series; between the
+series the error level is divided (Bonferroni). With probability ``1 - delta``
+the rules of every stratum together reject at most ``alpha`` of its good
+documents.
+
+Strata with too few labels for that are pooled. Their common rules reject at
+most ``alpha`` of the good documents of the pool, mixed as in the labels; in a
+single pooled stratum the share can be higher.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import map_texts
+from fleetlens.session import written
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -38,6 +46,10 @@ CUTOFFS = {
     "mean_word_chars": [40.0, 30.0, 25.0, 20.0, 17.0, 15.0, 13.0, 12.0, 11.0, 10.0],
 }
 
+# What a labelled document is used for: bad ones and one good one in ORDER_SHARE order a series, the others certify it.
+BAD, ORDERS, CERTIFIES = 0, 1, 2
+ORDER_SHARE = 8
+
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
     """Words lying in a window of three that occurs twice or more, first occurrence included."""
@@ -98,42 +110,76 @@ def certified(rejected: int, good: int, alpha: float, delta: float) -> bool:
     return math.fsum(map(math.exp, logs)) <= delta
 
 
+def least_labels(alpha: float, delta: float) -> int:
+    """Good documents needed to certify a rule set that rejects none of them."""
+    return math.ceil(math.log(delta) / math.log1p(-alpha))
+
+
+def strictest(first: np.ndarray, n: np.ndarray, use: np.ndarray, alpha: float, delta: float) -> dict[str, float]:
+    """The last certified rule set of a stratum's series: cut-offs by signal.
+
+    Row ``i`` stands for ``n[i]`` documents used for ``use[i]``; ``first[i]``
+    has for each signal the number of the most lenient cut-off they exceed.
+    """
+    rules: dict[str, float] = {}
+    gone = np.zeros(len(n), bool)
+    count = lambda rows, kind: int(n[rows & (use == kind)].sum())
+    everything = np.ones(len(n), bool)
+    while True:
+        steps = []
+        for s, (signal, cutoffs) in enumerate(CUTOFFS.items()):
+            # The next cut-off that catches another bad document.
+            k = first[~gone & (use == BAD), s].min(initial=len(cutoffs))
+            more = gone | (first[:, s] <= k)
+            lost = count(more, ORDERS)
+            if k < len(cutoffs) and lost <= alpha * count(everything, ORDERS):
+                steps.append(((count(more, BAD) - count(gone, BAD)) / (1 + lost - count(gone, ORDERS)), signal, cutoffs[k], more))
+        if not steps:
+            return rules
+        _, signal, cutoff, more = max(steps, key=lambda x: x[0])
+        if not certified(count(more, CERTIFIES), count(everything, CERTIFIES), alpha, delta):
+            return rules
+        rules[signal], gone = cutoff, more
+
+
 def calibrate(counted: DataFrame, labels: DataFrame, stratum: str = "lang", alpha: float = 0.04, delta: float = 0.05) -> DataFrame:
     """Certified cut-offs: ``stratum``, ``signal``, ``cutoff``; only rules that reject known bad documents.
 
     ``counted`` comes from :func:`with_counts` and keeps ``doc_id`` and the
     stratum column; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad;
-    others are not used). Among a stratum's certified cut-offs of a signal,
-    the most lenient of those that catch most bad documents is taken. Strata
-    without enough labels, and empty tables, get no rule and reject nothing.
+    others are not used). Strata with too few good labels share the rules of
+    their pool. Strata without any, a pool that is still too small, and empty
+    tables get no rule and reject nothing.
     """
+    values = {s: F.coalesce(v, F.lit(0.0)) for s, v in signals().items()}
+    first = [sum(((values[s] <= c).cast("int") for c in cutoffs), F.lit(0)).alias(s) for s, cutoffs in CUTOFFS.items()]
+    use = F.when(F.col("quality") == 0, BAD).when(F.pmod(F.xxhash64("doc_id"), F.lit(ORDER_SHARE)) == 0, ORDERS).otherwise(CERTIFIES)
     marked = (
         counted.where(~base_failed())
         .withColumn("doc_id", F.col("row.doc_id"))
         .join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-        .select(F.col(f"row.{stratum}").alias("stratum"), "quality", *[v.alias(k) for k, v in signals().items()])
+        .select(F.col(f"row.{stratum}").alias("stratum"), use.alias("use"), *first)
     )
-    over = [F.sum((F.coalesce(F.col(s), F.lit(0.0)) > c).cast("long")).alias(f"{s}:{k}") for s, cs in CUTOFFS.items() for k, c in enumerate(cs)]
-    totals = marked.groupBy("stratum", "quality").agg(F.count(F.lit(1)).alias("n"), *over)
-    # One row per stratum and label: the number of series is needed before any is judged.
-    series = max(1, totals.select("stratum").distinct().count()) * len(CUTOFFS)
-
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        good, bad = (rows[rows["quality"] == q].sum(numeric_only=True) for q in (1, 0))
-        found = []
-        for signal, cutoffs in CUTOFFS.items():
-            best = (0, None)
-            for k, cutoff in enumerate(cutoffs):
-                name = f"{signal}:{k}"
-                if not certified(int(good[name]), int(good["n"]), alpha / len(CUTOFFS), delta / series):
-                    break
-                best = max(best, (int(bad[name]), cutoff), key=lambda x: x[0])
-            if best[0]:
-                found.append((rows["stratum"].iloc[0], signal, best[1]))
-        return pd.DataFrame(found, columns=["stratum", "signal", "cutoff"])
+    # At most a row for each stratum, use and combination of cut-offs.
+    totals = written(marked.groupBy("stratum", "use", *CUTOFFS).agg(F.count(F.lit(1)).alias("n")), "label-totals")
+    good = totals.where(F.col("use") == CERTIFIES).groupBy("stratum").agg(F.sum("n").alias("good"))
+    sizes = [r.good for r in good.select("good").collect()]
+    enough = least_labels(alpha, delta / max(1, len(sizes)))
+    series = sum(n >= enough for n in sizes) + any(n < enough for n in sizes)
+
+    # Pooled strata have the same group, whose own stratum is null.
+    pooled = F.col("good") < enough
+    members = good.select(F.col("stratum").alias("member"), pooled.alias("pooled"), F.when(~pooled, F.col("stratum")).alias("own"))
+
+    def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rules = strictest(rows[list(CUTOFFS)].to_numpy(), rows["n"].to_numpy(), rows["use"].to_numpy(), alpha, delta / series)
+        return pd.DataFrame([(*key, *rule) for rule in rules.items()], columns=["pooled", "own", "signal", "cutoff"])
 
     kind = marked.schema["stratum"].dataType.simpleString()
-    return totals.groupBy("stratum").applyInPandas(choose, f"stratum {kind}, signal string, cutoff double")
+    grouped = totals.join(F.broadcast(members), F.col("stratum").eqNullSafe(F.col("member"))).groupBy("pooled", "own")
+    rules = grouped.applyInPandas(choose, f"pooled boolean, own {kind}, signal string, cutoff double").alias("r")
+    same = (F.col("r.pooled") == F.col("m.pooled")) & F.col("r.own").eqNullSafe(F.col("m.own"))
+    return rules.join(F.broadcast(members.alias("m")), same).select(F.col("m.member").alias("stratum"), "signal", "cutoff")
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

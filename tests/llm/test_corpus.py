@@ -146,6 +146,19 @@ def test_quality_rules_reject_labelled_junk_only(spark):
         assert r.kept == (r.row.doc_id % 5 != 0)
 
 
+def test_languages_with_few_labels_get_quality_rules(spark):
+    """Made-up documents: junk has a symbol after each word; two languages only have enough labels together."""
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    langs = ["de"] * 250 + ["fr"] * 100 + [None] * 100
+    rows = [(i, " ".join(word() + "#" * (i % 5 == 0) for _ in range(60)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame([*rows, (1000, rows[0][1], "xx")], "doc_id bigint, text string, lang string")
+    labels = docs.where("doc_id < 1000").select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    counted = quality.with_counts(docs, ["doc_id", "lang"])
+    for r in quality.judge(counted, quality.calibrate(counted, labels)).collect():
+        assert r.kept == (r.row.doc_id % 5 != 0 or r.row.lang == "xx")
+
+
 def test_personal_data_kinds(spark):
     """Made-up contacts and the public test numbers of card and account formats."""
     cases = {
