@@ -36,6 +36,7 @@ BANDS, BAND_ROWS = 40, 6
 STEP = 24
 TOLERANCE = 1e-7
 BLOCK = 1024
+TASK = ["large", "task", "i", "j"]
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, (BANDS * BAND_ROWS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -192,14 +193,6 @@ def _compare_groups(docs: DataFrame, classes: DataFrame, groups: DataFrame, thre
     texts = docs.select(F.col("doc_id").alias("_id"), "text")
     sets = texts.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).select("node", "grp", "n_blocks", "copies", "digest", "text").mapInPandas(
         shingle, "node bigint, grp bigint, n_blocks int, copies bigint, shingles binary")
-    own = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    paired = (
-        sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("n_blocks", "other")
-    )
-    # Groups are mostly tiny: several share a task, by a hash that also spreads the blocks of a large one.
-    tasks = max(1, groups.count() // BLOCK)
-
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for (_, i, j), g in rows.drop_duplicates(["grp", "i", "j", "node"]).groupby(["grp", "i", "j"]):
@@ -212,5 +205,21 @@ def _compare_groups(docs: DataFrame, classes: DataFrame, groups: DataFrame, thre
             found.append(pd.DataFrame({"node": nodes, "root": nodes[root], "links": n}))
         return pd.concat(found) if found else pd.DataFrame({"node": [], "root": [], "links": []}, dtype="int64")
 
-    tasked = paired.withColumn("task", F.pmod(F.xxhash64("grp", "i", "j"), F.lit(tasks)))
-    return written(tasked.groupBy("task").applyInPandas(links, "node bigint, root bigint, links bigint"), "links")
+    tasked = in_blocks(sets, max(1, groups.count() // BLOCK))
+    return written(tasked.groupBy(*TASK).applyInPandas(links, "node bigint, root bigint, links bigint"), "links")
+
+
+def in_blocks(sets: DataFrame, tasks: int) -> DataFrame:
+    """A row for each node and pair of blocks ``i``, ``j`` it is compared in; rows that agree on ``TASK`` are one task.
+
+    Most groups are tiny: those of one block share ``tasks`` tasks. In larger
+    groups each pair of blocks is a task of its own, so that what a task holds
+    does not grow with the group.
+    """
+    own, large = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"), F.col("n_blocks") > 1
+    return (
+        sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+        .withColumn("large", large).withColumn("task", F.when(large, F.col("grp")).otherwise(F.pmod(F.xxhash64("grp"), F.lit(tasks))))
+        .drop("n_blocks", "other")
+    )

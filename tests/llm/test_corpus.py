@@ -79,6 +79,14 @@ def test_blocks_of_a_large_group_lose_no_link(docs, monkeypatch):
     assert {tuple(r) for r in similar.near_duplicates(docs).collect()} == whole
 
 
+def test_tasks_do_not_grow_with_a_group(spark):
+    for blocks in (10, 40):
+        nodes = spark.range(100 * blocks).select(F.col("id").alias("node"), F.lit(7).alias("grp"), F.lit(blocks).alias("n_blocks"))
+        dealt = similar.in_blocks(nodes, blocks).groupBy(*similar.TASK).count()
+        assert dealt.count() == blocks * (blocks + 1) // 2
+        assert dealt.agg(F.max("count")).first()[0] < 300
+
+
 def test_repeats_equal_brute_force(docs):
     seen: set[bytes] = set()
     got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
