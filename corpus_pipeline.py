@@ -23,9 +23,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of every group of near duplicates."""
-    later = similar.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the least ``doc_id`` of every group of near duplicates.
+
+    Exactly one row of a group stays, also where ids are repeated; null counts as larger than all ids.
+    """
+    # Ids may be null or repeated, so rows get keys of their own; written, because they must not change between the reads.
+    keyed = written(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+    groups = similar.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "class_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
+    first = keyed.select("key", order.alias("order")).join(groups, "key").groupBy("class_id").agg(F.min("order").alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

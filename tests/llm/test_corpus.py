@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetlens.llm import contamination, licenses, mixing, personal, quality, repeats, similar, tokens, toxicity, transcripts
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_words string, row string"
@@ -87,6 +88,16 @@ def test_tasks_do_not_grow_with_a_group(spark):
         assert dealt.agg(F.max("count")).first()[0] < 300
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts under repeated and null ids."""
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(5, a, "x"), (5, a, "x"), (7, a, "y"), (None, a, "x"), (None, b, "x"), (None, b, "x"), (5, c, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == [(5, a, "x"), (5, c, "x"), (None, b, "x")]
+
+
 def test_repeats_equal_brute_force(docs):
     seen: set[bytes] = set()
     got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
