@@ -17,12 +17,15 @@ sorted in one place, so they are dealt out first:
    ``WIDTH`` bytes count, so suffixes are compared up to that length. Equal
    ones lie together, earliest document first, and the previous smaller
    position of all others is the first of them.
-4. Covered ranges return to their documents and are cut out.
+4. Covered ranges return to their rows and are cut out. ``doc_id`` only says
+   which document is earlier; rows are told apart by their texts, too, since
+   ids can be null or repeated.
 """
 
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,7 +46,11 @@ AGAIN = 0x80
 SAMPLE = 64
 BUCKETS = 1 << 20
 COMMON = np.uint64(1 << 63)
-PRIME, SPREAD = (1 << 31) - 1, 48271
+
+
+def _row_keys(owners: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Keys under which rows meet their ranges; a mark of the text spreads the rows of one id."""
+    return hashing.mix(hashing.mix(owners.astype(np.uint64)) + marks.astype(np.uint64))
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -112,7 +119,7 @@ def _segments(text: bytes, common: np.ndarray) -> np.ndarray:
 
 def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
     """Segments by bin: ``bin``, numbers of segments and of different contents, and a compressed ``parcel``."""
-    def parcels(owners: np.ndarray, texts: list[bytes], compressor) -> pa.RecordBatch:
+    def parcels(owners: np.ndarray, marks: np.ndarray, texts: list[bytes], compressor) -> pa.RecordBatch:
         found = [_segments(t, common.value) for t in texts]
         doc = np.repeat(np.arange(len(texts)), [f.shape[1] for f in found])
         anchor, content, first, windows, offset = np.concatenate(found, axis=1)
@@ -126,23 +133,24 @@ def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
             one = part[np.sort(one)]
             pieces = [texts[d][f : f + w + WIDTH - 1] for d, f, w in zip(doc[one].tolist(), first[one].tolist(), windows[one].tolist())]
             numbers = [np.diff(x.astype("<i8"), prepend=0).tobytes() for x in (owners[doc[part]], first[part], place[which])]
-            sizes = [windows[one].astype("<u4").tobytes(), offset[one].astype("u1").tobytes()]
+            sizes = [marks[doc[part]].astype("<u2").tobytes(), windows[one].astype("<u4").tobytes(), offset[one].astype("u1").tobytes()]
             rows.append((int(bins[part[0]]), len(part), len(one), compressor.compress(b"".join([*numbers, *sizes, *pieces]))))
         columns = list(zip(*rows)) or [[]] * 4
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["bin", "n", "m", "parcel"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor, owners, texts, held = zstandard.ZstdCompressor(level=6), [], [], 0
+        compressor, owners, marks, texts, held = zstandard.ZstdCompressor(level=6), [], [], [], 0
         for batch in batches:
             owners.append(batch.column(0).to_numpy())
-            texts += [t.as_py() for t in batch.column(1)]
+            marks.append(batch.column(1).to_numpy())
+            texts += [t.as_py() for t in batch.column(2)]
             held += batch.nbytes
             if held >= PARCEL_BYTES:
-                yield parcels(np.concatenate(owners), texts, compressor)
-                owners, texts, held = [], [], 0
+                yield parcels(np.concatenate(owners), np.concatenate(marks), texts, compressor)
+                owners, marks, texts, held = [], [], [], 0
         if texts:
-            yield parcels(np.concatenate(owners), texts, compressor)
+            yield parcels(np.concatenate(owners), np.concatenate(marks), texts, compressor)
 
     return small_batches(docs).mapInArrow(deal, "bin bigint, n bigint, m bigint, parcel binary")
 
@@ -150,21 +158,22 @@ def _deal(docs: DataFrame, common, n_bins: int) -> DataFrame:
 def _open(parcels: pd.DataFrame) -> tuple:
     """A bin's segments and their different contents.
 
-    Owner, first window and content number of each segment; number of windows,
+    Owner, first window, content number and text's mark of each segment; number of windows,
     anchor's offset and bytes of each content.
     """
     numbers: dict[bytes, int] = {}
     decompress = zstandard.ZstdDecompressor().decompress
     segments, contents = [], []
     for n, m, parcel in zip(parcels["n"], parcels["m"], parcels["parcel"]):
-        data, at = decompress(parcel), 24 * n + 5 * m
+        data, at = decompress(parcel), 26 * n + 5 * m
         owner, first, which = np.cumsum(np.frombuffer(data, "<i8", 3 * n).reshape(3, n), axis=1)
-        windows, offset = np.frombuffer(data, "<u4", m, 24 * n).astype(np.int64), np.frombuffer(data, "u1", m, 24 * n + 4 * m).astype(np.int64)
+        mark = np.frombuffer(data, "<u2", n, 24 * n)
+        windows, offset = np.frombuffer(data, "<u4", m, 26 * n).astype(np.int64), np.frombuffer(data, "u1", m, 26 * n + 4 * m).astype(np.int64)
         ends = (at + np.cumsum(windows + WIDTH - 1)).tolist()
         known = len(numbers)
         number = np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip([at, *ends], ends)], np.int64)
         new = number >= known
-        segments.append((owner, first, number[which]))
+        segments.append((owner, first, number[which], mark))
         contents.append((windows[new], offset[new]))
     return *map(np.concatenate, zip(*segments)), *map(np.concatenate, zip(*contents)), list(numbers)
 
@@ -225,13 +234,15 @@ def earlier_matches(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray,
     return text[starts], starts - before[text[starts]], ends - starts
 
 
-def _ranges(parcels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, start and end of byte ranges that earlier documents have, from one bin."""
-    owner, first, content, windows, offset, texts = _open(parcels)
+def _ranges(parcels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row key, start, end and CRC-32 of byte ranges that earlier documents have, from one bin."""
+    owner, first, content, mark, windows, offset, texts = _open(parcels)
     earliest = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(earliest, content, owner)
     late = owner > earliest[content]
-    found = [(owner[late], first[late], first[late] + windows[content[late]] + WIDTH - 1)]
+    keys = _row_keys(owner, mark)
+    sums = np.fromiter(map(zlib.crc32, texts), np.uint32, len(texts))
+    found = [(keys[late], first[late], first[late] + windows[content[late]] + WIDTH - 1, sums[content[late]])]
 
     several = np.flatnonzero(_may_share(texts, offset))
     if len(several):
@@ -243,7 +254,8 @@ def _ranges(parcels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low, high = (np.searchsorted(content[places], several[text], side) for side in ("left", "right"))
         run = np.repeat(np.arange(len(text)), high - low)
         at = places[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[run]]
-        found.append((owner[at], first[at] + start[run], first[at] + start[run] + n[run] + WIDTH - 1))
+        sums = np.array([zlib.crc32(texts[k][a : a + m + WIDTH - 1]) for k, a, m in zip(several[text].tolist(), start.tolist(), n.tolist())], np.uint32)
+        found.append((keys[at], first[at] + start[run], first[at] + start[run] + n[run] + WIDTH - 1, sums[run]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -264,34 +276,44 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed runs) and ``kept`` (the remaining bytes of the UTF-8 text).
     Repeats are judged on the texts as given, and never reach over the end of
     a document. Null texts are empty; texts under ``WIDTH`` bytes stay whole.
-    ``doc_id`` is an integer; null counts as larger than all others. Rows that
-    repeat a ``doc_id`` must repeat its text; they stay or lose the same bytes.
+    ``doc_id`` is an integer; null counts as larger than all others. Rows with
+    the same ``doc_id``, or none, take nothing from each other.
     """
     order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("owner")
-    texts = docs.select("doc_id", order, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    mark = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(0xFFFF)).alias("mark")
+    texts = docs.select("doc_id", order, mark, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_bins = 1 + size // BIN_BYTES
     common = docs.sparkSession.sparkContext.broadcast(_common(docs))
 
     def find(key: tuple, parcels: pd.DataFrame) -> pd.DataFrame:
-        owner, start, end = _ranges(parcels)
-        home = owner % PRIME * SPREAD % PRIME % n_bins
+        key, start, end, crc = _ranges(parcels)
+        home = (key % np.uint64(n_bins)).astype(np.int64)
         order = np.argsort(home, kind="stable")
         parts = [p for p in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(p)]
-        return pd.DataFrame({"home": [home[p[0]] for p in parts], "owners": [owner[p].tobytes() for p in parts],
-                             "starts": [start[p].tobytes() for p in parts], "ends": [end[p].tobytes() for p in parts]})
+        return pd.DataFrame({"home": [home[p[0]] for p in parts], "keys": [key[p].tobytes() for p in parts],
+                             "starts": [start[p].tobytes() for p in parts], "ends": [end[p].tobytes() for p in parts],
+                             "crcs": [crc[p].tobytes() for p in parts]})
 
-    found = _deal(texts.select("owner", "text"), common, n_bins).groupBy("bin").applyInPandas(
-        find, "home bigint, owners binary, starts binary, ends binary")
+    found = _deal(texts.select("owner", "mark", "text"), common, n_bins).groupBy("bin").applyInPandas(
+        find, "home bigint, keys binary, starts binary, ends binary, crcs binary")
 
     def finish(parcels: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
         open_parcel = zstandard.ZstdDecompressor().decompress
-        names, owners, texts = (sum(x, []) for x in zip(*(pickle.loads(open_parcel(p)) for p in parcels["parcel"])))
-        owner, start, end = (np.frombuffer(b"".join(ranges[c]), np.int64) for c in ("owners", "starts", "ends"))
-        order = np.argsort(owner, kind="stable")
-        owner, start, end = owner[order], start[order], end[order]
-        low, high = (np.searchsorted(owner, owners, side) for side in ("left", "right"))
-        n_removed, n_spans, kept = zip(*(cut(t, start[a:b], end[a:b]) for t, a, b in zip(texts, low, high)))
+        names, keys, texts = (sum(x, []) for x in zip(*(pickle.loads(open_parcel(p)) for p in parcels["parcel"])))
+        keys = np.array(keys, np.uint64)
+        key, start, end, crc = (np.frombuffer(b"".join(ranges[c]), t) for c, t in (("keys", np.uint64), ("starts", np.int64), ("ends", np.int64), ("crcs", np.uint32)))
+        order = np.argsort(key, kind="stable")
+        key, start, end, crc = key[order], start[order], end[order], crc[order]
+        low, high = (np.searchsorted(key, keys, side) for side in ("left", "right"))
+        rows = []
+        for text, a, b, shared in zip(texts, low, high, _repeated(keys)):
+            starts, ends = start[a:b], end[a:b]
+            if shared:  # Another text can have the same key: only ranges with this text's own bytes count.
+                own = np.array([e <= len(text) and zlib.crc32(text[s:e]) == c for s, e, c in zip(starts.tolist(), ends.tolist(), crc[a:b].tolist())], bool)
+                starts, ends = starts[own], ends[own]
+            rows.append(cut(text, starts, ends))
+        n_removed, n_spans, kept = zip(*rows)
         return pd.DataFrame({"doc_id": pd.Series(names, dtype=object), "n_bytes": [len(t) for t in texts],
                              "n_removed": n_removed, "n_spans": n_spans, "kept": kept})
 
@@ -304,10 +326,11 @@ def _pack(texts: DataFrame, n_bins: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            names, owners, values = (c.to_pylist() for c in batch.columns)
+            names, values = batch.column(0).to_pylist(), batch.column(3).to_pylist()
+            keys = _row_keys(batch.column(1).to_numpy(), batch.column(2).to_numpy()).tolist()
             homes: dict[int, tuple[list, list, list]] = {}
-            for name, owner, text in zip(names, owners, values):
-                for column, value in zip(homes.setdefault(owner % PRIME * SPREAD % PRIME % n_bins, ([], [], [])), (name, owner, text)):
+            for name, key, text in zip(names, keys, values):
+                for column, value in zip(homes.setdefault(key % n_bins, ([], [], [])), (name, key, text)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(homes.keys(), pa.int64()), pa.array([compress(pickle.dumps(h)) for h in homes.values()], pa.binary())],
                                              names=["home", "parcel"])

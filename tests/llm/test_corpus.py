@@ -114,6 +114,19 @@ def test_repeats_equal_brute_force(docs):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept) == (len(data), sum(gone), runs, kept)
 
 
+@pytest.mark.parametrize("same_marks", [False, True])
+def test_repeats_under_null_and_repeated_ids(spark, monkeypatch, same_marks):
+    """Made-up texts; a passage of the first document comes again under ids that say little."""
+    if same_marks:
+        monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("bigint"))
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, other = text(200), text(300)
+    rows = [(1, passage), (None, text(400) + passage), (None, other), (None, other + "!"), (None, "short"), (3, text(250) + passage), (3, text(90)), (3, text(500))]
+    got = {r.kept.decode(): r.n_removed for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()}
+    assert got == {t.removesuffix(passage) if i != 1 else t: 200 * (i != 1 and t.endswith(passage)) for i, t in rows}
+
+
 @pytest.mark.parametrize("block_bytes", [contamination.BLOCK_BYTES, 300])
 def test_leaks_with_short_items_and_several_blocks(spark, docs, monkeypatch, block_bytes):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
