@@ -211,6 +211,20 @@ def test_licenses():
     assert known.scan(None) == {} and known.scan("a free licence to talk about the licence of others") == {}
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This package is released under the MIT License, see the LICENSE file for details.", ["MIT"]),
+    ("Copyright 2024 X. Licensed under the MIT License.", ["MIT"]),
+    ("Copyright (c) 2024 X, licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+     "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", ["GPL-2.0"]),
+    ("You may use it under the MIT License or under the Apache License, Version 2.0, as you like.", ["Apache-2.0", "MIT"]),
+    ("All pictures are licensed under CC BY-SA 3.0 unless stated otherwise below.", ["CC-BY-SA-3.0"]),
+])
+def test_notices_inside_longer_text(text, names):
+    """Made-up sentences around common notices."""
+    assert sorted(licenses.Templates(licenses.TEMPLATES, licenses.THRESHOLD).scan(text)) == names
+
+
 def test_unmarked_turns_are_recovered():
     """Made-up chat in which the second speaker has no marker."""
     turns = transcripts.parse("User: hi\nhello there\nUser: more?\nAI: yes\nindeed", transcripts.Model.fit())
