@@ -11,12 +11,10 @@ sorted in one place, so they are dealt out first:
    rarer one is at hand, so that no anchor gathers a large part of the corpus.
 2. Segments are sent to the bin of their anchor. Within a task equal segments
    travel once.
-3. Each bin sorts the suffixes of its segments and walks them in suffix order.
-   The previous and next smaller positions around a suffix give its longest
-   previous factor, that is, its longest match that starts earlier. Only matches of
-   ``WIDTH`` bytes count, so suffixes are compared up to that length. Equal
-   ones lie together, earliest document first, and the previous smaller
-   position of all others is the first of them.
+3. Each bin sorts its windows, that is, the suffixes of its segments up to
+   ``WIDTH`` bytes. Equal ones lie together, earliest document first; the first
+   of them is the earlier match of all others. How far a match reaches beyond
+   ``WIDTH`` bytes is not needed, as the windows that follow show it.
 4. Covered ranges return to their rows and are cut out. ``doc_id`` only says
    which document is earlier; rows are told apart by their texts, too, since
    ids can be null or repeated.
