@@ -13,8 +13,10 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of the map-reduce algorithm
     for connected components: the number of passes grows with the logarithm of
-    the longest path, no step gathers a node's neighbours, and every pass is
-    written to the shared folder. Loops are ignored; no edges, no rows.
+    the longest path, and every pass is written to the shared folder. The least
+    neighbours are written too: joined to the edges as a plain table, they let
+    Spark split the edges of a node with very many neighbours. Loops are
+    ignored; no edges, no rows.
     """
     now = written(
         edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "edges")
@@ -23,7 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
         mark = new
         # Large star: every larger neighbour of a node moves to the node's least neighbour.
         both = now.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(now.select("lo", "hi"))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        least = written(both.groupBy("u").agg(F.min("v").alias("m")), "least")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct()
         # Small star: a node and its smaller neighbours move to the least of them.
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))

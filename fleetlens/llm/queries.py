@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, licenses, mixing, personal, quality, repeats, similar, tokens, toxicity
+from fleetlens.llm import contamination, licenses, mixing, periodic, personal, quality, repeats, search, similar, sketches, tokens, toxicity
 from fleetlens.llm.common import table
 from fleetlens.session import fresh_folder, written
 
@@ -79,3 +79,27 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.classify(docs, toxicity.train(docs, labels, ["junk", "toxic"]), ["doc_id"])
     junk, toxic = F.get("scores", 0), F.get("scores", 1)
     return scored.select("row.doc_id", (toxic >= toxicity.THRESHOLD).alias("toxic"), toxic.alias("p_toxic"), junk.alias("p_junk"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Runs of periodically repeated words in every document: their number, the strongest one and digests.
+
+    The digests cover all runs and the text without the repeats.
+    """
+    found = periodic.collapse_runs(docs, ["doc_id"])
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = found.withColumn("top", periodic.strongest(F.col("runs")))
+    return top.select(
+        "row.doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def sketched_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near duplicates of every document (Jaccard 0.8, two words), found by sketches."""
+    return sketches.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
