@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,33 +38,56 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from fleetlens.llm.common import small_batches
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-CACHED_WORDS, CACHED_PIECES = 1 << 18, 1 << 19
+CACHED_WORDS, CACHED_PIECES = 1 << 19, 1 << 18
 PLANES = ("byte", "bit")
 
+# Byte-level models read each byte as a printable character: printable Latin-1
+# bytes stand for themselves, the others for the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+SHOWN = {b: chr(256 + k) for k, b in enumerate(_HIDDEN)}
 
-class Pieces(dict):
+
+class Cache(dict):
+    """A dictionary of two generations of at most ``size`` entries each.
+
+    When the younger is full it becomes the older one, so entries in use are
+    found again while those unused for a whole generation go.
+    """
+
+    def __init__(self, size: int):
+        self.size, self.older = size, {}
+
+    def keep(self, key, value: bytes) -> bytes:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+    def __missing__(self, key) -> bytes:
+        value = self.older.get(key)
+        return self.keep(key, self.compute(key) if value is None else value)
+
+
+class Pieces(Cache):
     """Ids of the pieces that a word splits into, as little-endian bytes, worked out on first use."""
 
     def __init__(self, tokenizer: Tokenizer):
+        super().__init__(CACHED_PIECES)
         self.tokenize = tokenizer.model.tokenize
-        self.show = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    def __missing__(self, piece: str) -> bytes:
-        # The model reads bytes as printable characters; those of ASCII stand for themselves.
-        shown = piece if piece.isascii() and piece.isprintable() else self.show(piece)[0][0]
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = ids = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
-        return ids
+    def compute(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(SHOWN)
+        return array("I", [t.id for t in self.tokenize(shown)]).tobytes()
 
 
-class Words(dict):
+class Words(Cache):
     """Ids of white-space-delimited words, as little-endian bytes, worked out on first use.
 
     Holds for tokenizers that split at white space before anything else:
@@ -71,22 +95,19 @@ class Words(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer, split: str):
+        super().__init__(CACHED_WORDS)
         self.tokenizer, self.find, self.pieces = tokenizer, regex.compile(split).findall, Pieces(tokenizer)
         self.normalise = tokenizer.normalizer.normalize_str
         names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, names)) or "(?!)").search
 
-    def __missing__(self, word: bytes) -> bytes:
+    def compute(self, word: bytes) -> bytes:
         text = word.decode()
         if self.special(text):
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        else:
-            text = text.lower() if text.isascii() else self.normalise(text)
-            ids = b"".join(map(self.pieces.__getitem__, self.find(text)))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        # Only the capital sigma has a lower case that depends on its neighbours in Python.
+        text = self.normalise(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
+        return b"".join(map(self.pieces.__getitem__, self.find(text)))
 
 
 def _word_split(settings: dict) -> str | None:
