@@ -17,8 +17,8 @@ from fleetlens.functions.geo import DEFAULT_BOX, TRAINING_BOX, ZONES, BBox
 from fleetlens.functions.timeparse import day_bounds
 from fleetlens.models import duration as model
 from fleetlens.operators import (
-    approx, areas as area_ops, cleaning, grids, hotspots, profiles, quality, segments, tracks,
-    waiting,
+    approx, areas as area_ops, cleaning, grids, hotspots, profiles, quality, questions, segments, series, stands,
+    tracks, waiting,
 )
 from fleetlens.plans import common, jobs
 from fleetlens.session import fresh_folder
@@ -242,6 +242,29 @@ def pings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.pings_by_time(common.clean_pings(spark, data_dir))
 
 
+def nearest_vacant_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch: the three nearest cars that were vacant when each trip request was made."""
+    return questions.nearest_vacant_cars(common.clean_pings(spark, data_dir), tables.trip_requests(spark, data_dir),
+                                         hot=common.hot_vehicles(spark, data_dir))
+
+
+def place_time_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed, occupancy and driver wait around each requested destination in the hour after departure."""
+    asked = questions.around_dropoffs(tables.trip_requests(spark, data_dir))
+    answers = questions.place_time_answers(common.clean_pings(spark, data_dir), common.idle_gaps(spark, data_dir), asked)
+    return answers.withColumnRenamed("question", "request_id")
+
+
+def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way each trip was driven against the direct distance."""
+    return series.trip_detours(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir))
+
+
+def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle ids with successive pings too far apart for one car."""
+    return series.shared_vehicle_ids(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir))
+
+
 # --- hot spots and activity --------------------------------------------------
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +282,16 @@ def all_day_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.all_day_hotspots(common.trips(spark, data_dir))
 
 
+def taxi_stand_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed taxi stands: pick-up places grouped around their peaks."""
+    return stands.taxi_stand_sites(common.trips(spark, data_dir))
+
+
+def supply_demand_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick-ups against vacant cars per zone and hour of day."""
+    return stands.supply_demand_by_zone(common.clean_pings(spark, data_dir), common.trips(spark, data_dir))
+
+
 def vehicle_activity_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, the bounding box of its fixes."""
     return hotspots.vehicle_activity_range(common.clean_pings(spark, data_dir))

@@ -526,7 +526,90 @@ SELECT zone, wait_class, COUNT(*) AS n_gaps,
 FROM c GROUP BY 1, 2"""
 
 
+NEAREST_VACANT_CARS = "WITH " + CLEAN_PINGS_CTE + """,
+latest AS (
+  SELECT r.request_id, r.requested_at, r.pickup_lon, r.pickup_lat, p.car, p.ts, p.status, p.lon, p.lat,
+    row_number() OVER (PARTITION BY r.request_id, p.car ORDER BY p.ts DESC, p.date DESC, p.lon DESC, p.lat DESC,
+                       p.status DESC, p.speed DESC, p.direction DESC) AS back
+  FROM trip_requests r JOIN pings p ON p.ts <= r.requested_at AND p.ts >= r.requested_at - INTERVAL 120 SECOND
+),
+near AS (
+  SELECT *, round(abs(lon - pickup_lon) + abs(lat - pickup_lat), 6) AS distance FROM latest WHERE back = 1 AND status = 1
+)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, car) AS rank, car, ts, distance
+FROM near WHERE distance <= 0.05 QUALIFY rank <= 3"""
+
+PLACE_TIME_QUESTIONS = BASE + """,
+asked AS (
+  SELECT request_id, round(dropoff_lon - 0.01, 6) AS w, round(dropoff_lon + 0.01, 6) AS e,
+         round(dropoff_lat - 0.01, 6) AS s, round(dropoff_lat + 0.01, 6) AS n, pickup_ts AS t FROM trip_requests
+),
+driving AS (
+  SELECT request_id, count(*) AS n_pings, avg(speed) FILTER (NOT isnan(speed)) AS avg_speed, avg(CAST(status = 0 AS INTEGER)) AS occupancy_rate
+  FROM asked JOIN pings ON lon BETWEEN w AND e AND lat BETWEEN s AND n AND ts > t AND ts <= t + INTERVAL 1 HOUR GROUP BY request_id
+),
+waiting AS (
+  SELECT request_id, count(*) AS n_gaps, CAST(floor(avg(wait_s)) AS BIGINT) AS avg_wait_s
+  FROM asked JOIN gaps ON dropoff_lon BETWEEN w AND e AND dropoff_lat BETWEEN s AND n AND dropoff_ts > t AND dropoff_ts <= t + INTERVAL 1 HOUR
+  GROUP BY request_id
+)
+SELECT request_id, coalesce(n_pings, 0) AS n_pings, avg_speed, occupancy_rate, coalesce(n_gaps, 0) AS n_gaps, avg_wait_s
+FROM asked LEFT JOIN driving USING (request_id) LEFT JOIN waiting USING (request_id)"""
+
+FIXES_CTE = """,
+fixes AS (SELECT * FROM pings WHERE NOT isnan(lon) AND NOT isnan(lat) AND NOT (lon = 0 AND lat = 0))"""
+
+SHARED_VEHICLE_IDS = "WITH " + CLEAN_PINGS_CTE + FIXES_CTE + """,
+steps AS (
+  SELECT car, ts, lag(ts) OVER w AS before, round((abs(lon - lag(lon) OVER w) + abs(lat - lag(lat) OVER w)) * 1e6) AS moved
+  FROM fixes WINDOW w AS (PARTITION BY car ORDER BY ts, date, lon, lat, status, speed, direction)
+),
+counts AS (
+  SELECT car, count(*) AS n_pings, count(*) FILTER (moved > 1000 * greatest(1, date_diff('second', before, ts))) AS n_jumps
+  FROM steps GROUP BY car
+)
+SELECT *, CASE WHEN n_pings > 1 THEN n_jumps / (n_pings - 1) END AS jump_share FROM counts"""
+
+SUPPLY_DEMAND_BY_ZONE = BASE + """,
+places AS (
+  SELECT ts, lon, lat, car, 'car' AS kind FROM pings WHERE status = 1
+  UNION ALL SELECT pickup_ts, pickup_lon, pickup_lat, car, 'trip' FROM trips
+),
+zoned AS (
+  SELECT CAST((CAST(round(lon * 10) AS INTEGER) - 1205) * 12 + CAST(round(lat * 10) AS INTEGER) - 304 AS INTEGER) AS zone,
+         CAST(hour(ts) AS INTEGER) AS hour, car, kind
+  FROM places WHERE lon BETWEEN 120.5 AND 122.1 AND lat BETWEEN 30.4 AND 31.5
+)
+SELECT zone, hour, count(DISTINCT car) FILTER (kind = 'car') AS n_vacant_cars, count(*) FILTER (kind = 'trip') AS n_pickups,
+       count(*) FILTER (kind = 'trip') / nullif(count(DISTINCT car) FILTER (kind = 'car'), 0) AS pickups_per_car
+FROM zoned GROUP BY zone, hour"""
+
+TAXI_STAND_SITES = BASE.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+places AS (
+  SELECT CAST(round(round(pickup_lat, 2) * 100) AS INTEGER) AS y, CAST(round(round(pickup_lon, 2) * 100) AS INTEGER) AS x, pickup_lat, pickup_lon
+  FROM trips WHERE NOT isnan(pickup_lat) AND NOT isnan(pickup_lon) AND NOT (pickup_lat = 0 AND pickup_lon = 0)
+),
+cells AS (SELECT y, x, count(*) AS n FROM places GROUP BY y, x),
+leads AS (
+  SELECT a.y, a.x, b.y AS py, b.x AS px FROM cells a JOIN cells b ON abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1
+  QUALIFY row_number() OVER (PARTITION BY a.y, a.x ORDER BY b.n DESC, b.y, b.x) = 1
+),
+climb AS (
+  SELECT y, x, py, px FROM leads
+  UNION SELECT c.y, c.x, l.py, l.px FROM climb c JOIN leads l ON l.y = c.py AND l.x = c.px
+),
+peaks AS (SELECT c.y, c.x, c.py, c.px FROM climb c JOIN leads l ON l.y = c.py AND l.x = c.px AND l.py = c.py AND l.px = c.px GROUP BY ALL)
+SELECT py / 100 AS cell_lat, px / 100 AS cell_lon, count(DISTINCT (y, x)) AS n_cells, count(*) AS n_pickups,
+       CAST(sum(CAST(pickup_lat AS DECIMAL(20, 10))) AS DOUBLE) / count(*) AS site_lat,
+       CAST(sum(CAST(pickup_lon AS DECIMAL(20, 10))) AS DOUBLE) / count(*) AS site_lon
+FROM places JOIN peaks USING (y, x) GROUP BY py, px"""
+
 ORACLES = {
+    "nearest_vacant_cars": NEAREST_VACANT_CARS,
+    "place_time_questions": PLACE_TIME_QUESTIONS,
+    "shared_vehicle_ids": SHARED_VEHICLE_IDS,
+    "supply_demand_by_zone": SUPPLY_DEMAND_BY_ZONE,
+    "taxi_stand_sites": TAXI_STAND_SITES,
     "trip_speed_by_hour": TRIP_SPEED_BY_HOUR,
     "idle_gap_lengths": IDLE_GAP_LENGTHS,
     "read_ping_logs": READ_PING_LOGS,
