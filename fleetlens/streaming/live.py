@@ -9,26 +9,27 @@ after the last committed batch.
 * ``start_ingest``: validate, type and pin each batch; clean pings and the
   quarantine are written per batch id, so a replayed batch overwrites its own
   output and nothing is lost or doubled.
-* ``start_speed_by_minute`` / ``start_density_grid``: event-time windows with
-  a watermark, appended once each window can no longer change.
-* ``start_segments``: per-vehicle state (``applyInPandasWithState``) that
-  buffers pings until the watermark on the receive stamp has passed them, then
-  cuts trips and idle gaps in ping order, so late pings still land in their
-  place.
-* ``close_windows``: at the end of the day, the windows the watermark has not
-  yet released are computed once from the landed files and joined to what the
-  stream emitted.
-* ``close_segments``: at the end of the day, the runs still held are cut from
-  the stream's state and appended.
+* ``start_speed_by_minute``: each event minute is released once, when the
+  receive stamps are 30 minutes past its end, by timers on the stream's state.
+* ``start_density_grid``: event-time windows with a watermark, appended once
+  each window can no longer change.
+* ``start_segments``: trips and idle gaps, correct however late a ping comes.
+  State per vehicle and ten minutes holds the pings and hands on only those
+  where the status changes; from these few the runs are cut by the batch
+  rules, and what a late ping changed is withdrawn and replaced.
+* ``close_speed_by_minute``, ``close_density_grid`` and ``close_segments`` end
+  the day of a stopped stream: they add only what is still missing, from what
+  the stream holds, without reading the landed files again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.geo import cell, not_nan
 from fleetlens.functions.timeparse import epoch_seconds, parse_gps_time, truncate
-from fleetlens.operators import cleaning
+from fleetlens.operators import cleaning, segments, waiting
 from fleetlens.sources import lines as L
 
 LINES_SCHEMA = T.StructType([
@@ -53,8 +54,8 @@ MAX_LATENESS_S = 1800
 # Watermark delay for event-time windows: the lateness bound, the allowed
 # clock lead and one minute file, so no counted row is ever dropped.
 WINDOW_DELAY = "36 minutes"
-# Watermark delay on the receive stamp for per-vehicle state.
-SEGMENT_DELAY_S = 40 * 60
+# Pings of one vehicle and so many seconds share a state.
+SLOT_S = 600
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -134,228 +135,198 @@ def _wall_clock(instant: Column) -> Column:
                                 (rest % 60).cast("decimal(16,6)"))
 
 
-def speed_by_minute_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(not_nan("speed"))
+def hourly_density(rows: DataFrame) -> DataFrame:
+    placed = rows.where(not_nan("lon", "lat")).select("event_time", cell("lat", 3).alias("cell_lat"), cell("lon", 3).alias("cell_lon"))
+    agg = placed.groupBy(F.window("event_time", "1 hour").alias("w"), "cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n_pings"))
+    return _density(agg)
 
 
-def density_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(not_nan("lon", "lat"))
+def _density(counts: DataFrame) -> DataFrame:
+    return counts.select(_wall_clock(F.col("w.start")).alias("window_start"), "cell_lat", "cell_lon", "n_pings",
+                         (F.col("n_pings") / F.lit(10000.0)).alias("weight"))
 
 
-def minute_speed(rows: DataFrame) -> DataFrame:
-    agg = speed_by_minute_rows(rows).groupBy(F.window("event_time", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_pings"), F.avg("speed").alias("avg_speed"))
-    return agg.select(_wall_clock(F.col("w.start")).alias("window_start"), "n_pings", "avg_speed")
+MINUTE_TOTALS = "minute_s bigint, n_pings bigint, total double"
 
 
-def hourly_density(rows: DataFrame) -> DataFrame:
-    agg = density_rows(rows).groupBy(
-        F.window("event_time", "1 hour").alias("w"),
-        cell("lat", 3).alias("cell_lat"), cell("lon", 3).alias("cell_lon"),
-    ).agg(F.count(F.lit(1)).alias("n_pings"))
-    return agg.select(_wall_clock(F.col("w.start")).alias("window_start"), "cell_lat", "cell_lon", "n_pings",
-                      (F.col("n_pings") / F.lit(10000.0)).alias("weight"))
+def release_minute(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add up one event minute's speeds; emit it when the clock of receive stamps has passed its end."""
+    n, total = state.get if state.exists else (0, 0.0)
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame({"minute_s": [key[0]], "n_pings": [n], "total": [total]})
+        return
+    for batch in batches:
+        n, total = n + len(batch), total + float(batch["speed"].sum())
+    state.update((n, total))
+    # The watermark follows the receive stamps at the lateness bound's distance.
+    state.setTimeoutTimestamp(max((int(key[0]) + 60) * 1000, state.getCurrentWatermarkMs() + 1))
 
 
-def _start_windowed(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, build,
-                    files_per_batch: int | None, available_now: bool) -> StreamingQuery:
-    rows = timed_rows(read_feed(spark, landing, files_per_batch)).withWatermark("event_time", WINDOW_DELAY)
-    writer = (build(rows).writeStream.outputMode("append").format("parquet")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+def _minute_means(totals: DataFrame) -> DataFrame:
+    start = _wall_clock(F.timestamp_seconds("minute_s"))
+    return totals.select(start.alias("window_start"), "n_pings", (F.col("total") / F.col("n_pings")).alias("avg_speed"))
 
 
 def start_speed_by_minute(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Mean speed per event minute, each minute appended once it is final."""
-    return _start_windowed(spark, landing, out_dir, checkpoint, minute_speed, files_per_batch, available_now)
+    """Mean speed per event minute, each minute appended once, 30 minutes of receive stamps past its end."""
+    rows = timed_rows(read_feed(spark, landing, files_per_batch)).where(not_nan("speed"))
+    minute = F.floor(epoch_seconds(F.col("event_ts")) / 60) * 60
+    keyed = rows.select(minute.cast("bigint").alias("minute_s"), "speed", _instant(parse_gps_time(F.col("date"))).alias("received"))
+    totals = keyed.withWatermark("received", f"{MAX_LATENESS_S} seconds").groupBy("minute_s").applyInPandasWithState(
+        release_minute, MINUTE_TOTALS, "n bigint, total double", "append", GroupStateTimeout.EventTimeTimeout)
+    writer = (_minute_means(totals).writeStream.outputMode("append").format("parquet")
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    return _start(writer, available_now)
 
 
 def start_density_grid(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Pings per event hour and 0.001-degree cell, appended once final."""
-    return _start_windowed(spark, landing, out_dir, checkpoint, hourly_density, files_per_batch, available_now)
+    rows = timed_rows(read_feed(spark, landing, files_per_batch)).withWatermark("event_time", WINDOW_DELAY)
+    writer = (hourly_density(rows).writeStream.outputMode("append").format("parquet")
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    return _start(writer, available_now)
 
 
-def close_windows(spark: SparkSession, landing: str, out_dir: str, build, key: list[str]) -> DataFrame:
-    """Everything the windowed stream emitted plus the windows still held back
-    by the watermark, computed once from the landed files."""
-    emitted = spark.read.parquet(out_dir)
-    held = build(timed_rows(read_landed(spark, landing))).join(
-        emitted.select(*key), key, "left_anti")
-    return emitted.unionByName(held.select(*emitted.columns))
+def _held(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Keys and values that a stopped stream still holds in its state."""
+    return spark.read.format("statestore").load(checkpoint)
 
 
-# --- per-vehicle segmentation -----------------------------------------------
+def close_speed_by_minute(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """The minutes a stopped stream has emitted, and those its state still holds."""
+    totals = _held(spark, checkpoint).select("key.minute_s", F.col("value.groupState.n").alias("n_pings"), "value.groupState.total")
+    return spark.read.parquet(out_dir).unionByName(_minute_means(totals))
 
-SEGMENT_OUT = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("car", T.StringType()),
-    T.StructField("start_s", T.LongType()),
-    T.StructField("start_lon", T.DoubleType()),
-    T.StructField("start_lat", T.DoubleType()),
-    T.StructField("end_s", T.LongType()),
-    T.StructField("end_lon", T.DoubleType()),
-    T.StructField("end_lat", T.DoubleType()),
-])
-PENDING = ["ts_s", "date", "lon", "lat", "status", "speed", "direction"]
-STATE = T.StructType([
-    T.StructField("ts_s", T.ArrayType(T.LongType())),
-    T.StructField("date", T.ArrayType(T.StringType())),
-    T.StructField("lon", T.ArrayType(T.DoubleType())),
-    T.StructField("lat", T.ArrayType(T.DoubleType())),
-    T.StructField("status", T.ArrayType(T.IntegerType())),
-    T.StructField("speed", T.ArrayType(T.DoubleType())),
-    T.StructField("direction", T.ArrayType(T.DoubleType())),
-    T.StructField("prev_status", T.IntegerType()),
-    T.StructField("prev_bin", T.IntegerType()),
-    T.StructField("open_s", T.LongType()),
-    T.StructField("open_lon", T.DoubleType()),
-    T.StructField("open_lat", T.DoubleType()),
-    T.StructField("open_status", T.IntegerType()),
-    T.StructField("open_pbin", T.IntegerType()),
-])
 
+def close_density_grid(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """The cells a stopped stream has emitted, and those its state still holds."""
+    held = _held(spark, checkpoint).select("key.*", F.col("value.count").alias("n_pings")).toDF("w", "cell_lat", "cell_lon", "n_pings")
+    return spark.read.parquet(out_dir).unionByName(_density(held))
 
-CARRY = STATE.fieldNames()[len(PENDING):]
 
+# --- trips and idle gaps -----------------------------------------------------
 
-def _advance(car: str, carry: tuple, rows: pd.DataFrame) -> tuple[pd.DataFrame, tuple]:
-    """Take one vehicle's next pings in ping order: the runs they close, and what to carry on.
+PING = "ts_s bigint, date string, lon double, lat double, status int, speed double, direction double"
+PING_FIELDS = [field.split()[0] for field in PING.split(", ")]
+SLOT_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in (field.split() for field in PING.split(", "))) + ", sent string"
+CHANGES = f"car string, slot bigint, received_s bigint, {PING}"
+RUN = ["kind", "car", "start_ts", "start_lon", "start_lat", "end_ts", "end_lon", "end_lat", "seconds"]
+RUN_LOG = ("kind string, car string, start_ts timestamp_ntz, start_lon double, start_lat double, end_ts timestamp_ntz, "
+           "end_lon double, end_lat double, seconds bigint, n bigint, batch bigint")
+WAIT_LOG = "minute timestamp_ntz, n bigint, s bigint, batch bigint"
 
-    A change of status closes the open run (returned when it is a trip or an
-    idle gap) and opens the next.
-    """
-    prev_status, prev_bin, open_s, open_lon, open_lat, open_status, open_pbin = carry
-    out = []
-    for ts_s, lon, lat, status in zip(rows["ts_s"], rows["lon"], rows["lat"], rows["status"]):
-        status = int(status)
-        if prev_status is None or status != prev_status:
-            if open_s is not None and open_status in (0, 1) and open_pbin == 1 - open_status:
-                kind = "trip" if open_status == 0 else "gap"
-                out.append((kind, car, int(open_s), open_lon, open_lat, int(ts_s), float(lon), float(lat)))
-            open_s, open_lon, open_lat, open_status, open_pbin = int(ts_s), float(lon), float(lat), status, prev_bin
-        prev_status = status
-        if status in (0, 1):
-            prev_bin = status
-    return pd.DataFrame(out, columns=SEGMENT_OUT.fieldNames()), (
-        prev_status, prev_bin, open_s, open_lon, open_lat, open_status, open_pbin)
-
-
-def _in_ping_order(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(PENDING, kind="stable", na_position="last")
-
-
-def cut_vehicle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one vehicle's run state over its pings the watermark has passed.
-
-    Pending pings wait in the state until their time is older than the
-    watermark on the receive stamp; then they are taken in ping order.
+
+def _ping_order(ping: tuple) -> tuple:
+    return tuple((value != value, 0 if value != value else value) for value in ping)  # NaN comes last
+
+
+def keep_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in one vehicle's pings of one slot; hand on those where the status changes, if these are new.
+
+    The first ping of a slot is always among them, so the changes across slots
+    can be told from the slots' series. One row without a ping tells the time
+    when nothing changed.
     """
-    pending, carry = pd.DataFrame({c: [] for c in PENDING}), (None,) * len(CARRY)
-    if state.exists:
-        s = state.get
-        pending, carry = pd.DataFrame({c: list(s[i]) for i, c in enumerate(PENDING)}), tuple(s[len(PENDING):])
-    frames = [f for f in [pending, *(b[PENDING] for b in batches)] if len(f)]
-    rows = _in_ping_order(pd.concat(frames, ignore_index=True)) if frames else pending
-    threshold = state.getCurrentWatermarkMs() // 1000
-    keep = rows[rows["ts_s"] >= threshold]
-    out, carry = _advance(key[0], carry, rows[rows["ts_s"] < threshold])
-    state.update(tuple(keep[c].tolist() for c in PENDING) + carry)
-    if len(keep):
-        # Wake this vehicle once the watermark passes its oldest pending ping,
-        # even if it sends nothing more.
-        state.setTimeoutTimestamp((int(keep["ts_s"].min()) + 1) * 1000)
-    yield out
+    *columns, sent = state.get if state.exists else [[] for _ in PING_FIELDS] + [""]
+    pings, received = list(zip(*columns)), 0
+    for batch in batches:
+        pings.extend(batch[PING_FIELDS].itertuples(index=False, name=None))
+        received = max(received, int(batch["received_s"].max()))
+    pings.sort(key=_ping_order)
+    status = PING_FIELDS.index("status")
+    changes = [p for i, p in enumerate(pings) if i == 0 or pings[i - 1][status] != p[status]]
+    mark = hashlib.blake2b(repr(changes).encode(), digest_size=16).hexdigest()
+    state.update((*map(list, zip(*pings)), mark))
+    rows = pd.DataFrame(changes if mark != sent else [(None,) * len(PING_FIELDS)], columns=PING_FIELDS)
+    yield rows.assign(car=key[0], slot=key[1], received_s=received)[["car", "slot", "received_s", *PING_FIELDS]]
 
 
 def segment_input(feed: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
-    """Clean pings of the feed (date pinned) with epoch seconds and the
-    receive stamp as a watermark column."""
+    """Clean pings of the feed (date pinned) with their slot and the receive stamp, in seconds."""
     pings = cleaning.kept_lines(cleaning.classify_lines(feed), service_date)
+    seconds = epoch_seconds(F.col("ts"))
     return pings.select(
-        "car", epoch_seconds(F.col("ts")).alias("ts_s"), "date", "lon", "lat", "status", "speed", "direction",
-        _instant(parse_gps_time(F.col("date"))).alias("received"),
-    )
-
-
-def segments_from_state(emitted: DataFrame) -> DataFrame:
-    """Emitted runs in the layout of the batch segments table."""
-    return emitted.select(
-        "kind", "car",
-        _wall_clock(F.timestamp_seconds("start_s")).alias("start_ts"), "start_lon", "start_lat",
-        _wall_clock(F.timestamp_seconds("end_s")).alias("end_ts"), "end_lon", "end_lat",
-        (F.col("end_s") - F.col("start_s")).alias("seconds"),
-    )
+        "car", F.floor(seconds / SLOT_S).alias("slot"), seconds.alias("ts_s"), *PING_FIELDS[1:],
+        F.coalesce(epoch_seconds(parse_gps_time(F.col("date"))), F.lit(0)).alias("received_s"))
 
 
 def start_segments(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                    files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Cut trips and idle gaps per vehicle as the feed arrives.
+    """Cut trips and idle gaps as the feed of one service day arrives.
 
-    Each batch's closed runs are written under its batch id (a replay
-    overwrites them) together with per-minute partial sums of the idle gaps,
-    from which the live wait curve is read.
+    A run enters ``out_dir/runs`` once receive stamps are 30 minutes past its
+    closing ping. The table is a log: rows with a negative ``n`` withdraw runs
+    that a late ping changed. Each batch writes under its own number, so a
+    replay overwrites its own rows. The state ends with the day's checkpoint.
     """
-    pings = segment_input(read_feed(spark, landing, files_per_batch)).withWatermark(
-        "received", f"{SEGMENT_DELAY_S} seconds")
-    runs = pings.groupBy("car").applyInPandasWithState(
-        cut_vehicle, SEGMENT_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    for part, schema in (("changes", CHANGES + ", batch bigint"), ("runs", RUN_LOG), ("waits", WAIT_LOG)):
+        spark.createDataFrame([], schema).drop("batch").write.mode("overwrite").parquet(os.path.join(out_dir, part, "batch=-1"))
+    changes = segment_input(read_feed(spark, landing, files_per_batch)).groupBy("car", "slot").applyInPandasWithState(
+        keep_changes, CHANGES, SLOT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_runs(batch, out_dir, str(batch_id))
+        batch.persist()
+        try:
+            batch.where("ts_s IS NOT NULL").write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch={batch_id}"))
+            clock = batch.agg(F.max("received_s")).first()[0]
+        finally:
+            batch.unpersist()
+        if clock is not None:
+            _enter_runs(spark, out_dir, batch_id, clock)
 
-    writer = runs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def _write_runs(runs: DataFrame, out_dir: str, batch: str) -> None:
-    """Write closed runs and the partial sums of their gaps under a batch name."""
-    path = os.path.join(out_dir, "segments", f"batch={batch}")
-    segments_from_state(runs).write.mode("overwrite").parquet(path)
-    seg = runs.sparkSession.read.parquet(path)
-    wait_partials(seg).write.mode("overwrite").parquet(os.path.join(out_dir, "wait_partials", f"batch={batch}"))
-
-
-def wait_partials(seg: DataFrame) -> DataFrame:
-    """Per drop-off minute count and sum of waits of the gaps in the default
-    period and box, from one batch of runs."""
-    gaps = seg.where(
-        (F.col("kind") == "gap")
-        & (F.col("start_ts") > F.lit(f"{SERVICE_DATE} 00:00:00").cast("timestamp_ntz"))
-        & (F.col("start_ts") <= F.lit(f"{SERVICE_DATE} 23:59:59").cast("timestamp_ntz"))
-        & F.col("start_lon").between(0, 180) & F.col("start_lat").between(0, 90)
-    )
-    return gaps.groupBy(truncate(F.col("start_ts"), "minute").alias("minute")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("s"))
-
-
-def wait_curve(partials: DataFrame) -> DataFrame:
-    """The current wait curve from all per-batch partial sums."""
-    tot = partials.groupBy("minute").agg(F.sum("n").alias("n_gaps"), F.sum("s").alias("_s"))
-    return tot.select(
-        "minute", "n_gaps", (F.col("_s") / F.col("n_gaps")).alias("avg_wait_s"),
-        (F.col("_s") / (F.col("n_gaps") + F.lit(0.0001))).alias("damped_wait_s"),
-    ).orderBy("minute")
+def _log(spark: SparkSession, out_dir: str, part: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, part))
 
 
-def close_segments(spark: SparkSession, out_dir: str, checkpoint: str) -> None:
-    """End the day of a stopped stream: append the runs that its state still holds.
+def _enter_runs(spark: SparkSession, out_dir: str, batch_id: int, clock: int | None) -> None:
+    """Bring the log of runs up to date with all status changes up to a batch.
 
-    Reads the pending pings from the stream's own state, so neither the landed
-    files nor runs written before are read again. Closing twice writes the
-    same runs under the same name.
+    Only runs closed 30 minutes before ``clock`` count, or all without a clock.
     """
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for s in batch.to_dict("records"):
-                pending = _in_ping_order(pd.DataFrame({c: list(s[c]) for c in PENDING}))
-                yield _advance(s["car"], tuple(None if pd.isna(s[c]) else s[c] for c in CARRY), pending)[0]
+    newest = Window.partitionBy("car", "slot")
+    series = _log(spark, out_dir, "changes", CHANGES + ", batch bigint").where(F.col("batch") <= batch_id).withColumn(
+        "newest", F.max("batch").over(newest)).where("batch = newest")
+    runs = segments.segments(segments.status_changes(series.withColumn("ts", _wall_clock(F.timestamp_seconds("ts_s")))))
+    if clock is not None:
+        runs = runs.where(epoch_seconds(F.col("end_ts")) + MAX_LATENESS_S < clock)
+    known = _log(spark, out_dir, "runs", RUN_LOG).where(F.col("batch") < batch_id)
+    entries = runs.withColumn("n", F.lit(1).cast("bigint")).unionByName(known.select(*RUN, (-F.col("n")).alias("n")))
+    path = os.path.join(out_dir, "runs", f"batch={batch_id}")
+    entries.groupBy(*RUN).agg(F.sum("n").alias("n")).where("n <> 0").write.mode("overwrite").parquet(path)
+    gaps = spark.read.parquet(path).where("kind = 'gap'").withColumnsRenamed(
+        {"start_ts": "dropoff_ts", "start_lon": "dropoff_lon", "start_lat": "dropoff_lat"})
+    waits = waiting.default_selection(gaps).groupBy(truncate(F.col("dropoff_ts"), "minute").alias("minute")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("seconds")).alias("s"))
+    waits.write.mode("overwrite").parquet(os.path.join(out_dir, "waits", f"batch={batch_id}"))
+
+
+def close_segments(spark: SparkSession, out_dir: str) -> None:
+    """End the day of a stopped stream: enter the runs that are still missing.
+
+    Closing twice adds nothing. If the stream goes on later, its next batch
+    takes the place of the close.
+    """
+    last = _log(spark, out_dir, "changes", CHANGES + ", batch bigint").agg(F.max("batch")).first()[0]
+    if last is not None:
+        _enter_runs(spark, out_dir, last + 1, None)
 
-    held = spark.read.format("statestore").load(checkpoint).select("key.car", "value.groupState.*")
-    _write_runs(held.mapInPandas(finish, SEGMENT_OUT), out_dir, "closing")
 
+def read_segments(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The runs as they stand: entered and not withdrawn, repeated ones repeated."""
+    standing = _log(spark, out_dir, "runs", RUN_LOG).groupBy(*RUN).agg(F.sum("n").alias("n")).where("n > 0")
+    return standing.withColumn("n", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).select(*RUN)
 
-def read_segments(spark: SparkSession, out_dir: str, part: str = "segments") -> DataFrame:
-    """The runs written so far, or with ``part="wait_partials"`` the sums of their gaps."""
-    return spark.read.parquet(os.path.join(out_dir, part)).drop("batch")
+
+def wait_curve(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current wait per drop-off minute, in the default period and box."""
+    total = _log(spark, out_dir, "waits", WAIT_LOG).groupBy("minute").agg(F.sum("n").alias("n_gaps"), F.sum("s").alias("_s")).where("n_gaps > 0")
+    return total.select(
+        "minute", "n_gaps", (F.col("_s") / F.col("n_gaps")).alias("avg_wait_s"),
+        (F.col("_s") / (F.col("n_gaps") + F.lit(0.0001))).alias("damped_wait_s")).orderBy("minute")
