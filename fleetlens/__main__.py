@@ -2,7 +2,9 @@
 
     python -m fleetlens list
     python -m fleetlens run QUERY DATA_DIR [--out PATH] [--show N]
-    python -m fleetlens day DATA_DIR OUT_DIR
+    python -m fleetlens day LINES OUT_DIR [--date YYYY-MM-DD]
+
+``LINES`` is a folder of text minute files, or a Parquet table of raw lines.
 
 Under ``spark-submit`` the submitted session is used; otherwise a local one
 is started. ``--out`` writes the result as Parquet, ``--show`` prints rows.
@@ -16,8 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from fleetlens import SERVICE_DATE
 from fleetlens.plans import catalog
 from fleetlens.session import configure, local_session
+from fleetlens.sources.lines import read_minute_files
 
 
 def questions() -> dict:
@@ -41,8 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     day = sub.add_parser("day", help="run the daily batch chain over raw feed lines")
-    day.add_argument("data_dir")
+    day.add_argument("lines", help="folder of text minute files, or a .parquet table of raw lines")
     day.add_argument("out_dir")
+    day.add_argument("--date", default=SERVICE_DATE, help="service date of the pings (default: %(default)s)")
     args = parser.parse_args(argv)
 
     known = questions()
@@ -56,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
         from fleetlens.plans import jobs
 
         spark = configure(active) if active else local_session()
-        for name, path in jobs.daily_pipeline(spark, args.data_dir, args.out_dir).items():
+        stored = args.lines.rstrip("/").endswith(".parquet")
+        lines = spark.read.parquet(args.lines) if stored else read_minute_files(spark, args.lines)
+        for name, path in jobs.daily_pipeline(spark, lines, args.out_dir, args.date).items():
             print(f"{name:20s} {path}")
         return 0
     if args.query not in known:

@@ -10,33 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space of any kind may stand around a number; Spark's casts ignore it as well.
 # Optional sign and decimal digits.
-INT_PATTERN = r"^[+-]?[0-9]+\z"
+INT_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 # Decimal number with optional fraction and exponent, or NaN / Infinity.
-DOUBLE_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
-
-
-def trim_space(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*\z"
 
 
 def strict_int(text: Column) -> Column:
-    """Integer value of the trimmed text, or null if it is not an integer."""
-    t = trim_space(text)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
+    """Integer value of the text without outer white space, or null if it is not an integer."""
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
 def strict_double(text: Column) -> Column:
-    """Double value of the trimmed text, or null if it is not a decimal number."""
-    t = trim_space(text)
-    return F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double"))
+    """Double value of the text without outer white space, or null if it is not a decimal number."""
+    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
 
 
 def decimal_number(text: Column) -> Column:
-    """Value of a trimmed decimal number (digits, optional fraction), else null.
+    """Value of a decimal number (digits, optional fraction) without outer white space, else null.
 
     Used to read vehicle ids as numbers: ``'00010007'`` gives 10007.
     """
-    t = trim_space(text)
-    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), t.try_cast("double"))
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"), text.try_cast("double"))

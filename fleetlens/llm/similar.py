@@ -159,7 +159,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()), "classes")
 
     banded = classes.select("node", F.explode("bands").alias("band"))
-    leads = banded.groupBy("band").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Aggregates are written before they are joined: Spark splits a very common key only between plain tables.
+    leads = written(banded.groupBy("band").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1"), "leads")
     groups = written(components(banded.join(leads, "band").select(F.col("node").alias("a"), F.col("lead").alias("b"))), "groups")
 
     linked = _compare_groups(docs, classes, groups, threshold)
@@ -169,7 +170,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         classes.drop("bands").join(links, "node", "left").join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    heads = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    heads = written(placed.groupBy("root").agg(F.min("first_id").alias("class_id")), "heads")
     named = placed.join(heads, "root").select("digest", "class_id", "copies", "links")
     return signed.drop("bands").join(named, "digest", "left").select(
         "doc_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def _compare_groups(docs: DataFrame, classes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``node``, ``root``, ``links``: a row for each node and pair of blocks it was compared in."""
-    blocks = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
+    blocks = written(groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks")), "blocks")
     wanted = groups.join(blocks, "root").join(classes.drop("bands"), "node").select(
         F.col("first_id").alias("doc_id"), "digest", "node", F.col("root").alias("grp"), "n_blocks", "copies")
 

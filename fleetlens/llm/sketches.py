@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     roots = _connected(_group_sets(docs, nodes, groups))
     placed = nodes.select("node", "digest", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    heads = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written like the leads: the nodes of one component may be most of all.
+    heads = written(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "heads")
     named = placed.join(heads, "root").select("digest", "component_id")
     component = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _group_sets(docs: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """``grp``, ``n_blocks``, ``node``, ``registers`` and ``shingles`` of every node that has candidates."""
-    blocks = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
+    blocks = written(groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks")), "blocks")
     wanted = groups.join(blocks, "root").join(nodes, "node").select(
         "first_id", "digest", "registers", "node", F.col("root").alias("grp"), "n_blocks")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.geo import BBox, not_nan
-from fleetlens.functions.timeparse import parse_gps_time, pin_to_date
+from fleetlens.functions.timeparse import epoch_seconds, parse_gps_time, pin_to_date
 from fleetlens.sources import lines as L
 
 PING_COLUMNS = ["car", "ts", "status", "lon", "lat", "speed", "direction", "date", "src_file"]
@@ -57,6 +57,20 @@ def pin_service_date(feed: DataFrame, service_date: str | None = SERVICE_DATE) -
     return pings.withColumn("ts", pin_to_date(F.col("ts"), service_date))
 
 
+def true_date_pings(feed: DataFrame) -> DataFrame:
+    """Complete pings of a feed of any days, each on its true date.
+
+    Devices send a right time of day with a date that may be wrong, the gateway
+    stamps each line when it is received. So a ping gets its own time of day on
+    the date that brings it nearest to the receive stamp (at exactly 12 hours,
+    the earlier). Rows without a valid time or receive stamp are dropped.
+    """
+    rows = clean_timestamps(feed).where(complete()).withColumn("received", parse_gps_time(F.col("date"))).where("received IS NOT NULL")
+    day, ahead = F.lit(86400), epoch_seconds(F.col("ts")) % 86400 - epoch_seconds(F.col("received")) % 86400
+    shift = F.when(ahead >= day / 2, ahead - day).when(ahead < -day / 2, ahead + day).otherwise(ahead)
+    return rows.withColumn("ts", F.col("received") + F.make_dt_interval(secs=shift)).drop("received")
+
+
 def filter_bbox(pings: DataFrame, box: BBox, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Keep rows inside the box, all edges inclusive; no filter if a corner is None."""
     return pings.where(box.contains(lon, lat))

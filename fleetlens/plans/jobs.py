@@ -19,7 +19,6 @@ from fleetlens import SERVICE_DATE
 from fleetlens.functions.timeparse import parse_gps_time, pin_to_date
 from fleetlens.models import duration as model
 from fleetlens.operators import cleaning, grids, merge, profiles, segments, waiting
-from fleetlens.plans import common
 from fleetlens.session import fresh_folder
 from fleetlens.sources import lines as L
 from fleetlens.sources import tables
@@ -28,6 +27,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir else fresh_folder(spark, name)
 
 
+def _partitioned(df: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Write ``df`` partitioned by ``columns`` and read it back; an empty table keeps its columns."""
+    df.write.mode("overwrite").partitionBy(*columns).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- ingest ------------------------------------------------------------------
 
 def stage_lines(lines: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
@@ -58,14 +63,34 @@ def ingest_ping_logs(spark: SparkSession, lines: DataFrame, out_dir: str | None
     outcomes are the quarantine. Returns (clean pings, quarantine) read back.
     """
     path = _out(spark, out_dir, "ingest")
-    stage_lines(lines, service_date).write.mode("overwrite").partitionBy("outcome", "service_date").parquet(path)
-    staged = spark.read.parquet(path)
+    staged = _partitioned(stage_lines(lines, service_date), path, "outcome", "service_date")
     clean = staged.where(F.col("outcome") == "ok").select(*cleaning.INGEST_COLUMNS)
     quarantine = staged.where(F.col("outcome") != "ok").select(
         "line_id", "src_file", F.col("outcome").alias("reason"), "line")
     return clean, quarantine
 
 
+def load_minute_files(spark: SparkSession, folder: str, service_date: str = SERVICE_DATE, out_dir: str | None = None) -> DataFrame:
+    """Ingest a folder of text minute files and account for every file of the day.
+
+    Writes clean pings and quarantine like :func:`ingest_ping_logs`. Returns one
+    row per file in the folder and per missing one of the date's 1,440 minute
+    files: whether it is there, its non-empty lines, how many were kept and
+    rejected, and the first and last time kept.
+    """
+    path = _out(spark, out_dir, "minute-files")
+    staged = _partitioned(stage_lines(L.read_minute_files(spark, folder), service_date), path, "outcome", "service_date")
+    kept = F.col("outcome") == "ok"
+    counts = staged.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(kept, 1)).alias("n_kept"), F.count(F.when(~kept, 1)).alias("n_rejected"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    there = L.minute_file_names(spark, folder).withColumn("present", F.lit(True))
+    files = L.expected_minute_files(spark, service_date).join(there, "src_file", "full").join(counts, "src_file", "left")
+    return files.select(
+        "src_file", F.coalesce("present", F.lit(False)).alias("present"),
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_lines", "n_kept", "n_rejected")], "first_ts", "last_ts")
+
+
 # --- segmentation ------------------------------------------------------------
 
 def segment_fleet_day(spark: SparkSession, pings: DataFrame, out_dir: str | None = None,
@@ -76,8 +101,7 @@ def segment_fleet_day(spark: SparkSession, pings: DataFrame, out_dir: str | None
     ``kind=gap`` (the idle-gaps table). Returns the segments read back.
     """
     path = _out(spark, out_dir, "segments")
-    segments.segments(segments.status_changes(pings, hot=hot)).write.mode("overwrite").partitionBy("kind").parquet(path)
-    back = spark.read.parquet(path)
+    back = _partitioned(segments.segments(segments.status_changes(pings, hot=hot)), path, "kind")
     return back.select("kind", "car", "start_ts", "start_lon", "start_lat", "end_ts", "end_lon", "end_lat",
                        "seconds")
 
@@ -95,6 +119,26 @@ def read_gaps(segments_table: DataFrame) -> DataFrame:
         F.col("start_lat").alias("dropoff_lat"), F.col("seconds").alias("wait_s"))
 
 
+def multi_day_fleet_report(spark: SparkSession, pings: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Cut a feed of any days into trips and gaps and report the fleet per day.
+
+    Every vehicle is one series across midnights, so a trip may end on the day
+    after its pick-up. Writes ``pings``, partitioned by day, and ``segments``,
+    partitioned by kind and the day they begin, so a later job reads only its days.
+    """
+    path = _out(spark, out_dir, "fleet-days")
+    stored = _partitioned(pings.withColumn("day", F.col("ts").cast("date")), os.path.join(path, "pings"), "day")
+    runs = segments.segments(segments.status_changes(stored)).withColumn("day", F.col("start_ts").cast("date"))
+    trip, gap = F.when(F.col("kind") == "trip", F.col("seconds")), F.when(F.col("kind") == "gap", F.col("seconds"))
+    cut = _partitioned(runs, os.path.join(path, "segments"), "kind", "day").groupBy("day").agg(
+        F.count(trip).alias("n_trips"), F.avg(trip).alias("avg_trip_s"), F.count(gap).alias("n_gaps"), F.avg(gap).alias("avg_wait_s"))
+    fleet = stored.groupBy("day").agg(F.count(F.lit(1)).alias("n_pings"), F.count_distinct("car").alias("n_cars"))
+    none = F.lit(0).cast("bigint")
+    return fleet.join(cut, "day", "left").select(
+        "day", "n_pings", "n_cars", F.coalesce("n_trips", none).alias("n_trips"), "avg_trip_s",
+        F.coalesce("n_gaps", none).alias("n_gaps"), "avg_wait_s")
+
+
 # --- reports -----------------------------------------------------------------
 
 def wait_time_report(pings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
@@ -225,13 +269,9 @@ def file_batches(spark: SparkSession, data_dir: str, n_batches: int = 4) -> list
     return [sum((hours[h] for h in folders[i:i + per]), []) for i in range(0, len(folders), per)]
 
 
-def raw_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.raw_clean_pings(spark, data_dir)
-
-
-def daily_pipeline(spark: SparkSession, data_dir: str, out_dir: str,
+def daily_pipeline(spark: SparkSession, lines: DataFrame, out_dir: str,
                    service_date: str = SERVICE_DATE) -> dict[str, str]:
-    """The day's batch chain over raw feed lines, each stage reading the table
+    """The day's batch chain over raw feed lines of any service date, each stage reading the table
     the previous one wrote (so raw lines are parsed once and every stage
     restarts from stored data):
 
@@ -244,7 +284,7 @@ def daily_pipeline(spark: SparkSession, data_dir: str, out_dir: str,
     """
     paths = {name: os.path.join(out_dir, name) for name in (
         "ingest", "segments", "wait_curve", "speed_profile", "occupancy_profile", "heatmap_frames", "fleet_maps")}
-    clean, _ = ingest_ping_logs(spark, tables.gps_lines(spark, data_dir), paths["ingest"], service_date)
+    clean, _ = ingest_ping_logs(spark, lines, paths["ingest"], service_date)
     seg = segment_fleet_day(spark, clean, paths["segments"])
     waiting.wait_by_minute(waiting.default_selection(read_gaps(seg), service_date)).write.mode(
         "overwrite").parquet(paths["wait_curve"])

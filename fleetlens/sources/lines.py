@@ -94,9 +94,28 @@ def read_minute_files(spark: SparkSession, path: str) -> DataFrame:
     """
     text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.txt").text(path))
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+/[^/]+)$", 1)
     return text.select(
         F.monotonically_increasing_id().alias("line_id"),
-        rel.alias("src_file"),
+        _minute_file(F.col("_metadata.file_path")).alias("src_file"),
         F.col("value").alias("line"),
     )
+
+
+def _minute_file(path: Column) -> Column:
+    return F.regexp_extract(path, r"([^/]+/[^/]+/[^/]+/[^/]+)$", 1)
+
+
+def minute_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """``src_file`` of every minute file below ``path``, empty ones included.
+
+    The names come from the listing that any read of the folder makes; tasks
+    would not see empty files.
+    """
+    listed = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(path).inputFiles()
+    return spark.createDataFrame([(f,) for f in listed], "path string").select(_minute_file(F.col("path")).alias("src_file"))
+
+
+def expected_minute_files(spark: SparkSession, service_date: str) -> DataFrame:
+    """``src_file`` of the 1,440 minute files of a date."""
+    minute = F.lit(service_date).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
+    return spark.range(1440).select(F.date_format(minute, "yyMM/dd/HH/yyMMddHHmm'.txt'").alias("src_file"))

@@ -81,7 +81,7 @@ def test_single_scan_frames_equal_grid_frames(spark, odd):
 
 
 def test_daily_pipeline_matches_direct_queries(spark, sf0001, tmp_path):
-    paths = jobs.daily_pipeline(spark, sf0001, str(tmp_path / "day"))
+    paths = jobs.daily_pipeline(spark, tables.gps_lines(spark, sf0001), str(tmp_path / "day"))
     curve = spark.read.parquet(paths["wait_curve"])
     assert rows(curve) == rows(catalog.wait_curve_report(spark, sf0001))
     speed = spark.read.parquet(paths["speed_profile"])
