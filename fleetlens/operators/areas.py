@@ -5,7 +5,9 @@ corners is laid over a coarse grid of ``cell_deg`` cells; rows take their
 cell and meet the areas through an equi-join on the cell, followed by the
 exact inclusive box test. An inverted box covers no cell and holds nothing.
 Areas with a null corner mean "no filter": they sit on a wildcard cell that
-every row also probes, so one join answers all areas.
+every row also probes, so one join answers all areas. Areas that touch more than
+``MOST_CELLS`` cells sit there too, so the cell list has at most that many rows
+per area, however large the areas are.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 # Coarse grid for the area index, in degrees.
 CELL_DEG = 0.1
+MOST_CELLS = 64
 
 
 def _corners_known() -> Column:
@@ -40,21 +43,23 @@ def open_areas(areas: DataFrame) -> DataFrame:
     return areas.where(~_corners_known())
 
 
-# Cell key of open areas: every row also probes this key.
+# Cell key of open and of very large areas: every row also probes this key.
 ANY_CELL = -(2 ** 62)
 
 
 def area_cells(areas: DataFrame) -> DataFrame:
-    """One row per area and coarse cell it touches; open areas sit on the
-    wildcard cell that every row probes."""
+    """One row per area and coarse cell it touches; open and very large areas
+    sit on the wildcard cell that every row probes."""
     b = boxed_areas(areas).select(
         "area_id", "lon_min", "lat_min", "lon_max", "lat_max",
         _cell_index(F.col("lon_min")).alias("_x0"), _cell_index(F.col("lon_max")).alias("_x1"),
         _cell_index(F.col("lat_min")).alias("_y0"), _cell_index(F.col("lat_max")).alias("_y1"),
     )
+    # As doubles: the cells of a box with absurd corners exceed a long.
+    wide = (F.col("_x1").cast("double") - F.col("_x0") + 1) * (F.col("_y1").cast("double") - F.col("_y0") + 1) > MOST_CELLS
+    cells = lambda low, high: F.explode(F.when(wide, F.array(F.lit(ANY_CELL))).otherwise(F.sequence(low, high)))
     boxed = (
-        b.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
-        .withColumn("_cy", F.explode(F.sequence("_y0", "_y1")))
+        b.withColumn("_cx", cells("_x0", "_x1")).withColumn("_cy", cells("_y0", "_y1"))
         .select("area_id", "_cx", "_cy", F.lit(False).alias("_open"), "lon_min", "lat_min", "lon_max", "lat_max")
     )
     wildcard = open_areas(areas).select(
@@ -66,13 +71,12 @@ def area_cells(areas: DataFrame) -> DataFrame:
 def rows_in_areas(rows: DataFrame, areas: DataFrame, lon: str, lat: str) -> DataFrame:
     """Each row once per area containing it, with ``area_id`` added.
 
-    Every row probes two keys, its own coarse cell and the wildcard cell of
-    open areas, in one equi-join against the broadcast cell list (the area
-    table is a fixed-size dimension of tens of rows); the exact inclusive box
-    test follows. The fact side is never shuffled for this join, and it is
-    read once whether or not open areas exist.
+    Every row probes two keys, its own coarse cell and the wildcard cell, in
+    one equi-join against the cell list; the exact inclusive box test follows.
+    Spark broadcasts the list while the area table is small; then the rows are
+    not shuffled for this join. They are read once in any case.
     """
-    cells = F.broadcast(area_cells(areas))
+    cells = area_cells(areas)
     probes = F.explode(F.array(
         F.struct(_cell_index(F.col(lon)).alias("_cx"), _cell_index(F.col(lat)).alias("_cy")),
         F.struct(F.lit(ANY_CELL).alias("_cx"), F.lit(ANY_CELL).alias("_cy")),

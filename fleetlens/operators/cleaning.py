@@ -89,26 +89,24 @@ INGEST_COLUMNS = ["line_id", "src_file", "car", "ts", "status", "lon", "lat", "s
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Split and name every non-empty line and decide its fate.
+    """Split and convert every non-empty line and decide its fate.
 
-    Adds ``reason``: null for a kept line, ``'cast'`` if a numeric field is
+    Adds the GPS time ``ts`` and ``reason``: null for a kept line, ``'cast'`` if a numeric field is
     missing or does not convert, else ``'time'`` if the GPS time fails. Kept
     and rejected lines come from one pass, so together they are exactly the
     non-empty lines.
     """
-    named = L.field_names(L.split_lines(lines))
-    ts = parse_gps_time(F.col("time"))
-    reason = F.when(~L.numeric_ok(), F.lit("cast")).when(ts.isNull(), F.lit("time"))
-    return named.withColumn("reason", reason)
+    converted = L.convert_fields(L.split_lines(lines), ts=parse_gps_time(F.col("time")))
+    reason = F.when(~L.numeric_ok(), F.lit("cast")).when(F.col("ts").isNull(), F.lit("time"))
+    return converted.withColumn("reason", reason)
 
 
 def kept_lines(classified: DataFrame, service_date: str | None = SERVICE_DATE) -> DataFrame:
     """Typed clean pings of the lines that pass, date pinned, with ``line_id``."""
-    typed = classified.where(F.col("reason").isNull()).select(*L.typed_columns())
-    ts = parse_gps_time(F.col("time"))
+    kept = classified.where(F.col("reason").isNull())
     if service_date is not None:
-        ts = pin_to_date(ts, service_date)
-    return typed.withColumn("ts", ts).select(*INGEST_COLUMNS)
+        kept = kept.withColumn("ts", pin_to_date(F.col("ts"), service_date))
+    return kept.select(*INGEST_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

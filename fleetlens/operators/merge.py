@@ -2,11 +2,11 @@
 
 A ping's identity is its vehicle, time, status, position, speed and heading.
 Each minute file is reduced to one delta row per identity (copies and
-earliest receive time) and stored under its own file name, so merging a file
-again replaces its delta instead of adding to it. Compaction reduces all
-deltas to the final table: one row per identity with the earliest receive
-time, the file of that copy and the number of copies. Writes grow with the
-files merged, never with the table.
+earliest receive time). Deltas are stored batch by batch, and only a file's
+latest ones count, so merging a file again replaces its delta instead of
+adding to it. Compaction reduces all deltas to the final table: one row per
+identity with the earliest receive time, the file of that copy and the number
+of copies.
 """
 
 from __future__ import annotations
@@ -18,22 +18,22 @@ from fleetlens.functions.timeparse import parse_gps_time
 
 IDENTITY = ["car", "ts", "status", "lon", "lat", "speed", "direction"]
 MERGED_COLUMNS = IDENTITY + ["first_received", "first_file", "n_copies"]
-DELTA_COLUMNS = IDENTITY + ["src_file", "first_received", "n_copies"]
 
 
 def file_deltas(pings: DataFrame) -> DataFrame:
-    """One row per minute file and identity: copies and earliest receive time.
-
-    The rows are shuffled by file name, which also satisfies the grouping, so
-    each file's delta is produced (and written) by a single task. A minute
-    file is small, so this partitioning cannot skew.
-    """
-    return pings.repartition("src_file").groupBy(*IDENTITY, "src_file").agg(
+    """One row per minute file and identity: copies and earliest receive time."""
+    return pings.groupBy(*IDENTITY, "src_file").agg(
         F.min(parse_gps_time(F.col("date"))).alias("first_received"),
         F.count(F.lit(1)).alias("n_copies"),
     )
 
 
+def latest(deltas: DataFrame) -> DataFrame:
+    """The deltas that each file has in the last ``batch`` that held it."""
+    last = deltas.groupBy("src_file").agg(F.max("batch").alias("batch"))
+    return deltas.join(last, ["src_file", "batch"])
+
+
 def compact(deltas: DataFrame) -> DataFrame:
     """Reduce file deltas to one row per identity (earliest copy wins, the
     smaller file name on a tie)."""

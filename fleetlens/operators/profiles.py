@@ -150,28 +150,21 @@ def occupancy_profile_report(spark: SparkSession, pings: DataFrame, box: BBox =
     return t.select("resolution", "bucket", F.col("n_status").alias("n_pings"), "avg_status", "occupancy_rate")
 
 
-def _circular_neighbours(profile: DataFrame, value: str) -> DataFrame:
-    """Attach the values of hour-1 and hour+1 (mod 24) to each hour."""
-    base = profile.select("hour", F.col(value).alias("value"))
-    prev = base.select(((F.col("hour") + 1) % HOURS).alias("hour"), F.col("value").alias("prev_value"))
-    nxt = base.select(((F.col("hour") - 1 + HOURS) % HOURS).alias("hour"), F.col("value").alias("next_value"))
-    return base.join(F.broadcast(prev), "hour", "left").join(F.broadcast(nxt), "hour", "left")
-
-
-def peaks_and_troughs(profile: DataFrame, value: str, series: str) -> DataFrame:
-    """Hours strictly above (peak) or below (trough) both circular neighbours."""
-    n = _circular_neighbours(profile, value)
-    kind = (
-        F.when((F.col("value") > F.col("prev_value")) & (F.col("value") > F.col("next_value")), "peak")
-        .when((F.col("value") < F.col("prev_value")) & (F.col("value") < F.col("next_value")), "trough")
-    )
-    return n.select(F.lit(series).alias("series"), "hour", kind.alias("kind"), "value").where(
-        F.col("kind").isNotNull())
-
-
 def profile_peaks(pings: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
-    return peaks_and_troughs(speed_by_hour(pings, box), "avg_speed", "speed").unionByName(
-        peaks_and_troughs(occupancy_by_hour(pings, box), "occupancy_rate", "occupancy"))
+    """Hours whose mean speed or occupied share is strictly above (peak) or below (trough) both neighbours.
+
+    Hours are circular; one without pings makes its neighbours neither. Both
+    profiles come from one aggregate, whose hours are then handed to their neighbours.
+    """
+    hourly = status_input(pings, box).groupBy(hour_bucket().alias("hour")).agg(
+        F.avg(F.when(~F.isnan("speed"), F.col("speed"))).alias("speed"),
+        F.avg((F.col("status") == OCCUPIED).cast("double")).alias("occupancy"))
+    values = hourly.select("hour", F.explode(F.create_map(F.lit("speed"), "speed", F.lit("occupancy"), "occupancy")).alias("series", "value"))
+    seen_from = F.explode(F.create_map(F.lit("own"), "hour", F.lit("prev"), (F.col("hour") + 1) % HOURS, F.lit("next"), (F.col("hour") + HOURS - 1) % HOURS))
+    own, prev, after = (F.max(F.when(F.col("side") == side, F.col("value"))) for side in ("own", "prev", "next"))
+    around = values.select("series", "value", seen_from.alias("side", "hour")).groupBy("series", "hour").agg(
+        own.alias("value"), F.when((own > prev) & (own > after), "peak").when((own < prev) & (own < after), "trough").alias("kind"))
+    return around.where("kind is not null").select("series", "hour", "kind", "value")
 
 
 def occupancy_wait_correlation(pings: DataFrame, gaps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetlens import SERVICE_DATE
 from fleetlens.functions.timeparse import epoch_seconds, ntz
 from fleetlens.operators.cleaning import PING_ORDER
 from fleetlens.operators.ordering import number_globally, number_rows
+from fleetlens.session import written
 
 # Seconds per bucket when numbering a track or joining requests to pings.
 BUCKET_SECONDS = 3600
@@ -55,9 +56,10 @@ def vehicle_track_lookup(pings: DataFrame, requests: DataFrame) -> DataFrame:
     Requests are expanded into the hour buckets their period covers and meet
     the pings on ``(car, bucket)``: an equi-join that spreads even the busiest
     id over many keys (and lets adaptive execution split what is still
-    skewed), followed by the exact period test. Numbering runs per
-    ``(request, second)`` with offsets from the per-second counts, so no task
-    numbers more than one second of one vehicle.
+    skewed), followed by the exact period test. The matches are written, so
+    that the feed is read once. Numbering runs per ``(request, second)`` with
+    offsets from the per-second counts, so no task numbers more than one second
+    of one vehicle.
     """
     valid = requests.where(F.col("to_ts").isNotNull() & (F.col("from_ts") <= F.col("to_ts")))
     req = valid.select(
@@ -69,8 +71,8 @@ def vehicle_track_lookup(pings: DataFrame, requests: DataFrame) -> DataFrame:
     joined = p.join(req, (p["car"] == req["_req_car"]) & (p["_bucket"] == req["_bucket"])).where(
         F.col("ts").between(F.col("from_ts"), F.col("to_ts"))
     ).drop(req["_bucket"]).drop("_req_car", "from_ts", "to_ts")
-    numbered = number_rows(joined.withColumn("_second", epoch_seconds(F.col("ts"))),
-                           ["request_id"], PING_ORDER, "_second")
+    found = written(joined.drop("_bucket"), "requested-pings").withColumn("_second", epoch_seconds(F.col("ts")))
+    numbered = number_rows(found, ["request_id"], PING_ORDER, "_second")
     return numbered.select("request_id", "rn", "car", "ts", "status", "lon", "lat", "speed")
 
 

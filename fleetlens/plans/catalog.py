@@ -555,9 +555,8 @@ def score_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_resent_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the day's files, in runs of hour folders, into the identity-keyed ping table."""
-    pings = common.clean_pings(spark, data_dir)
-    return jobs.merge_resent_pings(spark, pings, jobs.file_batches(spark, data_dir))
+    """Merge the day's minute files into the identity-keyed ping table."""
+    return jobs.merge_resent_pings(spark, [common.clean_pings(spark, data_dir)])
 
 
 # --- ad-hoc SQL ----------------------------------------------------------------

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from fleetlens import SERVICE_DATE
-from fleetlens.functions.timeparse import parse_gps_time, pin_to_date
+from fleetlens.functions.timeparse import pin_to_date
 from fleetlens.models import duration as model
 from fleetlens.operators import cleaning, grids, merge, profiles, segments, waiting
 from fleetlens.session import fresh_folder
 from fleetlens.sources import lines as L
-from fleetlens.sources import tables
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir else fresh_folder(spark, name)
@@ -39,14 +38,12 @@ def stage_lines(lines: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame
     """Every non-empty line with its outcome: typed and pinned when kept,
     the cleaned text and reason when quarantined. One pass over the lines."""
     classified = cleaning.classify_lines(lines)
-    typed = dict(zip(L.TYPED_COLUMNS, L.typed_columns()))
-    ts = pin_to_date(parse_gps_time(F.col("time")), service_date)
     kept = F.col("reason").isNull()
     return classified.select(
         "line_id", "src_file",
         F.when(kept, F.col("car")).alias("car"),
-        F.when(kept, ts).alias("ts"),
-        *[F.when(kept, typed[c]).alias(c) for c in ("status", "lon", "lat", "speed", "direction")],
+        F.when(kept, pin_to_date(F.col("ts"), service_date)).alias("ts"),
+        *[F.when(kept, F.col(c)).alias(c) for c in ("status", "lon", "lat", "speed", "direction")],
         F.when(kept, F.col("date")).alias("date"),
         F.when(~kept, F.col("line")).alias("line"),
         F.coalesce(F.col("reason"), F.lit("ok")).alias("outcome"),
@@ -232,43 +229,22 @@ def score_trip_requests(spark: SparkSession, requests: DataFrame, model_dir: str
 
 # --- merged pings --------------------------------------------------------------
 
-def merge_resent_pings(spark: SparkSession, pings: DataFrame, batches: list[list[str]],
-                       out_dir: str | None = None) -> DataFrame:
-    """Upsert the clean pings batch by batch of minute files into a table
-    keyed by ping identity.
+def merge_resent_pings(spark: SparkSession, batches: list[DataFrame], out_dir: str | None = None) -> DataFrame:
+    """Upsert the clean pings of batches of minute files, in order, into a table keyed by ping identity.
 
-    Each batch writes only its files' deltas, partitioned by file name with
-    dynamic partition overwrite, so a file merged again replaces its own
-    delta. The deltas are then compacted into ``table/``, one row per
+    Each batch holds all pings of its files and is read once. Its deltas are
+    stored beside the earlier ones, of which a file that comes again replaces
+    its own. The deltas are then compacted into ``table/``, one row per
     identity, which is returned as read back.
     """
     root = _out(spark, out_dir, "merged-pings")
-    deltas = os.path.join(root, "deltas")
-    for files in batches:
-        (merge.file_deltas(pings.where(F.col("src_file").isin(files)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("src_file").parquet(deltas))
-    table = os.path.join(root, "table")
-    stored = spark.read.parquet(deltas) if batches else merge.file_deltas(pings.limit(0))
-    merge.compact(stored).write.mode("overwrite").parquet(table)
+    deltas, table = os.path.join(root, "deltas"), os.path.join(root, "table")
+    for n, pings in enumerate(batches):
+        merge.file_deltas(pings).write.mode("overwrite").parquet(os.path.join(deltas, f"batch={n}"))
+    merge.compact(merge.latest(spark.read.parquet(deltas))).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table).select(*merge.MERGED_COLUMNS)
 
 
-def file_batches(spark: SparkSession, data_dir: str, n_batches: int = 4) -> list[list[str]]:
-    """The day's minute-file names in name order, cut into ``n_batches`` runs
-    of whole hour folders.
-
-    One row per distinct file reaches the driver (1,440 a day), never pings.
-    """
-    files = sorted(r["src_file"] for r in tables.gps_log(spark, data_dir).select("src_file").distinct().collect())
-    hours: dict[str, list[str]] = {}
-    for f in files:
-        hours.setdefault(f.rsplit("/", 1)[0], []).append(f)
-    folders = sorted(hours)
-    per = max(1, -(-len(folders) // n_batches))
-    return [sum((hours[h] for h in folders[i:i + per]), []) for i in range(0, len(folders), per)]
-
-
 def daily_pipeline(spark: SparkSession, lines: DataFrame, out_dir: str,
                    service_date: str = SERVICE_DATE) -> dict[str, str]:
     """The day's batch chain over raw feed lines of any service date, each stage reading the table

@@ -56,31 +56,30 @@ def field_names(split: DataFrame) -> DataFrame:
     return split.select("line_id", "src_file", "line", *named)
 
 
+def convert_fields(split: DataFrame, **more: Column) -> DataFrame:
+    """Named fields with the numeric ones converted, null where they do not convert.
+
+    ``more`` adds columns computed from the text fields. All are made by a
+    generator, which Spark does not merge with later filters and projections:
+    each field is converted once, however often its value is used.
+    """
+    named = field_names(split)
+    numbers = {n: strict_int(F.col(n)) for n in INT_FIELDS} | {n: strict_double(F.col(n)) for n in DOUBLE_FIELDS} | more
+    texts = [c for c in named.columns if c not in numbers]
+    return named.select(*texts, F.inline(F.array(F.struct(*[v.alias(n) for n, v in numbers.items()]))))
+
+
 def numeric_ok() -> Column:
-    """True when status, lon, lat, speed and direction all convert."""
+    """True for converted lines whose status, lon, lat, speed and direction are all numbers."""
     ok = F.lit(True)
-    for name in INT_FIELDS:
-        ok = ok & strict_int(F.col(name)).isNotNull()
-    for name in DOUBLE_FIELDS:
-        ok = ok & strict_double(F.col(name)).isNotNull()
+    for name in INT_FIELDS + DOUBLE_FIELDS:
+        ok = ok & F.col(name).isNotNull()
     return ok
 
 
-def typed_columns() -> list[Column]:
-    out = []
-    for name in TYPED_COLUMNS:
-        if name in INT_FIELDS:
-            out.append(strict_int(F.col(name)).alias(name))
-        elif name in DOUBLE_FIELDS:
-            out.append(strict_double(F.col(name)).alias(name))
-        else:
-            out.append(F.col(name))
-    return out
-
-
 def type_fields(split: DataFrame) -> DataFrame:
     """Typed pings: lines whose five numeric fields all convert, others dropped."""
-    return field_names(split).where(numeric_ok()).select(*typed_columns())
+    return convert_fields(split).where(numeric_ok()).select(*TYPED_COLUMNS)
 
 
 def read_minute_files(spark: SparkSession, path: str) -> DataFrame:

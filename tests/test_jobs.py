@@ -56,9 +56,9 @@ def test_segments_do_not_overlap(spark, sf001, tmp_path):
 
 def test_merge_is_idempotent(spark, sf0001, tmp_path):
     pings = common.clean_pings(spark, sf0001)
-    batches = jobs.file_batches(spark, sf0001, n_batches=3)
-    once = jobs.merge_resent_pings(spark, pings, batches, out_dir=str(tmp_path / "a"))
-    twice = jobs.merge_resent_pings(spark, pings, batches + [batches[0]], out_dir=str(tmp_path / "b"))
+    early, late = pings.where("src_file < '1804/01/12'"), pings.where("src_file >= '1804/01/12'")
+    once = jobs.merge_resent_pings(spark, [pings], str(tmp_path / "a"))
+    twice = jobs.merge_resent_pings(spark, [early, late, early], str(tmp_path / "b"))
     assert rows(once) == rows(twice)
     assert once.agg(F.sum("n_copies")).first()[0] == pings.count()
 

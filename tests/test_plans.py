@@ -45,8 +45,13 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 @pytest.mark.parametrize("name", ["profile_series", "speed_profile_report", "heatmap_frames",
-                                  "area_speed_profiles", "speed_by_hour"])
+                                  "area_speed_profiles", "speed_by_hour", "profile_peaks"])
 def test_reads_the_feed_once(spark, sf0001, name):
     text = plan(getattr(catalog, name)(spark, sf0001))
     blocks = re.findall(r"\(\d+\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location: [^\n]*", text)
     assert sum(("gps_log.parquet" in b) or ("gps_lines.parquet" in b) for b in blocks) == 1
+
+
+def test_fields_are_converted_once(spark, sf0001):
+    text = plan(catalog.typed_pings(spark, sf0001))
+    assert len(re.findall(r"try_cast\(\w+#\d+ as (?:int|double)\)", text)) == 5

@@ -61,5 +61,6 @@ def test_two_days_of_minute_files(spark, tmp_path):
     assert [tuple(r)[1:] for r in report] == [(2, 1, 1, 870.0, 0, None), (2, 1, 0, None, 1, 20.0)]
 
     assert main(["day", str(tmp_path / "2012"), str(tmp_path / "reports"), "--date", "2020-12-01"]) == 0
-    waits = spark.read.parquet(str(tmp_path / "reports" / "segments"))
-    assert [(r.kind, r.start_ts, r.seconds) for r in waits.collect()] == []  # the day alone has no complete run
+    staged = spark.read.parquet(str(tmp_path / "reports" / "ingest"))
+    assert sorted((r.outcome, r.ts) for r in staged.collect() if r.outcome == "ok") == [("ok", first), ("ok", last)]
+    assert [(r.line, str(r.service_date)) for r in staged.where("outcome = 'cast'").collect()] == [("broken", "2020-12-01")]
