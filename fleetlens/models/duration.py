@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from fleetlens.functions.geo import TRAINING_BOX, ZONES
+from fleetlens.functions.geo import TRAINING_BOX, ZONES, not_nan
 from fleetlens.functions.numbers import decimal_number
+from fleetlens.functions.timeparse import epoch_seconds
 
 REG_PARAM = 0.01
 MAX_ITER = 100
@@ -159,11 +160,8 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score rows holding the five trip inputs; ``prediction`` is null where an
-    input is null or the pick-up is outside the training box."""
-    valid = F.lit(True)
-    for c in INPUTS:
-        valid = valid & F.col(c).isNotNull()
-    valid = valid & TRAINING_BOX.contains("pickup_lon", "pickup_lat")
+    input is null or NaN or the pick-up is outside the training box."""
+    valid = F.col(INPUTS[-1]).isNotNull() & not_nan(*INPUTS[:-1]) & TRAINING_BOX.contains("pickup_lon", "pickup_lat")
     flagged = rows.withColumn("_valid", valid)
     good = model.transform(flagged.where(F.col("_valid"))).drop("hour_vec", "zone_vec", "features")
     bad = SQLTransformer(statement=FEATURE_SQL).transform(flagged.where(~F.col("_valid"))).withColumn(
@@ -171,6 +169,29 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return good.unionByName(bad).drop("_valid")
 
 
+def latest_departures(model: PipelineModel, requests: DataFrame, deadline: str = "arrive_by") -> DataFrame:
+    """``requests`` with ``depart_by``, the latest whole minute that arrives in time, and its ``predicted_min``.
+
+    Predictions depend on the hour of departure only, so each of the 24 hours
+    offers its latest minute that is early enough, if need be on the day before,
+    and the latest offer wins. Predictions below 0 count as 0. Both values are
+    null if the deadline or a place is null or NaN, or the pick-up lies outside
+    the training box.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in requests.columns]).alias("row")
+    hours = requests.select(row, F.col(f"`{deadline}`").alias("deadline"), *INPUTS[:-1], F.explode(F.sequence(F.lit(0), F.lit(N_HOURS - 1))).alias("at"))
+    asked = hours.withColumn("pickup_ts", F.when(F.col("deadline").isNotNull(), F.make_timestamp_ntz(
+        F.year("deadline"), F.month("deadline"), F.dayofmonth("deadline"), F.col("at"), F.lit(0), F.lit(0))))
+    scored = predict(model, asked).withColumn("minutes", F.when(F.col("prediction").isNotNull(), F.greatest(F.col("prediction"), F.lit(0.0))))
+    latest = F.floor(epoch_seconds(F.col("deadline")) / 60 - F.col("minutes"))  # minutes since 1970
+    # Back to the last minute of the hour asked for, unless it is that hour already.
+    back = F.pmod(F.floor(latest / 60) - F.col("at"), F.lit(N_HOURS))
+    offer = F.when(back == 0, latest).otherwise((F.floor(latest / 60) - back) * 60 + 59)
+    best = scored.withColumn("offer", offer).groupBy("row").agg(F.max(F.when(F.col("offer").isNotNull(), F.struct("offer", "minutes"))).alias("best"))
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return best.select("row.*", (origin + F.make_dt_interval(mins=F.col("best.offer").cast("int"))).alias("depart_by"), F.col("best.minutes").alias("predicted_min"))
+
+
 # --- metrics -----------------------------------------------------------------
 
 def error_metrics(scored: DataFrame, group: list[str] | None = None) -> DataFrame:

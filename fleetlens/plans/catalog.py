@@ -17,7 +17,7 @@ from fleetlens.functions.geo import DEFAULT_BOX, TRAINING_BOX, ZONES, BBox
 from fleetlens.functions.timeparse import day_bounds
 from fleetlens.models import duration as model
 from fleetlens.operators import (
-    approx, areas as area_ops, cleaning, grids, hotspots, profiles, quality, questions, segments, series, stands,
+    approx, areas as area_ops, cleaning, fares, grids, hotspots, profiles, quality, questions, segments, series, stands,
     tracks, waiting,
 )
 from fleetlens.plans import common, jobs
@@ -265,6 +265,11 @@ def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.shared_vehicle_ids(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir))
 
 
+def best_operating_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice for drivers: the occupied share to expect from each zone, several fares ahead."""
+    return fares.best_operating_areas(fares.fares(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir)))
+
+
 # --- hot spots and activity --------------------------------------------------
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,6 +424,12 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rmse")
 
 
+def latest_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to leave so as to arrive by each request's departure time, by the trained model."""
+    asked = tables.trip_requests(spark, data_dir).withColumnRenamed("pickup_ts", "arrive_by")
+    return model.latest_departures(fitted_model(spark, data_dir), asked).select("request_id", "depart_by", "predicted_min")
+
+
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted minutes for every trip request."""
     m = fitted_model(spark, data_dir)

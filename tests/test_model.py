@@ -113,3 +113,21 @@ def test_metrics_of_equal_labels_have_no_r_squared(spark):
     scored = spark.createDataFrame([(5.0, 4.0), (5.0, 5.0)], "label double, prediction double")
     row = model.error_metrics(scored).first()
     assert row.r2 is None and row.n == 2
+
+
+def test_latest_departures_arrive_in_time(spark, planted):
+    """The answer against every minute of the two days before; trips made up for the test are longer in some hours."""
+    slow = planted.withColumn("duration_s", F.col("duration_s") + F.hour("pickup_ts") % 5 * 3000)
+    m = model.fit(spark, slow)
+    place = (121.4, 31.2, 121.5, 31.3)
+    asked = [(k, *place, dt.datetime(2018, 4, 1, h, 17, 30)) for k, h in enumerate([0, 3, 5, 12, 21])]
+    asked += [(90, *place, None), (91, 10.0, *place[1:], asked[0][5]), (92, *place[:2], float("nan"), 31.3, asked[0][5])]
+    names = "request_id int, pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double"
+    got = {r.request_id: r for r in model.latest_departures(m, spark.createDataFrame(asked, names + ", arrive_by timestamp_ntz")).collect()}
+    hours = spark.createDataFrame([(h, *place, dt.datetime(2018, 4, 1, h)) for h in range(24)], names + ", pickup_ts timestamp_ntz")
+    minutes = {r.request_id: max(0.0, r.prediction) for r in model.predict(m, hours).collect()}
+    for k, *_, deadline in asked[:5]:
+        tried = [deadline.replace(second=0) - dt.timedelta(minutes=n) for n in range(2880)]
+        want = next(d for d in tried if d + dt.timedelta(minutes=minutes[d.hour]) <= deadline)
+        assert (got[k].depart_by, got[k].predicted_min) == (want, pytest.approx(minutes[want.hour]))
+    assert all(got[k].depart_by is None and got[k].predicted_min is None for k in (90, 91, 92))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from fleetlens.operators import questions, segments, series
+from fleetlens.operators import fares, questions, segments, series
 from test_segments_model import DAY, ORDER, SCHEMA, make_fleet
 
 
@@ -84,6 +84,33 @@ def test_jumps_and_nearest_cars(spark, split_rows):
     assert nearest and sorted(map(tuple, got)) == nearest
 
 
+@pytest.mark.parametrize("split_rows", [None, 4])
+def test_zones_are_worth_their_fares_and_what_follows(spark, split_rows):
+    # Places made up for the test: three zones, one of them outside the model's area.
+    rows = [r[:3] + (121.0 + round(r[3] * 100) % 2 / 10, 31.0 if r[4] < 31.07 else 40.0) + r[5:] for r in make_fleet(8)]
+    found = []
+    for car, pings in by_car(rows).items():
+        turns = [p for i, p in enumerate(pings) if not i or pings[i - 1][5] != p[5]]
+        for i, (gap, trip, end) in enumerate(zip(turns, turns[1:], turns[2:])):
+            binary = [p[5] for p in turns[:i] if p[5] in (0, 1)]
+            if gap[5] == 1 and trip[5] == 0 and binary and binary[-1] == 0:
+                found.append((gap[3:5], end[3:5], (trip[1] - gap[1]).total_seconds(), (end[1] - trip[1]).total_seconds()))
+    got = fares.fares(spark.createDataFrame(rows, SCHEMA), split_rows=split_rows)
+    assert sorted(((r.start_lon, r.start_lat), (r.end_lon, r.end_lat), r.wait_s, r.duration_s) for r in got.collect()) == sorted(found)
+
+    waiting: dict[tuple, float] = {}
+    for _ in range(400):  # the equations read as a rule, applied until nothing changes
+        per_zone: dict[tuple, list] = {}
+        for start, end, wait, _ in found:
+            if start[1] < 40:
+                per_zone.setdefault(start, []).append(wait + 0.9 * waiting.get(end, 0))
+        waiting = {z: sum(v) / len(v) for z, v in per_zone.items()}
+    areas = fares.best_operating_areas(got).collect()
+    assert sorted(r.waiting_s for r in areas) == pytest.approx(sorted(waiting.values()))
+    assert all(r.occupied_share == pytest.approx(r.occupied_s / (r.occupied_s + r.waiting_s)) for r in areas)
+    assert fares.best_operating_areas(got.limit(0)).count() == 0
+
+
 def test_equal_questions_get_equal_answers(spark):
     box, period = (121.0, 31.0, 121.02, 31.02), (DAY, DAY.replace(hour=12))
     asked = [(1, *box, *period), (2, *box, *period), (3, None, *box[1:], *period), (4, 121.02, 31.0, 121.0, 31.02, *period)]
