@@ -40,14 +40,14 @@ class Probe:
 
     def __init__(self, items: list[tuple], window: int):
         self.window, self.vocabulary = window, {}
-        keys: dict[tuple, set[str]] = {}
-        for name, text in items:
+        keys: dict[tuple, list[tuple[str, int, int]]] = {}
+        for row, (name, text) in enumerate(items):
             words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text)]
             size = min(window, len(words))
             for k in range(len(words) - size + 1 if words else 0):
-                keys.setdefault(tuple(words[k : k + size]), set()).add(str(name))
+                keys.setdefault(tuple(words[k : k + size]), []).append((str(name), row, k))
         self.sizes = np.array([len(k) for k in keys], np.int64)
-        self.items = list(keys.values())
+        self.origins = list(keys.values())  # item, its row and the window's place in it
         pad = lambda fill: np.array([k + (fill,) * (window - len(k)) for k in keys], ">u4").reshape(-1, window)
         # A short item matches every suffix between its words followed by nothing and by anything.
         self.low, self.high = _as_keys(pad(0)), _as_keys(pad(0xFFFFFFFF))
@@ -81,6 +81,29 @@ def _as_keys(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{4 * rows.shape[1]}").ravel()
 
 
+def _longest(hits: list[tuple[int, int, int]], origins: list) -> list[tuple[str, int, int]]:
+    """Longest matches of one text, as item, first word and number of words.
+
+    ``hits`` are the place, number and size of each window found, by place.
+    Windows that follow each other in the text and in the item are one match;
+    matches inside a longer one of the same item are left out.
+    """
+    runs: dict[tuple[str, int, int], list[list[int]]] = {}
+    for place, window, size in hits:
+        for name, row, at in origins[window]:
+            found = runs.setdefault((name, row, place - at), [])
+            if found and place <= found[-1][1] - size + 1:
+                found[-1][1] = place + size
+            else:
+                found.append([place, place + size])
+    matches, reach = [], {}
+    for name, start, end in sorted(((name, *run) for (name, _, _), found in runs.items() for run in found), key=lambda m: (m[0], m[1], -m[2])):
+        if end > reach.get(name, -1):
+            matches.append((name, start, end - start))
+            reach[name] = end
+    return matches
+
+
 def _merge(spans: list[list[int]]) -> list[list[int]]:
     """Overlapping and adjoining spans ``[start, end)`` made one."""
     merged: list[list[int]] = []
@@ -97,8 +120,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: i
 
     Returns for every document ``row`` (its columns ``keep`` as a struct),
     ``n_words``, ``n_hit`` (words inside a match), ``spans`` (the longest runs
-    of such words, as start and end positions) and ``items`` (the matching
-    ``item_id`` values as strings, sorted and distinct). An item of fewer words
+    of such words, as start and end positions), ``items`` (the matching
+    ``item_id`` values as strings, sorted and distinct) and ``matches``: the
+    longest match with each item at each place, as ``item``, ``start`` (number
+    of its first word in the document) and ``length`` in words. An item of fewer words
     than ``window`` matches as a whole. Null and empty texts have no words and
     match nothing; an empty benchmark matches nothing.
     """
@@ -109,7 +134,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: i
 
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     found = docs.select(row, "text", F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"),
-                        F.expr("cast(array() as array<array<bigint>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"))
+                        F.expr("cast(array() as array<array<bigint>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"),
+                        F.expr("cast(array() as array<struct<item:string,start:bigint,length:bigint>>)").alias("matches"))
     schema = found.schema
     for k in range(n_blocks):
         block = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).collect()
@@ -124,18 +150,21 @@ def _searcher(probe, last: bool):
         number = block.vocabulary.get
         for batch in batches:
             numbered = [list(map(number, split_words(t.as_py()), repeat(0))) for t in batch.column("text")]
-            spans, items = batch.column("spans").to_pylist(), [set(x) for x in batch.column("items").to_pylist()]
+            spans, matches = batch.column("spans").to_pylist(), batch.column("matches").to_pylist()
             text, which, place = block.search(numbered)
-            for t, w in np.unique(np.stack([text, which]), axis=1).T:
-                items[t] |= block.items[w]
-            for t, p, n in zip(text.tolist(), place.tolist(), block.sizes[which].tolist()):
-                spans[t].append([p, p + n])
-            spans = [_merge(s) for s in spans]
+            hits: dict[int, list[tuple[int, int, int]]] = {}
+            for t, p, w, n in sorted(zip(text.tolist(), place.tolist(), which.tolist(), block.sizes[which].tolist())):
+                hits.setdefault(t, []).append((p, w, n))
+            for t, found in hits.items():
+                spans[t] = _merge(spans[t] + [[p, p + n] for p, _, n in found])
+                matches[t] += [dict(zip(("item", "start", "length"), m)) for m in _longest(found, block.origins)]
+            items = [{m["item"] for m in x} for x in matches]
             kind = batch.schema
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text"),
                 pa.array([len(n) for n in numbered], pa.int64()), pa.array([sum(e - s for s, e in x) for x in spans], pa.int64()),
                 pa.array(spans, kind.field("spans").type), pa.array([sorted(x) for x in items], kind.field("items").type),
+                pa.array(matches, kind.field("matches").type),
             ], names=kind.names)
 
     return search

@@ -5,7 +5,9 @@ digits, copyright statements dropped. Compared are passages (lines, and blocks
 of lines without an empty one between them) and, for notices inside longer
 text, all windows of a template's length. Two sets can only reach the threshold
 if they share one of the template's *anchors*, a few of its rarer bigrams, so
-the rest of a text is passed over. Where several licences match the same words,
+the rest of a text is passed over, and only templates of a size that allows the
+threshold are compared. Titles such as "MIT License" count only as lines of
+their own, as they are also used in talk about licences. Where several licences match the same words,
 the one that explains most of them counts: versions differ in a few words only.
 """
 
@@ -111,9 +113,18 @@ for _id, _names in NAMES.items():
     TEMPLATES.setdefault(_id, []).extend(
         [f"SPDX-License-Identifier: {_id}", *(f"{start} {name}" for name in _names for start in ("under", "licensed under", "under the terms of"))])
 
+# Short lines that name a licence, as at the top of its text or in a package description.
+TITLES = {name: [f"License: {name}", *(title for n in NAMES.get(name, []) if n.startswith("the ") for title in (n[4:], n, f"License: {n[4:]}"))]
+          for name in TEMPLATES}
+TITLES["MIT"].append("The MIT License (MIT)")
+
 _words = re.compile(r"[^\W_]+").findall
 # A copyright statement ends with its sentence or line, or where a notice begins.
 _copyright = re.compile(r"(?im)^[^\S\n]*(?:copyright|©|\(c\))[^\n]*?(?=$|\.\s|\b(?:licen[cs]|releas|distribut|available|permi|redistribut|under\b|this\b|spdx))")
+# Several licences in one identifier, and words that turn a notice into its opposite.
+_expression = re.compile(r"(?i)(spdx-license-identifier:[^\S\n]*)([(\w.+-]+(?:[^\S\n]+(?:or|and|with)[^\S\n]+[(\w.+)-]+)+)")
+_operator = re.compile(r"(?i)\s+(?:or|and)\s+")
+_NEGATIONS = {"not", "never", "isn", "aren", "cannot"}
 # Words that say little about a licence.
 _SMALL = set("a an and any as at be by for in is it of or that the this to under with you".split())
 
@@ -127,8 +138,9 @@ def bigrams(text: str) -> list[tuple[str, str]]:
 class Templates:
     """Licence templates indexed by their bigrams."""
 
-    def __init__(self, templates: dict[str, list[str]], threshold: float):
-        known = [(name, bigrams(text)) for name, texts in templates.items() for text in texts]
+    def __init__(self, templates: dict[str, list[str]], threshold: float, titles: dict[str, list[str]] | None = None):
+        known = [(name, bigrams(text)) for source in (templates, titles or {}) for name, texts in source.items() for text in texts]
+        self.first_title = sum(map(len, templates.values()))
         self.names, self.lengths, self.threshold = [n for n, _ in known], [len(b) for _, b in known], threshold
         self.pairs = [set(b) for _, b in known]
         # Dice >= t needs t / (2 - t) of the template's bigrams, so one of any larger rest is among them.
@@ -176,13 +188,17 @@ class Templates:
             inside = hits[bisect_left(hits, start) : bisect_left(hits, end - 1)]
             own = set(pairs[start : end - 1]) if inside else set()
             for k in {k for i in inside for k in self.anchors[pairs[i]]}:
+                small, large = sorted((len(own), len(self.pairs[k])))
+                if 2 * small < self.threshold * (small + large):
+                    continue
                 common = len(own & self.pairs[k])
                 if (score := 2 * common / (len(own) + len(self.pairs[k]))) >= self.threshold:
                     yield common, score, k, start, end - 1
 
     def scan(self, text: str | None) -> dict[str, float]:
         """Licences found in a text with their best coefficient."""
-        text = _copyright.sub("", text or "").lower()
+        text = _copyright.sub("", text or "")
+        text = _expression.sub(lambda m: "\n".join(m[1] + name for name in _operator.split(m[2])), text).lower()
         words = _words(text)
         if self.anchors.keys().isdisjoint(zip(words, words[1:])):
             return {}
@@ -191,7 +207,8 @@ class Templates:
         places: dict[int, list[int]] = {}
         for i in hits:
             for k in self.anchors[pairs[i]]:
-                places.setdefault(k, []).append(i)
+                if k < self.first_title:
+                    places.setdefault(k, []).append(i)
         matches = [*self._passages(text, pairs, hits), *(m for k, at in places.items() for m in self._windows(pairs, k, at))]
         found: dict[str, float] = {}
         taken: list[str | None] = [None] * len(pairs)
@@ -200,8 +217,9 @@ class Templates:
                 start += 1
             while pairs[end - 1] not in self.pairs[k]:
                 end -= 1
-            name, others = self.names[k], set(taken[start:end]) - {None}
-            if others <= {name}:
+            denied = start > 0 and words[start - 1] in _NEGATIONS
+            name, others = "" if denied else self.names[k], set(taken[start:end]) - {None}
+            if name and others <= {name}:
                 found[name] = max(found.get(name, 0.0), score)
             if not others:
                 taken[start:end] = [name] * (end - start)
@@ -212,9 +230,10 @@ def find_licenses(docs: DataFrame, keep: list[str], templates: dict[str, list[st
     """``row`` (the columns ``keep`` as a struct), ``licenses`` (sorted) and their ``scores`` for every document.
 
     Null and empty texts, and texts without a passage near a template, have
-    empty lists.
+    empty lists. Where licences match the same words equally well, the first
+    name counts. Notices that a word like "not" turns round are passed over.
     """
-    known = Templates(templates, threshold)
+    known = Templates(templates, threshold, TITLES if templates is TEMPLATES else None)
 
     def compute(texts: list[str | None]) -> list:
         found = [sorted(known.scan(t).items()) for t in texts]

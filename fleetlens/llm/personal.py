@@ -1,7 +1,7 @@
 """Personal data in texts, with DataFrame functions only.
 
 Regular expressions propose spans, checksums (Luhn, modulo 97) and value ranges
-confirm them, and words just before a span adjust its score. Every step works
+confirm them, and words just before or after a span adjust its score. Every step works
 on arrays within a row: nothing is shuffled and no Python runs on the executors.
 
 E-mail addresses, IP addresses, card numbers and international phone numbers
@@ -28,6 +28,20 @@ BLOCK = 500
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
+# Length of account numbers (IBAN) by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban(length: int) -> str:
+    """What follows the country in an account number: check digits, then groups of four."""
+    fours, rest = divmod(length - 4, 4)
+    return rf"[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
 @dataclass(frozen=True)
 class Kind:
     """``hint`` is text that must occur for the pattern to match; ``score`` holds before context counts."""
@@ -46,7 +60,7 @@ SURE = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 )
 LIKELY = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", r"(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{c.replace(' ', '|')}){_iban(n)}" for n, c in _IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])",
          score=0.6, context="iban|account|konto|cuenta|compte"),
     Kind("local_phone", r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
          score=0.3, context="phone|call|tel|fax|mobile|telefon|llam|appel"),
@@ -107,11 +121,12 @@ def _spans(kind: Kind) -> Column:
     gaps = F.slice(F.split("text", kind.pattern), F.lit(1), F.size(matches))
     ends = _running_sums(F.zip_with(gaps, matches, lambda gap, m: F.length(gap) + F.length(m)))
     before = lambda start: F.substring(F.col("text"), F.greatest(start - CONTEXT_CHARS + 1, F.lit(1)), F.least(start, F.lit(CONTEXT_CHARS)))
-    near = lambda start: F.lower(before(start)).rlike(kind.context) if kind.context else F.lit(False)
+    around = lambda start, end: F.concat_ws("\n", before(start), F.substring(F.col("text"), end + 1, F.lit(CONTEXT_CHARS)))
+    near = lambda start, end: F.lower(around(start, end)).rlike(kind.context) if kind.context else F.lit(False)
 
     def span(match: Column, end: Column) -> Column:
         start = end - F.length(match)
-        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near(start), 0.3).otherwise(0.0))
+        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near(start, end), 0.3).otherwise(0.0))
         return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"), _valid(kind.name, match).alias("valid"))
 
     found = F.filter(F.zip_with(matches, ends, span), lambda s: s["valid"] & (s["score"] >= REPORTED))

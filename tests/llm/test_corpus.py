@@ -148,6 +148,16 @@ def test_leaks_with_short_items_and_several_blocks(spark, docs, monkeypatch, blo
                     hit |= set(range(k, k + size))
                     names |= match
         assert (r.n_words, r.n_hit, r["items"]) == (len(w), len(hit), sorted(names))
+        assert {i for m in r.matches for i in range(m.start, m.start + m.length)} == hit and {m["item"] for m in r.matches} == names
+
+
+def test_longest_match_with_each_item(spark):
+    """Made-up words: two items adjoin in the document, one of them comes twice."""
+    a, b = [f"a{k}" for k in range(14)], [f"b{k}" for k in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(["x"] + a + b + ["y"] + a[2:13])), (2, None)], "doc_id int, text string")
+    items = spark.createDataFrame([("A", " ".join(a)), ("B", " ".join(["z"] + b)), ("B", " ".join(b))], "item_id string, text string")
+    found = {r.row.doc_id: [tuple(m) for m in r.matches] for r in contamination.find_leaks(docs, items, ["doc_id"]).collect()}
+    assert found == {1: [("A", 1, 14), ("A", 28, 11), ("B", 15, 12)], 2: []}
 
 
 def test_mix_comes_near_its_targets_and_repeats(docs):
@@ -197,6 +207,7 @@ def test_personal_data_kinds(spark):
         "a@b.com_x@c.de y": "email:0:7,email:7:14", "é 1.2.3.4.5 and 256.1.1.1": "ip:2:9",
         "4111 1111 1111 1111, 4111 1111 1111 1112": "card:0:19", "+1 (482) 555-6762 or +12": "phone:0:17",
         "call 482-555-6762": "local_phone:5:17", "see 482-555-6762": "", "DE89 3704 0044 0532 0130 00": "iban:0:27",
+        "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": "iban:5:24", "482-555-6762 (mobile)": "local_phone:0:12",
         "DE88 3704 0044 0532 0130 00": "", "": "", " ".join(["u@x.org"] * 1200): ",".join(f"email:{8 * k}:{8 * k + 7}" for k in range(1200)),
     }
     docs = spark.createDataFrame([(t,) for t in [*cases, None]], "text string")
@@ -219,10 +230,13 @@ def test_licenses():
      "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", ["GPL-2.0"]),
     ("You may use it under the MIT License or under the Apache License, Version 2.0, as you like.", ["Apache-2.0", "MIT"]),
     ("All pictures are licensed under CC BY-SA 3.0 unless stated otherwise below.", ["CC-BY-SA-3.0"]),
+    ("MIT License\n\nCopyright 2024 X", ["MIT"]), ("The MIT License (MIT)", ["MIT"]), ("name: x\nLicense: BSD-3-Clause\n", ["BSD-3-Clause"]),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("This software is not licensed under the MIT License.", []), ("Many people like the MIT License for being short.", []),
 ])
 def test_notices_inside_longer_text(text, names):
     """Made-up sentences around common notices."""
-    assert sorted(licenses.Templates(licenses.TEMPLATES, licenses.THRESHOLD).scan(text)) == names
+    assert sorted(licenses.Templates(licenses.TEMPLATES, licenses.THRESHOLD, licenses.TITLES).scan(text)) == names
 
 
 def test_unmarked_turns_are_recovered():
