@@ -241,9 +241,28 @@ def test_notices_inside_longer_text(text, names):
 
 def test_unmarked_turns_are_recovered():
     """Made-up chat in which the second speaker has no marker."""
-    turns = transcripts.parse("User: hi\nhello there\nUser: more?\nAI: yes\nindeed", transcripts.Model.fit())
+    turns = transcripts.parse("User: hi\nhello there\nUser: more?\nAI: yes\nindeed", transcripts.Model.fit())[1]
     assert turns == [("user", "hi"), ("assistant", "hello there"), ("user", "more?"), ("assistant", "yes\nindeed")]
-    assert transcripts.parse(" \n", transcripts.Model.fit()) == [] == transcripts.parse(None, transcripts.Model.fit())
+    assert transcripts.parse(" \n", transcripts.Model.fit()) == (False, []) == transcripts.parse(None, transcripts.Model.fit())
+
+
+def test_lines_that_look_like_markers():
+    """Made-up chats: words that may name a speaker count only where the order of speakers allows it."""
+    turns = lambda text: transcripts.parse(text, transcripts.Model.fit())[1]
+    assert turns("Q: why?\nA: so\nQ: and?\nA: no") == [("user", "why?"), ("assistant", "so"), ("user", "and?"), ("assistant", "no")]
+    assert turns("User: read this\nContext: a shop\nAI: done") == [("user", "read this\nContext: a shop"), ("assistant", "done")]
+    assert turns("User: sum?\nAI: I add them.\nAnswer: 42\nUser: thanks") == [("user", "sum?"), ("assistant", "I add them.\nAnswer: 42"), ("user", "thanks")]
+
+
+def test_parts_of_a_conversation_join_to_the_whole(spark):
+    """A made-up chat of 300 lines, some unmarked, read in parts and at once."""
+    lines = [(7, n, ("User: " if n % 4 == 0 else "AI: " if n % 4 == 2 else "") + f"line {n}", 0) for n in range(300)] + [(8, None, None, 0)]
+    table = spark.createDataFrame(lines, "conv int, n int, line string, row int")
+    whole, parts = ([r for r in transcripts.recover_turns(transcripts.in_parts(table, "conv", "n", size, 8), ["conv", "part"]).collect()] for size in (512, 7))
+    assert len(whole) == 2 and len(parts) == 44 and any(r.continues for r in parts)
+    text = "".join(r.rendered for r in sorted(parts, key=lambda r: r.row.part) if r.row.conv == 7)
+    assert [text, ""] == [r.rendered for r in sorted(whole, key=lambda r: r.row.conv)]
+    assert sum(len(r.roles) - r.continues for r in parts) == 150
 
 
 def test_toxicity_chain_on_held_out_rows(spark):
