@@ -68,6 +68,8 @@ class Model:
             for j, (other, opens) in enumerate(STATES):
                 # A turn goes on, or another speaker opens one; a continuation never changes the role.
                 change[i, j] = (4.0 if not opens else 0.01) if role == other else 1e-6 if not opens else 0.01 if other == "system" else 2.0
+                if (role, other) == ("system", "assistant") and opens:
+                    change[i, j] = 0.1  # instructions come before a question
             seen[i, FEATURES.index(role)] = 40.0 if STATES[i][1] else 0.05
             seen[i, FEATURES.index(f"maybe {role}")] = 8.0 if STATES[i][1] else 0.5
             for marked in ROLES:
