@@ -147,7 +147,8 @@ def in_parts(lines: DataFrame, key: str, number: str, size: int = 512, context:
     """
     n = F.coalesce(F.col(number), F.lit(0)).cast("bigint")
     own = F.floor(n / size)
-    parts = F.sequence(F.floor((n - context) / size), F.floor((n + context) / size))
+    first = F.greatest(F.floor((n - context) / size), F.least(own, F.lit(0)))  # no part lies before the beginning
+    parts = F.sequence(first, F.floor((n + context) / size))
     placed = lines.select(F.col(key), F.struct(n.alias("n"), F.coalesce("line", F.lit("")).alias("line")).alias("l"), own.alias("own"), F.explode(parts).alias("part"))
     side = lambda where: F.sort_array(F.collect_list(F.when(where, F.col("l"))))
     joined = placed.groupBy(key, "part").agg(
