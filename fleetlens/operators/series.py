@@ -54,11 +54,36 @@ def has_fix() -> Column:
     return not_nan("lon", "lat") & ~((F.col("lon") == 0) & (F.col("lat") == 0))
 
 
-def _apart(a: str, b: str) -> Column:
+def apart(a: str, b: str) -> Column:
     """Distance along the axes between two places, in degrees."""
     return F.abs(F.col(f"{a}.lon") - F.col(f"{b}.lon")) + F.abs(F.col(f"{a}.lat") - F.col(f"{b}.lat"))
 
 
+def status_changes() -> Column:
+    return ~F.col("prev_status").eqNullSafe(F.col("status"))
+
+
+def on_trip() -> Column:
+    return (F.col("opening.status") == OCCUPIED) & (F.col("opening.prev_binary") == VACANT)
+
+
+def before_in_run() -> Column:
+    return F.col("before") >= F.struct(*[F.col(f"opening.{c}").alias(c) for c in PING_ORDER])
+
+
+def in_runs(pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> Series:
+    """Pings with the ping that opened their run (``opening``) and the latest earlier ping with a position (``before``).
+
+    A ping belongs to the run that was open just before it, so the ping that
+    closes a run is the last of that run, also where it opens the next.
+    """
+    status = F.col("status")
+    seen = Series.of(pings.select("car", *PING_ORDER), hot, split_rows).nearest(
+        prev_status=status, prev_binary=F.when(status.isin(OCCUPIED, VACANT), status))
+    opening = F.struct(*PING_ORDER, "prev_binary", has_fix().alias("fix"))
+    return seen.nearest(opening=F.when(status_changes(), opening), before=F.when(has_fix(), F.struct(*PING_ORDER)))
+
+
 def trip_detours(pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Per trip the way driven against the direct distance.
 
@@ -68,24 +93,18 @@ def trip_detours(pings: DataFrame, hot: DataFrame | None = None, split_rows: int
     the fix before it counts where that fix is part of the trip. ``detour`` is
     null where the trip ends where it began.
     """
-    status = F.col("status")
-    seen = Series.of(pings.select("car", *PING_ORDER), hot, split_rows).nearest(
-        prev_status=status, prev_binary=F.when(status.isin(OCCUPIED, VACANT), status))
-    change = ~F.col("prev_status").eqNullSafe(status)
-    opening = F.struct(*PING_ORDER, "prev_binary", has_fix().alias("fix"))
-    runs = seen.nearest(opening=F.when(change, opening), before=F.when(has_fix(), F.struct(*PING_ORDER))).pings
-    on_way = runs.where((F.col("opening.status") == OCCUPIED) & (F.col("opening.prev_binary") == VACANT))
-    since = F.struct(*[F.col(f"opening.{c}").alias(c) for c in PING_ORDER])
+    runs = in_runs(pings, hot, split_rows).pings
+    on_way = runs.where(on_trip())
     here = F.struct("lon", "lat")
-    step = F.when(has_fix() & (F.col("before") >= since), _apart("here", "before"))
+    step = F.when(has_fix() & before_in_run(), apart("here", "before"))
     trips = on_way.withColumn("here", here).groupBy("car", "opening").agg(
-        F.max(change).alias("closed"), F.max("ts").alias("end_ts"),
+        F.max(status_changes()).alias("closed"), F.max("ts").alias("end_ts"),
         F.count(F.when(has_fix(), 1)).alias("n"), F.coalesce(F.sum(step), F.lit(0.0)).alias("driven_deg"),
         F.min_by("here", F.when(has_fix(), F.struct(*PING_ORDER))).alias("first"),
         F.max_by("here", F.when(has_fix(), F.struct(*PING_ORDER))).alias("last")).where("closed")
     opened = F.when(F.col("opening.fix"), F.struct("opening.lon", "opening.lat"))
     ends = trips.withColumns({"first": F.coalesce(opened, "first"), "last": F.coalesce("last", opened)})
-    direct = F.coalesce(_apart("first", "last"), F.lit(0.0))
+    direct = F.coalesce(apart("first", "last"), F.lit(0.0))
     return ends.select(
         "car", F.col("opening.ts").alias("pickup_ts"), (epoch_seconds(F.col("end_ts")) - epoch_seconds(F.col("opening.ts"))).alias("duration_s"),
         (F.col("n") + F.col("opening.fix").cast("int")).alias("n_fixes"), "driven_deg", direct.alias("direct_deg"),
@@ -102,7 +121,7 @@ def shared_vehicle_ids(pings: DataFrame, hot: DataFrame | None = None, split_row
     """
     fixes = Series.of(pings.where(has_fix()), hot, split_rows).nearest(before=F.struct("ts", "lon", "lat")).pings
     seconds = F.greatest(F.lit(1), epoch_seconds(F.col("ts")) - epoch_seconds(F.col("before.ts")))
-    millionths = F.round(_apart("here", "before") * 1e6)
+    millionths = F.round(apart("here", "before") * 1e6)
     jump = F.coalesce(millionths > seconds * (degrees_per_second * 1e6), F.lit(False))
     counts = fixes.withColumn("here", F.struct("lon", "lat")).groupBy("car").agg(
         F.count(F.lit(1)).alias("n_pings"), F.count(F.when(jump, 1)).alias("n_jumps"))

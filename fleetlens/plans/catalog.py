@@ -18,7 +18,7 @@ from fleetlens.functions.timeparse import day_bounds
 from fleetlens.models import duration as model
 from fleetlens.operators import (
     approx, areas as area_ops, cleaning, fares, grids, hotspots, profiles, quality, questions, segments, series, stands,
-    tracks, waiting,
+    stays, tracks, waiting, ways,
 )
 from fleetlens.plans import common, jobs
 from fleetlens.session import fresh_folder
@@ -265,6 +265,25 @@ def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.shared_vehicle_ids(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir))
 
 
+def long_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when cars rest for half an hour or more."""
+    return stays.long_stays(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir))
+
+
+def _trip_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ways.trip_moves(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir))
+
+
+def hot_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest routes that many trips drove the same way."""
+    return ways.hot_routes(_trip_moves(spark, data_dir))
+
+
+def travel_time_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from the city centre to every place, along the fastest ways driven."""
+    return ways.travel_time_map(_trip_moves(spark, data_dir))
+
+
 def best_operating_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advice for drivers: the occupied share to expect from each zone, several fares ahead."""
     return fares.best_operating_areas(fares.fares(common.clean_pings(spark, data_dir), common.hot_vehicles(spark, data_dir)))
