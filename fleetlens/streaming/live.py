@@ -14,9 +14,10 @@ after the last committed batch.
 * ``start_density_grid``: event-time windows with a watermark, appended once
   each window can no longer change.
 * ``start_segments``: trips and idle gaps, correct however late a ping comes.
-  State per vehicle and ten minutes holds the pings and hands on only those
-  where the status changes; from these few the runs are cut by the batch
-  rules, and what a late ping changed is withdrawn and replaced.
+  The pings are kept by hour of the day. A batch looks again only at the hours
+  it has pings for, and hands on those pings where a vehicle's status changes;
+  from these few the runs are cut by the batch rules, and what a late ping
+  changed is withdrawn and replaced.
 * ``close_speed_by_minute``, ``close_density_grid`` and ``close_segments`` end
   the day of a stopped stream: they add only what is still missing, from what
   the stream holds, without reading the landed files again.
@@ -24,7 +25,6 @@ after the last committed batch.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 
@@ -54,7 +54,7 @@ MAX_LATENESS_S = 1800
 # Watermark delay for event-time windows: the lateness bound, the allowed
 # clock lead and one minute file, so no counted row is ever dropped.
 WINDOW_DELAY = "36 minutes"
-# Pings of one vehicle and so many seconds share a state.
+# Status changes are told apart by vehicle and so many seconds.
 SLOT_S = 600
 
 
@@ -209,48 +209,37 @@ def close_density_grid(spark: SparkSession, out_dir: str, checkpoint: str) -> Da
 
 # --- trips and idle gaps -----------------------------------------------------
 
-PING = "ts_s bigint, date string, lon double, lat double, status int, speed double, direction double"
-PING_FIELDS = [field.split()[0] for field in PING.split(", ")]
-SLOT_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in (field.split() for field in PING.split(", "))) + ", sent string"
-CHANGES = f"car string, slot bigint, received_s bigint, {PING}"
+PING = "car string, ts timestamp_ntz, date string, lon double, lat double, status int, speed double, direction double"
+KEPT = f"{PING}, received_s bigint, batch bigint, hour bigint"
+CHANGES = f"{PING}, slot bigint, batch bigint"
 RUN = ["kind", "car", "start_ts", "start_lon", "start_lat", "end_ts", "end_lon", "end_lat", "seconds"]
 RUN_LOG = ("kind string, car string, start_ts timestamp_ntz, start_lon double, start_lat double, end_ts timestamp_ntz, "
            "end_lon double, end_lat double, seconds bigint, n bigint, batch bigint")
 WAIT_LOG = "minute timestamp_ntz, n bigint, s bigint, batch bigint"
 
 
-def _ping_order(ping: tuple) -> tuple:
-    return tuple((value != value, 0 if value != value else value) for value in ping)  # NaN comes last
+def _slot(seconds: int) -> Column:
+    return F.floor(epoch_seconds(F.col("ts")) / seconds)
 
 
-def keep_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in one vehicle's pings of one slot; hand on those where the status changes, if these are new.
+def segment_input(feed: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
+    """Clean pings of the feed (date pinned) with their hour and the receive stamp in seconds."""
+    pings = cleaning.kept_lines(cleaning.classify_lines(feed), service_date)
+    received = F.coalesce(epoch_seconds(parse_gps_time(F.col("date"))), F.lit(0))
+    return pings.select("car", *cleaning.PING_ORDER, received.alias("received_s"), _slot(3600).alias("hour"))
 
-    The first ping of a slot is always among them, so the changes across slots
-    can be told from the slots' series. One row without a ping tells the time
-    when nothing changed.
-    """
-    *columns, sent = state.get if state.exists else [[] for _ in PING_FIELDS] + [""]
-    pings, received = list(zip(*columns)), 0
-    for batch in batches:
-        pings.extend(batch[PING_FIELDS].itertuples(index=False, name=None))
-        received = max(received, int(batch["received_s"].max()))
-    pings.sort(key=_ping_order)
-    status = PING_FIELDS.index("status")
-    changes = [p for i, p in enumerate(pings) if i == 0 or pings[i - 1][status] != p[status]]
-    mark = hashlib.blake2b(repr(changes).encode(), digest_size=16).hexdigest()
-    state.update((*map(list, zip(*pings)), mark))
-    rows = pd.DataFrame(changes if mark != sent else [(None,) * len(PING_FIELDS)], columns=PING_FIELDS)
-    yield rows.assign(car=key[0], slot=key[1], received_s=received)[["car", "slot", "received_s", *PING_FIELDS]]
 
+def status_changes_by_slot(pings: DataFrame, batch_id: int) -> DataFrame:
+    """The pings where the status changes, of each vehicle and slot that a batch has pings for.
 
-def segment_input(feed: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
-    """Clean pings of the feed (date pinned) with their slot and the receive stamp, in seconds."""
-    pings = cleaning.kept_lines(cleaning.classify_lines(feed), service_date)
-    seconds = epoch_seconds(F.col("ts"))
-    return pings.select(
-        "car", F.floor(seconds / SLOT_S).alias("slot"), seconds.alias("ts_s"), *PING_FIELDS[1:],
-        F.coalesce(epoch_seconds(parse_gps_time(F.col("date"))), F.lit(0)).alias("received_s"))
+    The first ping of a slot is always among them, so the changes across slots
+    can be told from the slots' series.
+    """
+    slot = Window.partitionBy("car", "slot")
+    before = F.lag("status").over(slot.orderBy(*cleaning.PING_ORDER))
+    seen = pings.withColumn("slot", _slot(SLOT_S)).withColumns({"before": before, "newest": F.max("batch").over(slot)})
+    changed = F.col("before").isNull() | (F.col("before") != F.col("status"))
+    return seen.where((F.col("newest") == batch_id) & changed).select("car", *cleaning.PING_ORDER, "slot")
 
 
 def start_segments(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
@@ -260,24 +249,23 @@ def start_segments(spark: SparkSession, landing: str, out_dir: str, checkpoint:
     A run enters ``out_dir/runs`` once receive stamps are 30 minutes past its
     closing ping. The table is a log: rows with a negative ``n`` withdraw runs
     that a late ping changed. Each batch writes under its own number, so a
-    replay overwrites its own rows. The state ends with the day's checkpoint.
+    replay overwrites its own rows. What is known of each vehicle stays in
+    ``out_dir/pings`` and ``out_dir/changes`` from batch to batch.
     """
-    for part, schema in (("changes", CHANGES + ", batch bigint"), ("runs", RUN_LOG), ("waits", WAIT_LOG)):
+    for part, schema in (("changes", CHANGES), ("runs", RUN_LOG), ("waits", WAIT_LOG)):
         spark.createDataFrame([], schema).drop("batch").write.mode("overwrite").parquet(os.path.join(out_dir, part, "batch=-1"))
-    changes = segment_input(read_feed(spark, landing, files_per_batch)).groupBy("car", "slot").applyInPandasWithState(
-        keep_changes, CHANGES, SLOT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where("ts_s IS NOT NULL").write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch={batch_id}"))
-            clock = batch.agg(F.max("received_s")).first()[0]
-        finally:
-            batch.unpersist()
-        if clock is not None:
-            _enter_runs(spark, out_dir, batch_id, clock)
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        batch.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(out_dir, "pings", f"batch={batch_id}"))
+        kept = _log(spark, out_dir, "pings", KEPT).where(F.col("batch") <= batch_id)
+        hours = kept.where(F.col("batch") == batch_id).groupBy("hour").agg(F.max("received_s").alias("clock")).collect()
+        touched = kept.where(F.col("hour").isin([r["hour"] for r in hours]))
+        status_changes_by_slot(touched, batch_id).write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch={batch_id}"))
+        if hours:
+            _enter_runs(spark, out_dir, batch_id, max(r["clock"] for r in hours))
+
+    pings = segment_input(read_feed(spark, landing, files_per_batch))
+    writer = pings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
@@ -291,9 +279,9 @@ def _enter_runs(spark: SparkSession, out_dir: str, batch_id: int, clock: int | N
     Only runs closed 30 minutes before ``clock`` count, or all without a clock.
     """
     newest = Window.partitionBy("car", "slot")
-    series = _log(spark, out_dir, "changes", CHANGES + ", batch bigint").where(F.col("batch") <= batch_id).withColumn(
+    series = _log(spark, out_dir, "changes", CHANGES).where(F.col("batch") <= batch_id).withColumn(
         "newest", F.max("batch").over(newest)).where("batch = newest")
-    runs = segments.segments(segments.status_changes(series.withColumn("ts", _wall_clock(F.timestamp_seconds("ts_s")))))
+    runs = segments.segments(segments.status_changes(series))
     if clock is not None:
         runs = runs.where(epoch_seconds(F.col("end_ts")) + MAX_LATENESS_S < clock)
     known = _log(spark, out_dir, "runs", RUN_LOG).where(F.col("batch") < batch_id)
@@ -313,7 +301,7 @@ def close_segments(spark: SparkSession, out_dir: str) -> None:
     Closing twice adds nothing. If the stream goes on later, its next batch
     takes the place of the close.
     """
-    last = _log(spark, out_dir, "changes", CHANGES + ", batch bigint").agg(F.max("batch")).first()[0]
+    last = _log(spark, out_dir, "changes", CHANGES).agg(F.max("batch")).first()[0]
     if last is not None:
         _enter_runs(spark, out_dir, last + 1, None)
 
