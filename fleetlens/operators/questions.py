@@ -2,12 +2,13 @@
 
 Pings lie in one cell of a grid over longitude, latitude and time. A question
 looks only into the few cells that its box and period touch and tests each row
-exactly, so no question meets the whole feed, and a busy place spreads over
-many cells.
+exactly, so no question meets the whole feed.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from fleetlens.operators.cleaning import PING_ORDER
 from fleetlens.operators.segments import DEFAULT_SPLIT_ROWS, OCCUPIED, VACANT
 from fleetlens.operators.series import Series
 
+ASKED = ["west", "south", "east", "north", "after", "until"]
+
 
 def _index(value: Column, size: float) -> Column:
     return F.floor(value / F.lit(size)).cast("long")
@@ -57,15 +60,49 @@ def nearest_vacant_cars(pings: DataFrame, requests: DataFrame, k: int = 3, max_d
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("request_id", "rank", "car", "ts", "distance")
 
 
-def _matches(rows: DataFrame, asked: DataFrame, ts: str, lon: str, lat: str, deg: float, seconds: int) -> DataFrame:
-    """Each row once per question whose box and period hold it."""
-    keyed = rows.withColumns({"x": _index(F.col(lon), deg), "y": _index(F.col(lat), deg), "t": _index(epoch_seconds(F.col(ts)), seconds)})
+TILE = 8  # cells along the side of a tile, which one call answers
+TOTALS = ["n", "known", "total", "among"]
+
+
+def _totals(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """Per question and cell of one tile, the totals of the cell's rows in the question's box and period."""
+    rows = rows.sort_values("ts")
+    value = rows["value"].to_numpy(float)
+    known = ~np.isnan(value)
+    columns = np.column_stack([np.ones(len(rows)), known, np.where(known, value, 0.0), rows["flag"].to_numpy(float)])
+    ts, lon, lat = (rows[c].to_numpy() for c in ("ts", "lon", "lat"))
+    west, south, east, north, after, until = (asked[c].to_numpy() for c in ASKED)
+    totals, held = np.zeros((len(asked), len(TOTALS))), rows.groupby(["x", "y"]).indices
+    for cell, questions in asked.groupby(["x", "y"]).indices.items():
+        if cell not in held:
+            continue
+        here = held[cell]
+        x, y, counted = lon[here], lat[here], columns[here]
+        first, behind = (np.searchsorted(ts[here], bound[questions], "right") for bound in (after, until))
+        for q, a, b in zip(questions, first, behind):
+            inside = (x[a:b] >= west[q]) & (x[a:b] <= east[q]) & (y[a:b] >= south[q]) & (y[a:b] <= north[q])
+            totals[q] = counted[a:b][inside].sum(axis=0)
+    found = totals[:, 0] > 0
+    return asked.loc[found, ASKED].assign(**dict(zip(TOTALS, totals[found].T)))
+
+
+def _answers(rows: DataFrame, asked: DataFrame, deg: float, seconds: int) -> DataFrame:
+    """Totals of ``value`` and ``flag`` over the rows in each question's box and period.
+
+    ``n`` rows, ``known`` of them with a value, which add up to ``total``, and
+    ``among`` with the flag. Rows meet the questions cell by cell and only
+    totals leave a cell, so rows are not repeated for the questions that share them.
+    """
+    keyed = rows.where(not_nan("lon", "lat")).withColumns(
+        {"x": _index(F.col("lon"), deg), "y": _index(F.col("lat"), deg), "t": _index(epoch_seconds(F.col("ts")), seconds)})
     cells = (
         asked.withColumn("x", _touched(F.col("west"), F.col("east"), deg)).withColumn("y", _touched(F.col("south"), F.col("north"), deg))
         .withColumn("t", _touched(epoch_seconds(F.col("after")), epoch_seconds(F.col("until")), seconds)))
-    return keyed.join(cells, ["x", "y", "t"]).where(
-        F.col(lon).between(F.col("west"), F.col("east")) & F.col(lat).between(F.col("south"), F.col("north"))
-        & (F.col(ts) > F.col("after")) & (F.col(ts) <= F.col("until")))
+    cell = ["x", "y", "t"]
+    met = keyed.join(cells.select(*cell).distinct(), cell, "left_semi")
+    schema = ", ".join([f"{c} double" for c in ASKED[:4]] + [f"{c} timestamp_ntz" for c in ASKED[4:]] + [f"{c} double" for c in TOTALS])
+    tile = [F.floor(F.col("x") / TILE), F.floor(F.col("y") / TILE), F.col("t")]
+    return met.groupBy(*tile).cogroup(cells.groupBy(*tile)).applyInPandas(_totals, schema).groupBy(*ASKED).agg(*[F.sum(c).alias(c) for c in TOTALS])
 
 
 def place_time_answers(pings: DataFrame, gaps: DataFrame, questions: DataFrame, cell_deg: float = 0.01, cell_s: int = 1800) -> DataFrame:
@@ -78,14 +115,15 @@ def place_time_answers(pings: DataFrame, gaps: DataFrame, questions: DataFrame,
     means are null. ``cell_deg`` and ``cell_s`` should be about half of a usual
     box and period.
     """
-    asked = ["west", "south", "east", "north", "after", "until"]
-    distinct = questions.select(*asked).dropna().distinct()
-    speed = F.when(~F.isnan("speed"), F.col("speed"))
-    driving = _matches(pings.select("ts", "lon", "lat", "status", "speed"), distinct, "ts", "lon", "lat", cell_deg, cell_s).groupBy(*asked).agg(
-        F.count(F.lit(1)).alias("n_pings"), F.avg(speed).alias("avg_speed"), F.avg((F.col("status") == OCCUPIED).cast("int")).alias("occupancy_rate"))
-    waiting = _matches(gaps, distinct, "dropoff_ts", "dropoff_lon", "dropoff_lat", cell_deg, cell_s).groupBy(*asked).agg(
-        F.count(F.lit(1)).alias("n_gaps"), F.floor(F.avg("wait_s")).alias("avg_wait_s"))
-    answered = questions.join(driving, asked, "left").join(waiting, asked, "left")
+    distinct = questions.select(*ASKED).dropna().distinct()
+    speed = F.when(~F.isnan("speed"), F.col("speed")).alias("value")
+    driving = _answers(pings.select("ts", "lon", "lat", speed, (F.col("status") == OCCUPIED).alias("flag")), distinct, cell_deg, cell_s).select(
+        *ASKED, F.col("n").cast("bigint").alias("n_pings"), F.try_divide("total", "known").alias("avg_speed"), (F.col("among") / F.col("n")).alias("occupancy_rate"))
+    ended = gaps.select(F.col("dropoff_ts").alias("ts"), F.col("dropoff_lon").alias("lon"), F.col("dropoff_lat").alias("lat"),
+                        F.col("wait_s").cast("double").alias("value"), F.lit(False).alias("flag"))
+    waiting = _answers(ended, distinct, cell_deg, cell_s).select(
+        *ASKED, F.col("n").cast("bigint").alias("n_gaps"), F.floor(F.try_divide("total", "known")).alias("avg_wait_s"))
+    answered = questions.join(driving, ASKED, "left").join(waiting, ASKED, "left")
     none = F.lit(0).cast("bigint")
     return answered.select("question", F.coalesce("n_pings", none).alias("n_pings"), "avg_speed", "occupancy_rate",
                            F.coalesce("n_gaps", none).alias("n_gaps"), "avg_wait_s")
