@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
 from fleetlens.functions.timeparse import epoch_seconds, ntz
 from fleetlens.operators.cleaning import PING_ORDER
-from fleetlens.operators.ordering import number_globally, number_rows
+from fleetlens.operators.ordering import number_globally
 from fleetlens.session import written
 
-# Seconds per bucket when numbering a track or joining requests to pings.
-BUCKET_SECONDS = 3600
+# Seconds per bucket when numbering tracks and joining requests to them.
+TRACK_SECONDS = 600
 
 
-def _bucket(col: str, seconds: int = BUCKET_SECONDS) -> F.Column:
+def _bucket(col: str, seconds: int) -> F.Column:
     return F.floor(epoch_seconds(F.col(col)) / F.lit(seconds)).cast("long")
 
 
@@ -53,27 +53,31 @@ def fleet_positions(pings: DataFrame, hour: int, span: str = "rest_of_day",
 def vehicle_track_lookup(pings: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer track requests: each request's pings in its closed period, numbered.
 
-    Requests are expanded into the hour buckets their period covers and meet
-    the pings on ``(car, bucket)``: an equi-join that spreads even the busiest
-    id over many keys (and lets adaptive execution split what is still
-    skewed), followed by the exact period test. The matches are written, so
-    that the feed is read once. Numbering runs per ``(request, second)`` with
-    offsets from the per-second counts, so no task numbers more than one second
-    of one vehicle.
+    The pings of requested vehicles are numbered once, within ten minutes of one
+    vehicle each, and stored. Requests are expanded into the buckets their period
+    covers and carry along how many pings lie between their start and each
+    bucket, so a match has its number at once: matches are neither sorted nor
+    moved, however many requests ask for the same busy id.
     """
-    valid = requests.where(F.col("to_ts").isNotNull() & (F.col("from_ts") <= F.col("to_ts")))
-    req = valid.select(
-        "request_id", F.col("car").alias("_req_car"), "from_ts", "to_ts",
-        F.explode(F.sequence(_bucket("from_ts"), _bucket("to_ts"))).alias("_bucket"),
-    )
-    p = pings.select("car", "ts", "status", "lon", "lat", "speed", "direction", "date",
-                     _bucket("ts").alias("_bucket"))
-    joined = p.join(req, (p["car"] == req["_req_car"]) & (p["_bucket"] == req["_bucket"])).where(
-        F.col("ts").between(F.col("from_ts"), F.col("to_ts"))
-    ).drop(req["_bucket"]).drop("_req_car", "from_ts", "to_ts")
-    found = written(joined.drop("_bucket"), "requested-pings").withColumn("_second", epoch_seconds(F.col("ts")))
-    numbered = number_rows(found, ["request_id"], PING_ORDER, "_second")
-    return numbered.select("request_id", "rn", "car", "ts", "status", "lon", "lat", "speed")
+    asked = requests.where(F.col("to_ts").isNotNull() & (F.col("from_ts") <= F.col("to_ts"))).select("request_id", "car", "from_ts", "to_ts")
+    key = ["car", "_bucket"]
+    wanted = pings.select("car", *PING_ORDER).join(asked.select("car").distinct(), "car", "left_semi").withColumn("_bucket", _bucket("ts", TRACK_SECONDS))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*PING_ORDER))
+    track = written(wanted.select(*key, "ts", "status", "lon", "lat", "speed", place.alias("_place")), "requested-tracks")
+
+    earlier = Window.partitionBy("car").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = written(track.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).select(
+        *key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier")), "track-counts")
+    covered = asked.withColumn("_first", _bucket("from_ts", TRACK_SECONDS)).withColumn(
+        "_bucket", F.explode(F.sequence("_first", _bucket("to_ts", TRACK_SECONDS)))).join(counts, key)
+    # Pings before the start: those of earlier buckets, and in the first bucket those before its moment.
+    opening = covered.where(F.col("_bucket") == F.col("_first")).select("request_id", *key, "from_ts")
+    skipped = track.select(*key, "ts").join(opening, key).where(F.col("ts") < F.col("from_ts")).groupBy("request_id").agg(F.count(F.lit(1)).alias("_skipped"))
+    start = covered.groupBy("request_id").agg(F.min("_earlier").alias("_start")).join(skipped, "request_id", "left")
+    shifts = covered.join(start, "request_id").select(
+        "request_id", *key, "from_ts", "to_ts", (F.col("_earlier") - F.col("_start") - F.coalesce("_skipped", F.lit(0))).alias("_shift"))
+    return track.join(shifts, key).where(F.col("ts").between(F.col("from_ts"), F.col("to_ts"))).select(
+        "request_id", (F.col("_place") + F.col("_shift")).cast("bigint").alias("rn"), "car", "ts", "status", "lon", "lat", "speed")
 
 
 def pings_by_time(pings: DataFrame) -> DataFrame:
