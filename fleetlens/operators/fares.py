@@ -22,7 +22,7 @@ def fares(pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None
     status = F.col("status")
     seen = Series.of(pings.select("car", *PING_ORDER), hot, split_rows).nearest(
         prev_status=status, prev_binary=F.when(status.isin(OCCUPIED, VACANT), status))
-    turns = Series(seen.pings.where(~F.col("prev_status").eqNullSafe(status)), seen.split)
+    turns = seen.where(~F.col("prev_status").eqNullSafe(status))
     ahead = turns.nearest(ahead=True, trip=F.struct("ts", "status", "lon", "lat")).nearest(ahead=True, end=F.col("trip")).pings
     followed = ahead.where((status == VACANT) & (F.col("prev_binary") == OCCUPIED) & (F.col("trip.status") == OCCUPIED) & F.col("end").isNotNull())
     seconds = lambda a, b: epoch_seconds(F.col(b)) - epoch_seconds(F.col(a))

@@ -17,11 +17,12 @@ partitioning gives each change row the next change row. Both windows share
 one exchange and one sort, and no Python runs.
 
 Skew: one id (an unconfigured-device id) can hold a large share of all
-rows. Vehicles with more than ``split_rows`` pings are split into
-time chunks, so no window partition grows with the data. Each chunk learns
-the state at its start from a small per-chunk summary (one aggregate over
-the hot rows, a window over chunks, a join back), which keeps the result
-exactly the same as without splitting.
+rows. The pings of vehicles with ``split_rows`` or more are stored apart and
+split into time chunks, so no window partition grows with the data and all
+other vehicles take the plain way. Each chunk learns the state at its start from
+a small per-chunk summary (one aggregate over the stored rows, a window over
+chunks, a join back), which keeps the result exactly the same as without
+splitting.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from fleetlens.operators.cleaning import PING_ORDER
 from fleetlens.session import written
 
 # Vehicles with more pings than this are cut into time chunks.
-DEFAULT_SPLIT_ROWS = 2_000_000
+DEFAULT_SPLIT_ROWS = 500_000
 
 OCCUPIED, VACANT = 0, 1
 
@@ -82,6 +83,24 @@ def with_chunks(df: DataFrame, keys: list[str], split_rows: int | None,
     return out, True
 
 
+def set_apart(df: DataFrame, keys: list[str], split_rows: int | None,
+              hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys with their chunks (None if no key is hot).
+
+    The rows of hot keys are stored once: however often they are looked at,
+    ``df`` is not computed again for them.
+    """
+    if hot is None and split_rows:
+        hot = hot_keys(df, keys, split_rows)
+    if hot is None:
+        return df, None
+    hot = written(hot, "busy-ids")
+    if hot.isEmpty():
+        return df, None
+    busy = written(df.join(hot, keys, "left_semi"), "busy-rows")
+    return df.join(hot, keys, "left_anti"), with_chunks(busy, keys, split_rows, hot)[0]
+
+
 def _binary(status: Column) -> Column:
     return F.when(status.isin(OCCUPIED, VACANT), status)
 
@@ -101,14 +120,19 @@ def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS
     order = order or PING_ORDER
     keys = [key]
     base = pings.select(*keys, *[c for c in order if c not in keys])
-    chunked, split = with_chunks(base, keys, split_rows, hot=hot)
-    part = keys + ["_chunk"]
+    ordinary, busy = set_apart(base, keys, split_rows, hot)
+    changes = _changes(ordinary, keys, order, split=False)
+    return changes if busy is None else changes.unionByName(_changes(busy, keys, order, split=True))
+
+
+def _changes(chunked: DataFrame, keys: list[str], order: list[str], split: bool) -> DataFrame:
+    part = keys + ["_chunk"] if split else keys
     w = Window.partitionBy(*part).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     status = F.col("status")
 
     p = chunked.select(
-        *keys, "_chunk", "_hot", *[c for c in order if c not in keys],
+        *part, *[c for c in order if c not in keys],
         F.lag(status).over(w).alias("_lag"),
         F.last(_binary(status), ignorenulls=True).over(before).alias("_pbin"),
         (F.row_number().over(w) == 1).alias("_head"),
@@ -118,7 +142,7 @@ def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS
         ord_struct = F.struct(*order)
         place = F.struct("ts", "lon", "lat")
         summary = (
-            chunked.where(F.col("_hot")).groupBy(*part).agg(
+            chunked.groupBy(*part).agg(
                 F.max_by(status, ord_struct).alias("_last_status"),
                 F.max_by(status, F.when(_binary(status).isNotNull(), ord_struct)).alias("_last_bin"),
                 F.min_by(place, F.when(status != OCCUPIED, ord_struct)).alias("_first_not0"),

@@ -1,9 +1,9 @@
 """Looking along each vehicle's pings: the nearest earlier or later value.
 
 A vehicle's pings are taken in ping order. A window over one vehicle would put
-a busy id, which may hold a large share of all rows, into one task; so busy
-ids are cut into time chunks, and what a chunk needs from its neighbours comes
-from a table with one row per chunk.
+a busy id, which may hold a large share of all rows, into one task; so the pings of
+busy ids are stored apart and cut into time chunks, and what a chunk needs from
+its neighbours comes from a table with one row per chunk.
 """
 
 from __future__ import annotations
@@ -16,37 +16,52 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import not_nan
 from fleetlens.functions.timeparse import epoch_seconds
 from fleetlens.operators.cleaning import PING_ORDER
-from fleetlens.operators.segments import DEFAULT_SPLIT_ROWS, OCCUPIED, VACANT, with_chunks
+from fleetlens.operators.segments import DEFAULT_SPLIT_ROWS, OCCUPIED, VACANT, set_apart
+from fleetlens.session import written
 
 KEYS = ["car", "_chunk"]
 
 
 @dataclass
 class Series:
-    """Pings with their time chunk, and whether any vehicle has several."""
+    """The pings of ordinary vehicles, and those of busy ones with their time chunk (None if there are none)."""
 
-    pings: DataFrame
-    split: bool
+    ordinary: DataFrame
+    busy: DataFrame | None
 
     @classmethod
     def of(cls, pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> Series:
         """Cut the vehicles ``hot`` (by default those with ``split_rows`` pings or more) into chunks."""
-        return cls(*with_chunks(pings, ["car"], split_rows, hot=hot))
+        return cls(*set_apart(pings, ["car"], split_rows, hot))
+
+    @property
+    def pings(self) -> DataFrame:
+        return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy.drop("_chunk", "_hot"))
+
+    def where(self, condition: Column) -> Series:
+        return Series(self.ordinary.where(condition), None if self.busy is None else self.busy.where(condition))
 
     def nearest(self, ahead: bool = False, **values: Column) -> Series:
         """Add per name the nearest earlier (``ahead``: later) value of its column that is not null."""
-        order = [F.desc(c) for c in PING_ORDER] if ahead else PING_ORDER
-        before = Window.partitionBy(*KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        found = self.pings.withColumns({name: F.last(v, ignorenulls=True).over(before) for name, v in values.items()})
-        if not self.split:
-            return Series(found, False)
-        place, pick = F.struct(*PING_ORDER), F.min_by if ahead else F.max_by
-        ends = self.pings.where("_hot").groupBy(*KEYS).agg(
-            *[pick(v, F.when(v.isNotNull(), place)).alias(name) for name, v in values.items()])
-        chunks = Window.partitionBy("car").orderBy(F.desc("_chunk") if ahead else "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        carried = ends.select(*KEYS, *[F.last(name, ignorenulls=True).over(chunks).alias(f"_carried_{name}") for name in values])
-        joined = found.join(carried, KEYS, "left").withColumns({name: F.coalesce(name, f"_carried_{name}") for name in values})
-        return Series(joined.drop(*[f"_carried_{name}" for name in values]), True)
+        found = _in_window(self.ordinary, ["car"], ahead, values)
+        return Series(found, None if self.busy is None else nearest_in_chunks(self.busy, ahead, **values))
+
+
+def _in_window(pings: DataFrame, keys: list[str], ahead: bool, values: dict[str, Column]) -> DataFrame:
+    order = [F.desc(c) for c in PING_ORDER] if ahead else PING_ORDER
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return pings.withColumns({name: F.last(v, ignorenulls=True).over(before) for name, v in values.items()})
+
+
+def nearest_in_chunks(busy: DataFrame, ahead: bool = False, **values: Column) -> DataFrame:
+    """As :meth:`Series.nearest` for vehicles in chunks. The result is stored, so a later look does not repeat this one."""
+    place, pick = F.struct(*PING_ORDER), F.min_by if ahead else F.max_by
+    ends = busy.groupBy(*KEYS).agg(
+        *[pick(v, F.when(v.isNotNull(), place)).alias(name) for name, v in values.items()])
+    chunks = Window.partitionBy("car").orderBy(F.desc("_chunk") if ahead else "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*KEYS, *[F.last(name, ignorenulls=True).over(chunks).alias(f"_carried_{name}") for name in values])
+    joined = _in_window(busy, KEYS, ahead, values).join(carried, KEYS, "left").withColumns({name: F.coalesce(name, f"_carried_{name}") for name in values})
+    return written(joined.drop(*[f"_carried_{name}" for name in values]), "busy-rows")
 
 
 def has_fix() -> Column:

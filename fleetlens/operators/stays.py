@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.cleaning import PING_ORDER
 from fleetlens.operators.segments import DEFAULT_SPLIT_ROWS
-from fleetlens.operators.series import KEYS, Series, apart, has_fix
+from fleetlens.operators.series import KEYS, Series, apart, has_fix, nearest_in_chunks
 
 PLACE_DEGREES, LEAST_SECONDS = 0.005, 1800
 
@@ -55,15 +56,16 @@ def long_stays(pings: DataFrame, hot: DataFrame | None = None, split_rows: int |
     halts there. Ids that many devices share jump all the time. What stays in
     one piece is the track of a single device, which time bounds.
     """
-    fixes = Series.of(pings.where(has_fix()), hot, split_rows)
-    if fixes.split:
-        fixes = fixes.nearest(before=F.struct("ts", "lon", "lat"))
+    fixes = Series.of(pings.where(has_fix()).select("car", *PING_ORDER), hot, split_rows)
+    columns = ["car", "part", "ts", "date", "lon", "lat"]
+    cut = fixes.ordinary.withColumn("part", F.lit(None).cast("bigint")).select(*columns)
+    if fixes.busy is not None:
+        seen = nearest_in_chunks(fixes.busy, before=F.struct("ts", "lon", "lat")).withColumn("here", F.struct("lon", "lat"))
         jump = apart("here", "before") > 2 * within + 1e-4
         # Pings of one moment and place have no order of their own; all behind a jump belong to the new piece.
         together = Window.partitionBy(*KEYS, "ts", "date", "lon", "lat")
-        pieces = fixes.pings.withColumn("here", F.struct("lon", "lat")).withColumn("piece", F.max(F.when(jump, F.col("_chunk"))).over(together))
-        cut = Series(pieces, True).nearest(earlier=F.col("piece")).pings.withColumn("part", F.coalesce("piece", "earlier"))
-    else:
-        cut = fixes.pings.withColumn("part", F.lit(None).cast("bigint"))
+        pieces = seen.withColumn("piece", F.max(F.when(jump, F.col("_chunk"))).over(together))
+        parts = nearest_in_chunks(pieces, earlier=F.col("piece")).withColumn("part", F.coalesce("piece", "earlier"))
+        cut = cut.unionByName(parts.select(*columns))
     return cut.select("car", "part", "ts", "date", "lon", "lat").groupBy("car", "part").applyInPandas(
         _stays(within, least_s), "car string, from_ts timestamp_ntz, to_ts timestamp_ntz, n_pings bigint, stay_lon double, stay_lat double")

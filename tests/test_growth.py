@@ -25,6 +25,12 @@ def pings(spark, n: int = 240):
         F.lit(1.0).alias("speed"), F.lit(0.0).alias("direction"))
 
 
+def test_busy_vehicles_do_not_read_the_feed_again_at_every_look(spark):
+    runs = series.in_runs(pings(spark), split_rows=100)
+    assert runs.busy is not None
+    assert plan(runs.pings).count("Range (") == 1
+
+
 def test_matches_of_track_requests_are_numbered_where_they_are_found(spark):
     at = lambda s: T0 + dt.timedelta(seconds=s)
     asked = [(1, "busy", at(0), at(7200)), (2, "busy", at(1000), at(3000)), (3, "busy", at(7000), at(9000)), (4, "busy", at(-9000), at(60)), (5, "busy", at(9), at(8)), (6, "0", at(700), at(5000))]
