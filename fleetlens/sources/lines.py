@@ -32,7 +32,8 @@ TYPED_COLUMNS = [
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r\\z", "")
+    first, behind = F.when(line.startswith("\ufeff"), 2).otherwise(1), F.when(line.endswith("\r"), 1).otherwise(0)
+    return F.substring(line, first, F.length(line) - behind - first + 1)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -279,16 +279,18 @@ def _enter_runs(spark: SparkSession, out_dir: str, batch_id: int, clock: int | N
     Only runs closed 30 minutes before ``clock`` count, or all without a clock.
     """
     newest = Window.partitionBy("car", "slot")
-    series = _log(spark, out_dir, "changes", CHANGES).where(F.col("batch") <= batch_id).withColumn(
-        "newest", F.max("batch").over(newest)).where("batch = newest")
-    runs = segments.segments(segments.status_changes(series))
+    changes = _log(spark, out_dir, "changes", CHANGES).where(F.col("batch") <= batch_id)
+    series = changes.withColumn("newest", F.max("batch").over(newest)).where("batch = newest")
+    # Busy vehicles are counted on the stored ids alone, before the newest series are picked.
+    busy = segments.hot_keys(changes.select("car"), ["car"], segments.DEFAULT_SPLIT_ROWS)
+    runs = segments.segments(segments.status_changes(series, hot=busy))
     if clock is not None:
         runs = runs.where(epoch_seconds(F.col("end_ts")) + MAX_LATENESS_S < clock)
     known = _log(spark, out_dir, "runs", RUN_LOG).where(F.col("batch") < batch_id)
     entries = runs.withColumn("n", F.lit(1).cast("bigint")).unionByName(known.select(*RUN, (-F.col("n")).alias("n")))
     path = os.path.join(out_dir, "runs", f"batch={batch_id}")
     entries.groupBy(*RUN).agg(F.sum("n").alias("n")).where("n <> 0").write.mode("overwrite").parquet(path)
-    gaps = spark.read.parquet(path).where("kind = 'gap'").withColumnsRenamed(
+    gaps = spark.read.schema(RUN_LOG).parquet(path).where("kind = 'gap'").withColumnsRenamed(
         {"start_ts": "dropoff_ts", "start_lon": "dropoff_lon", "start_lat": "dropoff_lat"})
     waits = waiting.default_selection(gaps).groupBy(truncate(F.col("dropoff_ts"), "minute").alias("minute")).agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("seconds")).alias("s"))
