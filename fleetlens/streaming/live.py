@@ -106,17 +106,10 @@ def read_ingested(spark: SparkSession, out_dir: str, part: str = "clean") -> Dat
 def timed_rows(feed: DataFrame) -> DataFrame:
     """Typed rows with their own-date event time, kept when received between
     5 minutes before and 30 minutes after it."""
-    typed = L.type_fields(L.split_lines(feed))
-    lateness = epoch_seconds(parse_gps_time(F.col("date"))) - epoch_seconds(parse_gps_time(F.col("time")))
-    # One comparison on the distance from the middle of the allowed range
-    # keeps the predicate small: lateness in [MIN, MAX].
-    middle = (MIN_LATENESS_S + MAX_LATENESS_S) / 2
-    half = (MAX_LATENESS_S - MIN_LATENESS_S) / 2
-    return (
-        typed.where(F.abs(lateness - F.lit(middle)) <= F.lit(half))
-        .withColumn("event_ts", parse_gps_time(F.col("time")))
-        .withColumn("event_time", _instant(F.col("event_ts")))
-    )
+    # Both times are parsed once per line, beside the numbers.
+    converted = L.convert_fields(L.split_lines(feed), event_ts=parse_gps_time(F.col("time")), received_ts=parse_gps_time(F.col("date")))
+    lateness = epoch_seconds(F.col("received_ts")) - epoch_seconds(F.col("event_ts"))
+    return converted.where(L.numeric_ok() & lateness.between(MIN_LATENESS_S, MAX_LATENESS_S)).withColumn("event_time", _instant(F.col("event_ts")))
 
 
 def _instant(ts: Column) -> Column:
@@ -173,7 +166,7 @@ def start_speed_by_minute(spark: SparkSession, landing: str, out_dir: str, check
     """Mean speed per event minute, each minute appended once, 30 minutes of receive stamps past its end."""
     rows = timed_rows(read_feed(spark, landing, files_per_batch)).where(not_nan("speed"))
     minute = F.floor(epoch_seconds(F.col("event_ts")) / 60) * 60
-    keyed = rows.select(minute.cast("bigint").alias("minute_s"), "speed", _instant(parse_gps_time(F.col("date"))).alias("received"))
+    keyed = rows.select(minute.cast("bigint").alias("minute_s"), "speed", _instant(F.col("received_ts")).alias("received"))
     totals = keyed.withWatermark("received", f"{MAX_LATENESS_S} seconds").groupBy("minute_s").applyInPandasWithState(
         release_minute, MINUTE_TOTALS, "n bigint, total double", "append", GroupStateTimeout.EventTimeTimeout)
     writer = (_minute_means(totals).writeStream.outputMode("append").format("parquet")

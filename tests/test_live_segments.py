@@ -71,3 +71,9 @@ def test_minutes_are_released_by_receive_stamps(spark, tmp_path):
     live.start_speed_by_minute(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
     closed = sorted((r.window_start.minute, r.n_pings) for r in live.close_speed_by_minute(spark, out, checkpoint).collect())
     assert closed == [(0, 2), (1, 1), (31, 1), (32, 1), (33, 1)]
+
+
+def test_times_of_a_line_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, "1804/01/08/x.txt", line("1", 0, minute(8, 0)))], live.LINES_SCHEMA)
+    steps = live.timed_rows(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.count("[0-9]+:[0-9]+:[0-9]+") == 2  # the receive stamp and the GPS time
