@@ -22,9 +22,11 @@ def ping_quality_report(feed: DataFrame, service_date: str = SERVICE_DATE) -> Da
 
     Rows are first grouped by all their columns (grouping treats nulls as
     equal, like DISTINCT), so the repeat count and all flag counts come out of
-    one two-level aggregation with no join.
+    one two-level aggregation with no join. Few rows repeat, so they are dealt
+    out before they are grouped: a task then holds the distinct rows of one
+    shuffle partition, not those of a whole split of the input.
     """
-    distinct_rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = feed.select(*FEED_COLUMNS).repartition(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     ts = parse_gps_time(F.col("time"))
     received = parse_gps_time(F.col("date"))
     nulls = (

@@ -41,3 +41,12 @@ def test_matches_of_track_requests_are_numbered_where_they_are_found(spark):
     rows = sorted((r.car, r.ts) for r in feed.collect())
     want = [(q, n, ts) for q, car, a, b in asked for n, ts in enumerate((ts for c, ts in rows if c == car and a <= ts <= b), 1)]
     assert sorted((r.request_id, r.rn, r.ts) for r in got.collect()) == want
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark):
+    from fleetlens.operators import quality
+
+    feed = pings(spark).select("*", F.lit("x").alias("src_file"), F.lit("2018-04-01 07:00:00").alias("time"), *[
+        F.col("car").alias(c) for c in ("control", "business", "light", "road", "brake", "unused", "satellite")])
+    steps = plan(quality.ping_quality_report(feed))
+    assert steps.rindex("Exchange") > steps.rindex("Aggregate")
