@@ -29,9 +29,13 @@ def file_deltas(pings: DataFrame) -> DataFrame:
 
 
 def latest(deltas: DataFrame) -> DataFrame:
-    """The deltas that each file has in the last ``batch`` that held it."""
+    """The deltas that each file has in the last ``batch`` that held it.
+
+    There is one row per minute file to look up, 1,440 a day however large the
+    fleet, so these go to all tasks and the deltas stay where they are.
+    """
     last = deltas.groupBy("src_file").agg(F.max("batch").alias("batch"))
-    return deltas.join(last, ["src_file", "batch"])
+    return deltas.join(F.broadcast(last), ["src_file", "batch"])
 
 
 def compact(deltas: DataFrame) -> DataFrame:

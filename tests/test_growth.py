@@ -50,3 +50,18 @@ def test_rows_are_dealt_out_before_they_are_compared(spark):
         F.col("car").alias(c) for c in ("control", "business", "light", "road", "brake", "unused", "satellite")])
     steps = plan(quality.ping_quality_report(feed))
     assert steps.rindex("Exchange") > steps.rindex("Aggregate")
+
+
+def test_stored_deltas_stay_in_place_when_the_latest_are_picked(spark):
+    from fleetlens.operators import merge
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for deltas too large to be sent to all tasks
+    try:
+        deltas = spark.range(8).select(F.format_string("%d", F.col("id") % 4).alias("src_file"), F.floor(F.col("id") / 4).alias("batch"))
+        latest = merge.latest(deltas)
+        assert "BroadcastHashJoin" in plan(latest)
+        assert sorted(map(tuple, latest.collect())) == [(str(k), 1) for k in range(4)]
+    finally:
+        spark.conf.set(limit, before)
