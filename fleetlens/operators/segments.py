@@ -83,22 +83,26 @@ def with_chunks(df: DataFrame, keys: list[str], split_rows: int | None,
     return out, True
 
 
-def set_apart(df: DataFrame, keys: list[str], split_rows: int | None,
+def set_apart(df: DataFrame, key: str, split_rows: int | None,
               hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with their chunks (None if no key is hot).
 
     The rows of hot keys are stored once: however often they are looked at,
-    ``df`` is not computed again for them.
+    ``df`` is not computed again for them. There is at most one hot key per
+    ``split_rows`` rows, so they are named in the filters, which Spark applies
+    where ``df`` is read, before it parses anything.
     """
     if hot is None and split_rows:
-        hot = hot_keys(df, keys, split_rows)
+        hot = hot_keys(df, [key], split_rows)
     if hot is None:
         return df, None
     hot = written(hot, "busy-ids")
-    if hot.isEmpty():
+    ids = [row[0] for row in hot.dropna().collect()]
+    if not ids:
         return df, None
-    busy = written(df.join(hot, keys, "left_semi"), "busy-rows")
-    return df.join(hot, keys, "left_anti"), with_chunks(busy, keys, split_rows, hot)[0]
+    is_hot = F.col(key).isin(ids)
+    busy = written(df.where(is_hot), "busy-rows")
+    return df.where(F.col(key).isNull() | ~is_hot), with_chunks(busy, [key], split_rows, hot)[0]
 
 
 def _binary(status: Column) -> Column:
@@ -120,7 +124,7 @@ def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS
     order = order or PING_ORDER
     keys = [key]
     base = pings.select(*keys, *[c for c in order if c not in keys])
-    ordinary, busy = set_apart(base, keys, split_rows, hot)
+    ordinary, busy = set_apart(base, key, split_rows, hot)
     changes = _changes(ordinary, keys, order, split=False)
     return changes if busy is None else changes.unionByName(_changes(busy, keys, order, split=True))
 

@@ -32,7 +32,7 @@ class Series:
     @classmethod
     def of(cls, pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> Series:
         """Cut the vehicles ``hot`` (by default those with ``split_rows`` pings or more) into chunks."""
-        return cls(*set_apart(pings, ["car"], split_rows, hot))
+        return cls(*set_apart(pings, "car", split_rows, hot))
 
     @property
     def pings(self) -> DataFrame:

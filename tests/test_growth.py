@@ -65,3 +65,15 @@ def test_stored_deltas_stay_in_place_when_the_latest_are_picked(spark):
         assert sorted(map(tuple, latest.collect())) == [(str(k), 1) for k in range(4)]
     finally:
         spark.conf.set(limit, before)
+
+
+def test_each_time_is_parsed_once_and_busy_ids_are_filtered_before(spark):
+    from fleetlens.operators import cleaning, segments
+
+    feed = pings(spark).select("*", F.lit("x").alias("src_file"), F.lit("2018-04-01 07:00:00").alias("time")).drop("ts")
+    stored = segments.written(feed, "feed")
+    steps = cleaning.pin_service_date(stored)
+    assert plan(steps).count("RLIKE") == 1
+    ordinary, busy = segments.set_apart(steps, "car", 100)
+    assert busy.count() == 192 and ordinary.count() == 48
+    assert "Join" not in plan(ordinary) and plan(ordinary).rindex("= busy") > plan(ordinary).index("RLIKE")
