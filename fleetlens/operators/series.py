@@ -83,20 +83,23 @@ def on_trip() -> Column:
 
 
 def before_in_run() -> Column:
-    return F.col("before") >= F.struct(*[F.col(f"opening.{c}").alias(c) for c in PING_ORDER])
+    """True where an earlier ping of the run, its opening included, has a position: that of ``before``."""
+    return F.coalesce(F.col("before.fix"), F.lit(False))
 
 
 def in_runs(pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> Series:
-    """Pings with the ping that opened their run (``opening``) and the latest earlier ping with a position (``before``).
+    """Pings with the ping that opened their run (``opening``) and the run's latest earlier position (``before``).
 
     A ping belongs to the run that was open just before it, so the ping that
     closes a run is the last of that run, also where it opens the next.
+    ``before.fix`` is false where the run has no earlier position.
     """
     status = F.col("status")
     seen = Series.of(pings.select("car", *PING_ORDER), hot, split_rows).nearest(
         prev_status=status, prev_binary=F.when(status.isin(OCCUPIED, VACANT), status))
     opening = F.struct(*PING_ORDER, "prev_binary", has_fix().alias("fix"))
-    return seen.nearest(opening=F.when(status_changes(), opening), before=F.when(has_fix(), F.struct(*PING_ORDER)))
+    before = F.struct(has_fix().alias("fix"), *[F.when(has_fix(), F.col(c)).alias(c) for c in ("lon", "lat")])
+    return seen.nearest(opening=F.when(status_changes(), opening), before=F.when(status_changes() | has_fix(), before))
 
 
 def trip_detours(pings: DataFrame, hot: DataFrame | None = None, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
@@ -107,18 +110,22 @@ def trip_detours(pings: DataFrame, hot: DataFrame | None = None, split_rows: int
     a closing ping ends one trip and may open the next run; the distance from
     the fix before it counts where that fix is part of the trip. ``detour`` is
     null where the trip ends where it began.
+
+    A trip's first and last fix are each told by one row: the first without a
+    fix before it, and the closing ping, which knows the fix before it.
     """
     runs = in_runs(pings, hot, split_rows).pings
     on_way = runs.where(on_trip())
     here = F.struct("lon", "lat")
     step = F.when(has_fix() & before_in_run(), apart("here", "before"))
+    first = lambda c: F.max(F.when(has_fix() & ~before_in_run(), F.col(c))).alias(f"first_{c}")
+    last = lambda c: F.max(F.when(status_changes(), F.when(has_fix(), F.col(c)).otherwise(F.col(f"before.{c}")))).alias(f"last_{c}")
     trips = on_way.withColumn("here", here).groupBy("car", "opening").agg(
         F.max(status_changes()).alias("closed"), F.max("ts").alias("end_ts"),
         F.count(F.when(has_fix(), 1)).alias("n"), F.coalesce(F.sum(step), F.lit(0.0)).alias("driven_deg"),
-        F.min_by("here", F.when(has_fix(), F.struct(*PING_ORDER))).alias("first"),
-        F.max_by("here", F.when(has_fix(), F.struct(*PING_ORDER))).alias("last")).where("closed")
-    opened = F.when(F.col("opening.fix"), F.struct("opening.lon", "opening.lat"))
-    ends = trips.withColumns({"first": F.coalesce(opened, "first"), "last": F.coalesce("last", opened)})
+        first("lon"), first("lat"), last("lon"), last("lat")).where("closed")
+    opened = F.when(F.col("opening.fix"), F.struct("opening.lon", "opening.lat")).otherwise(F.struct(F.col("first_lon").alias("lon"), F.col("first_lat").alias("lat")))
+    ends = trips.withColumns({"first": opened, "last": F.struct(F.col("last_lon").alias("lon"), F.col("last_lat").alias("lat"))})
     direct = F.coalesce(apart("first", "last"), F.lit(0.0))
     return ends.select(
         "car", F.col("opening.ts").alias("pickup_ts"), (epoch_seconds(F.col("end_ts")) - epoch_seconds(F.col("opening.ts"))).alias("duration_s"),

@@ -77,3 +77,7 @@ def test_each_time_is_parsed_once_and_busy_ids_are_filtered_before(spark):
     ordinary, busy = segments.set_apart(steps, "car", 100)
     assert busy.count() == 192 and ordinary.count() == 48
     assert "Join" not in plan(ordinary) and plan(ordinary).rindex("= busy") > plan(ordinary).index("RLIKE")
+
+
+def test_detours_are_added_up_without_sorting_again(spark):
+    assert "SortAggregate" not in plan(series.trip_detours(pings(spark), split_rows=None))
