@@ -34,7 +34,8 @@ def trip_moves(pings: DataFrame, hot: DataFrame | None = None, split_rows: int |
     """
     same_cell = before_in_run() & (_cell("before.") == _cell())
     enters = has_fix() & (status_changes() | ~F.coalesce(same_cell, F.lit(False)))
-    runs = in_runs(pings, hot, split_rows).nearest(entered=F.when(enters, F.col("ts")))
+    # Only these pings matter from here on; the others are not sorted again.
+    runs = in_runs(pings, hot, split_rows).where(status_changes() | enters).nearest(entered=F.when(enters, F.col("ts")))
     runs = runs.nearest(ahead=True, later=F.when(status_changes(), F.lit(True)))
     step = F.coalesce(has_fix() & before_in_run() & ~same_cell, F.lit(False))
     complete = runs.pings.where(on_trip() & (status_changes() | F.col("later")) & (status_changes() | step))

@@ -81,3 +81,12 @@ def test_each_time_is_parsed_once_and_busy_ids_are_filtered_before(spark):
 
 def test_detours_are_added_up_without_sorting_again(spark):
     assert "SortAggregate" not in plan(series.trip_detours(pings(spark), split_rows=None))
+
+
+def test_only_steps_between_cells_are_looked_at_again(spark, monkeypatch):
+    from fleetlens.operators import ways
+
+    looked_at, look = [], series.Series.nearest
+    monkeypatch.setattr(series.Series, "nearest", lambda self, *a, **b: looked_at.append(self.pings.count()) or look(self, *a, **b))
+    ways.trip_moves(pings(spark), split_rows=None)
+    assert len(looked_at) == 4 and max(looked_at[2:]) < looked_at[0] == 240
