@@ -90,3 +90,14 @@ def test_only_steps_between_cells_are_looked_at_again(spark, monkeypatch):
     monkeypatch.setattr(series.Series, "nearest", lambda self, *a, **b: looked_at.append(self.pings.count()) or look(self, *a, **b))
     ways.trip_moves(pings(spark), split_rows=None)
     assert len(looked_at) == 4 and max(looked_at[2:]) < looked_at[0] == 240
+
+
+def test_trips_are_cut_once_for_a_model_and_its_errors(spark, sf0001, monkeypatch):
+    from fleetlens.plans import catalog, common
+
+    calls, trips = [], common.trips
+    monkeypatch.setattr(common, "trips", lambda *a: calls.append(a) or trips(*a))
+    for query in (catalog.training_metrics, catalog.holdout_metrics, catalog.residuals_by_hour, catalog.predict_from_features):
+        calls.clear()
+        query(spark, sf0001)
+        assert len(calls) == 1
