@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +16,16 @@ from fleetlens.operators.series import KEYS, Series, apart, has_fix, nearest_in_
 PLACE_DEGREES, LEAST_SECONDS = 0.005, 1800
 
 
-def _stays(within: float, least_s: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def find(pings: pd.DataFrame) -> pd.DataFrame:
-        p = pings.sort_values(["ts", "date", "lon", "lat"])
-        ts, lon, lat = p["ts"].to_numpy("datetime64[us]"), p["lon"].to_numpy(), p["lat"].to_numpy()
+STAYS = pa.schema([("car", pa.string()), ("from_ts", pa.timestamp("us")), ("to_ts", pa.timestamp("us")), ("n_pings", pa.int64()),
+                   ("stay_lon", pa.float64()), ("stay_lat", pa.float64())])
+
+
+def _stays(within: float, least_s: int) -> Callable[[pa.Table], pa.Table]:
+    def find(pings: pa.Table) -> pa.Table:
+        car = pings["car"][0].as_py()
+        # The texts stay in Arrow, where they take a fraction of the memory of Python's.
+        order = pings.select(["ts", "date", "lon", "lat"]).sort_by([(c, "ascending") for c in ("ts", "date", "lon", "lat")])
+        ts, lon, lat = (order[c].to_numpy() for c in ("ts", "lon", "lat"))
         far = lambda i, others: np.round(np.abs(lon[others] - lon[i]) + np.abs(lat[others] - lat[i]), 6) > within
         # The first ping long enough after each; a stay from a ping on holds that one and all between.
         late = np.searchsorted(ts, ts + np.timedelta64(least_s, "s"))
@@ -36,9 +42,9 @@ def _stays(within: float, least_s: int) -> Callable[[pd.DataFrame], pd.DataFrame
                     end += int(away.argmax())
                     break
                 end, step = end + len(away), 2 * step
-            found.append((p["car"].iat[0], ts[i], ts[end - 1], end - i, lon[i:end].mean(), lat[i:end].mean()))
+            found.append((car, ts[i], ts[end - 1], end - i, lon[i:end].mean(), lat[i:end].mean()))
             free = end
-        return pd.DataFrame(found, columns=["car", "from_ts", "to_ts", "n_pings", "stay_lon", "stay_lat"])
+        return pa.table(list(zip(*found)) or [[]] * len(STAYS), schema=STAYS)
 
     return find
 
@@ -67,5 +73,5 @@ def long_stays(pings: DataFrame, hot: DataFrame | None = None, split_rows: int |
         pieces = seen.withColumn("piece", F.max(F.when(jump, F.col("_chunk"))).over(together))
         parts = nearest_in_chunks(pieces, earlier=F.col("piece")).withColumn("part", F.coalesce("piece", "earlier"))
         cut = cut.unionByName(parts.select(*columns))
-    return cut.select("car", "part", "ts", "date", "lon", "lat").groupBy("car", "part").applyInPandas(
+    return cut.select("car", "part", "ts", "date", "lon", "lat").groupBy("car", "part").applyInArrow(
         _stays(within, least_s), "car string, from_ts timestamp_ntz, to_ts timestamp_ntz, n_pings bigint, stay_lon double, stay_lat double")

@@ -101,3 +101,9 @@ def test_trips_are_cut_once_for_a_model_and_its_errors(spark, sf0001, monkeypatc
         calls.clear()
         query(spark, sf0001)
         assert len(calls) == 1
+
+
+def test_stays_are_searched_without_python_texts(spark):
+    from fleetlens.operators import stays
+
+    assert "FlatMapGroupsInArrow" in plan(stays.long_stays(pings(spark), split_rows=None))
