@@ -56,6 +56,9 @@ MAX_LATENESS_S = 1800
 WINDOW_DELAY = "36 minutes"
 # Status changes are told apart by vehicle and so many seconds.
 SLOT_S = 600
+# State partitions of the minute stream: it holds a few hundred minutes at most,
+# however large the feed is, and every batch visits every partition.
+MINUTE_PARTITIONS = 8
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -142,15 +145,22 @@ def _density(counts: DataFrame) -> DataFrame:
 MINUTE_TOTALS = "minute_s bigint, n_pings bigint, total double"
 
 
+def add_up_minutes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Totals per event minute of each batch of rows, with the newest receive stamp among them."""
+    for rows in batches:
+        yield rows.groupby("minute_s", as_index=False).agg(
+            n_pings=("speed", "size"), total=("speed", "sum"), received_s=("received_s", "max"))
+
+
 def release_minute(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add up one event minute's speeds; emit it when the clock of receive stamps has passed its end."""
+    """Add up one event minute's totals; emit it when the clock of receive stamps has passed its end."""
     n, total = state.get if state.exists else (0, 0.0)
     if state.hasTimedOut:
         state.remove()
         yield pd.DataFrame({"minute_s": [key[0]], "n_pings": [n], "total": [total]})
         return
     for batch in batches:
-        n, total = n + len(batch), total + float(batch["speed"].sum())
+        n, total = n + int(batch["n_pings"].sum()), total + float(batch["total"].sum())
     state.update((n, total))
     # The watermark follows the receive stamps at the lateness bound's distance.
     state.setTimeoutTimestamp(max((int(key[0]) + 60) * 1000, state.getCurrentWatermarkMs() + 1))
@@ -163,15 +173,27 @@ def _minute_means(totals: DataFrame) -> DataFrame:
 
 def start_speed_by_minute(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Mean speed per event minute, each minute appended once, 30 minutes of receive stamps past its end."""
+    """Mean speed per event minute, each minute appended once, 30 minutes of receive stamps past its end.
+
+    Rows are added up where they are read; only totals per minute are moved and
+    meet the stream's state.
+    """
     rows = timed_rows(read_feed(spark, landing, files_per_batch)).where(not_nan("speed"))
     minute = F.floor(epoch_seconds(F.col("event_ts")) / 60) * 60
-    keyed = rows.select(minute.cast("bigint").alias("minute_s"), "speed", _instant(F.col("received_ts")).alias("received"))
-    totals = keyed.withWatermark("received", f"{MAX_LATENESS_S} seconds").groupBy("minute_s").applyInPandasWithState(
+    keyed = rows.select(minute.cast("bigint").alias("minute_s"), "speed", epoch_seconds(F.col("received_ts")).alias("received_s"))
+    added = keyed.mapInPandas(add_up_minutes, f"{MINUTE_TOTALS}, received_s bigint").withColumn("received", F.timestamp_seconds("received_s"))
+    totals = added.withWatermark("received", f"{MAX_LATENESS_S} seconds").groupBy("minute_s").applyInPandasWithState(
         release_minute, MINUTE_TOTALS, "n bigint, total double", "append", GroupStateTimeout.EventTimeTimeout)
     writer = (_minute_means(totals).writeStream.outputMode("append").format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    # A stream keeps the settings it was started with.
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, MINUTE_PARTITIONS)
+    try:
+        return _start(writer, available_now)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def start_density_grid(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,

@@ -73,6 +73,23 @@ def test_minutes_are_released_by_receive_stamps(spark, tmp_path):
     assert closed == [(0, 2), (1, 1), (31, 1), (32, 1), (33, 1)]
 
 
+def test_minutes_reach_the_state_added_up(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    land(spark, landing, [[line(str(car), 0, minute(8, m)) for car in range(50) for m in (0, 1)]])
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "11")
+    try:
+        live.start_speed_by_minute(spark, landing, out, checkpoint).awaitTermination()
+        assert spark.conf.get(setting) == "11"
+    finally:
+        spark.conf.set(setting, before)
+    held = spark.read.format("state-metadata").load(checkpoint).first()
+    assert held["numPartitions"] == live.MINUTE_PARTITIONS
+    closed = sorted((r.window_start.minute, r.n_pings, r.avg_speed) for r in live.close_speed_by_minute(spark, out, checkpoint).collect())
+    assert closed == [(0, 50, 30.0), (1, 50, 30.0)]
+
+
 def test_times_of_a_line_are_parsed_once(spark):
     lines = spark.createDataFrame([(1, "1804/01/08/x.txt", line("1", 0, minute(8, 0)))], live.LINES_SCHEMA)
     steps = live.timed_rows(lines)._jdf.queryExecution().optimizedPlan().toString()
