@@ -16,13 +16,18 @@ status; the change rows are filtered and a second window over the same
 partitioning gives each change row the next change row. Both windows share
 one exchange and one sort, and no Python runs.
 
+Most pings repeat the status of the ping before them and tell nothing new.
+So each vehicle's series is first thinned out in short slots of time
+(``turning_points``); only the few pings that are left are put in order along
+the whole series.
+
 Skew: one id (an unconfigured-device id) can hold a large share of all
-rows. The pings of vehicles with ``split_rows`` or more are stored apart and
-split into time chunks, so no window partition grows with the data and all
-other vehicles take the plain way. Each chunk learns the state at its start from
-a small per-chunk summary (one aggregate over the stored rows, a window over
-chunks, a join back), which keeps the result exactly the same as without
-splitting.
+rows. If vehicles have ``split_rows`` pings or more, the turning points are
+stored, and those of these vehicles are split into time chunks, so no window
+partition grows with the data and all other vehicles take the plain way. Each
+chunk learns the state at its start from a small per-chunk summary (one
+aggregate over the stored rows, a window over chunks, a join back), which keeps
+the result exactly the same as without splitting.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ from fleetlens.session import written
 
 # Vehicles with more pings than this are cut into time chunks.
 DEFAULT_SPLIT_ROWS = 500_000
+# A vehicle's series is thinned out in slots of so many seconds.
+SLOT_S = 600
 
 OCCUPIED, VACANT = 0, 1
 
@@ -83,14 +90,15 @@ def with_chunks(df: DataFrame, keys: list[str], split_rows: int | None,
     return out, True
 
 
-def set_apart(df: DataFrame, key: str, split_rows: int | None,
-              hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+def set_apart(df: DataFrame, key: str, split_rows: int | None, hot: DataFrame | None = None,
+              store_all: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with their chunks (None if no key is hot).
 
     The rows of hot keys are stored once: however often they are looked at,
     ``df`` is not computed again for them. There is at most one hot key per
     ``split_rows`` rows, so they are named in the filters, which Spark applies
-    where ``df`` is read, before it parses anything.
+    where ``df`` is read, before it parses anything. ``store_all`` stores the
+    ordinary rows with them, for a ``df`` much smaller than what it is made from.
     """
     if hot is None and split_rows:
         hot = hot_keys(df, [key], split_rows)
@@ -101,7 +109,9 @@ def set_apart(df: DataFrame, key: str, split_rows: int | None,
     if not ids:
         return df, None
     is_hot = F.col(key).isin(ids)
-    busy = written(df.where(is_hot), "busy-rows")
+    if store_all:
+        df = written(df, "rows")
+    busy = df.where(is_hot) if store_all else written(df.where(is_hot), "busy-rows")
     return df.where(F.col(key).isNull() | ~is_hot), with_chunks(busy, [key], split_rows, hot)[0]
 
 
@@ -109,6 +119,22 @@ def _binary(status: Column) -> Column:
     return F.when(status.isin(OCCUPIED, VACANT), status)
 
 
+def turning_points(pings: DataFrame, key: str = "car", order: list[str] | None = None, *also: Column) -> DataFrame:
+    """The first ping of each vehicle and slot, and the pings whose status differs from the one before.
+
+    A ping that is left out has the status of the last one kept before it, so
+    the series of those kept has the same status changes as the whole one. The
+    same holds for the values ``also``.
+    """
+    slot = F.floor(epoch_seconds(F.col("ts")) / SLOT_S)
+    # One number per vehicle and slot comes first: numbers sort faster than texts.
+    series = Window.partitionBy(F.hash(key, slot), key, slot).orderBy(*(order or PING_ORDER))
+    turns = F.row_number().over(series) == 1
+    for value in (F.col("status"), *also):
+        turns = turns | ~F.lag(value).over(series).eqNullSafe(value)
+    return pings.withColumn("_turns", turns).where("_turns").drop("_turns")
+
+
 def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS,
                    key: str = "car", order: list[str] | None = None,
                    hot: DataFrame | None = None) -> DataFrame:
@@ -124,7 +150,9 @@ def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS
     order = order or PING_ORDER
     keys = [key]
     base = pings.select(*keys, *[c for c in order if c not in keys])
-    ordinary, busy = set_apart(base, key, split_rows, hot)
+    if hot is None and split_rows:
+        hot = hot_keys(base, keys, split_rows)
+    ordinary, busy = set_apart(turning_points(base, key, order), key, split_rows, hot, store_all=True)
     changes = _changes(ordinary, keys, order, split=False)
     return changes if busy is None else changes.unionByName(_changes(busy, keys, order, split=True))
 

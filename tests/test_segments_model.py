@@ -139,3 +139,12 @@ def test_every_busy_vehicle_is_split(spark):
     want = segments.segments(segments.status_changes(pings, split_rows=None))
     assert want.count() > 1200
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_pings_that_tell_nothing_new_are_not_put_in_order(spark):
+    # Made up: a ping every ten seconds for two hours, occupied only from 00:30:00 to 00:45:00.
+    rows = [("1", DAY + dt.timedelta(seconds=s), "d", 121.5, 31.2, int(not 1800 <= s < 2700), 1.0, 1.0) for s in range(0, 7200, 10)]
+    pings = spark.createDataFrame(rows, SCHEMA)
+    kept = sorted((r.ts - DAY).total_seconds() for r in segments.turning_points(pings).collect())
+    assert kept == sorted({*range(0, 7200, segments.SLOT_S), 1800, 2700})
+    assert [r.duration_s for r in segments.trips(segments.status_changes(pings)).collect()] == [900]
