@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import cell
 from fleetlens.functions.timeparse import epoch_seconds
 from fleetlens.operators.cleaning import PING_ORDER
-from fleetlens.operators.segments import DEFAULT_SPLIT_ROWS
+from fleetlens.operators.segments import DEFAULT_SPLIT_ROWS, OCCUPIED, turning_points
 from fleetlens.operators.series import before_in_run, has_fix, in_runs, on_trip, status_changes
 from fleetlens.session import written
 
@@ -32,6 +32,11 @@ def trip_moves(pings: DataFrame, hot: DataFrame | None = None, split_rows: int |
     the other. Rows with ``ends`` close a trip; unless they are a step too,
     their ``target`` is null. Pings without a position are passed over.
     """
+    # Within a trip only the way from cell to cell counts, elsewhere only the status. What
+    # repeats both is left out before the series are put in order.
+    one_number = _cell()["y"].cast("bigint") * 2**32 + _cell()["x"]
+    place = F.when((F.col("status") == OCCUPIED) & has_fix(), one_number)
+    pings = turning_points(pings.select("car", *PING_ORDER), "car", PING_ORDER, place)
     same_cell = before_in_run() & (_cell("before.") == _cell())
     enters = has_fix() & (status_changes() | ~F.coalesce(same_cell, F.lit(False)))
     # Only these pings matter from here on; the others are not sorted again.

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from fleetlens.operators import stays, ways
+from fleetlens.operators.series import in_runs
 from test_segments_model import DAY, SCHEMA
 from test_series import apart, by_car, has_fix
 
@@ -96,3 +97,13 @@ def test_long_stays(spark, split_rows):
     got = stays.long_stays(spark.createDataFrame(rows, SCHEMA), split_rows=split_rows).collect()
     assert len(want) > 10 and sorted((*r[:4], round(r.stay_lon, 7), round(r.stay_lat, 7)) for r in got) == sorted(want)
     assert stays.long_stays(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_pings_that_enter_a_cell_or_change_the_status_are_followed(spark, monkeypatch):
+    # Made up: one car that moves a tenth of a cell per ping, on a trip from its 50th to its 150th ping.
+    rows = [("1", DAY + dt.timedelta(seconds=10 * i), "d", 121.4701 + i / 1000, 31.23, int(not 50 <= i < 150), 1.0, 1.0) for i in range(200)]
+    followed = []
+    monkeypatch.setattr(ways, "in_runs", lambda pings, *more: followed.append(pings.count()) or in_runs(pings, *more))
+    moves = ways.trip_moves(spark.createDataFrame(rows, SCHEMA))
+    assert moves.where("target is not null").count() == 10
+    assert followed[0] <= 20
