@@ -17,7 +17,7 @@ partitioning gives each change row the next change row. Both windows share
 one exchange and one sort, and no Python runs.
 
 Most pings repeat the status of the ping before them and tell nothing new.
-So each vehicle's series is first thinned out in short slots of time
+In feeds with busy ids, each series is first thinned out in short slots of time
 (``turning_points``); only the few pings that are left are put in order along
 the whole series.
 
@@ -153,8 +153,9 @@ def status_changes(pings: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS
     if hot is None and split_rows:
         hot = hot_keys(base, keys, split_rows)
     ordinary, busy = set_apart(turning_points(base, key, order), key, split_rows, hot, store_all=True)
-    changes = _changes(ordinary, keys, order, split=False)
-    return changes if busy is None else changes.unionByName(_changes(busy, keys, order, split=True))
+    if busy is None:
+        return _changes(base, keys, order, split=False)  # one shuffle does for all
+    return _changes(ordinary, keys, order, split=False).unionByName(_changes(busy, keys, order, split=True))
 
 
 def _changes(chunked: DataFrame, keys: list[str], order: list[str], split: bool) -> DataFrame:
