@@ -31,11 +31,14 @@ def file_deltas(pings: DataFrame) -> DataFrame:
 def latest(deltas: DataFrame) -> DataFrame:
     """The deltas that each file has in the last ``batch`` that held it.
 
-    There is one row per minute file to look up, 1,440 a day however large the
+    Batches are numbered from 0. Only a later batch replaces a file's deltas, so
+    the first one, which often is the whole day, is not searched for files. There
+    is one row per minute file to look up, 1,440 a day however large the
     fleet, so these go to all tasks and the deltas stay where they are.
     """
-    last = deltas.groupBy("src_file").agg(F.max("batch").alias("batch"))
-    return deltas.join(F.broadcast(last), ["src_file", "batch"])
+    again = deltas.where(F.col("batch") > 0).groupBy("src_file").agg(F.max("batch").alias("last"))
+    replaced = (deltas["src_file"] == again["src_file"]) & (deltas["batch"] < again["last"])
+    return deltas.where(F.col("src_file").isNotNull()).join(F.broadcast(again), replaced, "left_anti")
 
 
 def compact(deltas: DataFrame) -> DataFrame:

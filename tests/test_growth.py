@@ -67,6 +67,18 @@ def test_stored_deltas_stay_in_place_when_the_latest_are_picked(spark):
         spark.conf.set(limit, before)
 
 
+def test_first_batch_is_not_searched_for_files_sent_again(spark, tmp_path):
+    from fleetlens.operators import merge
+
+    rows = [("a", 0), ("a", 2), ("b", 0), ("b", 1), ("b", 1), ("c", 0), ("c", 0), ("d", 1), (None, 0), (None, 2)]
+    path = str(tmp_path / "deltas")
+    spark.createDataFrame(rows, "src_file string, batch int").write.partitionBy("batch").parquet(path)
+    latest = merge.latest(spark.read.parquet(path))
+    scans = [line for line in plan(latest).splitlines() if "PartitionFilters" in line]
+    assert len(scans) == 2 and sum("> 0)" in line.split("PartitionFilters")[1] for line in scans) == 1
+    assert sorted(map(tuple, latest.collect())) == [("a", 2), ("b", 1), ("b", 1), ("c", 0), ("c", 0), ("d", 1)]
+
+
 def test_each_time_is_parsed_once_and_busy_ids_are_filtered_before(spark):
     from fleetlens.operators import cleaning, segments
 
