@@ -46,6 +46,6 @@ def compact(deltas: DataFrame) -> DataFrame:
     smaller file name on a tie)."""
     return deltas.groupBy(*IDENTITY).agg(
         F.min("first_received").alias("first_received"),
-        F.min_by("src_file", F.struct("first_received", "src_file")).alias("first_file"),
+        F.min(F.struct("first_received", "src_file"))["src_file"].alias("first_file"),
         F.sum("n_copies").cast("bigint").alias("n_copies"),
     ).select(*MERGED_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import normalise
@@ -63,6 +65,17 @@ def test_merge_is_idempotent(spark, sf0001, tmp_path):
     assert once.agg(F.sum("n_copies")).first()[0] == pings.count()
 
 
+def test_merged_pings_keep_the_earliest_copy_and_its_file(spark, tmp_path):
+    # Receive stamps made up for the test; one does not parse.
+    ping = lambda car, date, file: (car, dt.datetime(2018, 4, 1, 7), 1, 121.5, 31.2, 1.0, 0.0, date, file)
+    at = "2018-04-01 07:00:0{}".format
+    rows_in = [ping("1", at(3), "a"), ping("1", at(2), "c"), ping("1", at(2), "b"), ping("1", at(2), "b"), ping("2", "?", "b"), ping("2", at(1), "a"), ping(None, at(5), "a"), ping("3", at(1), None)]
+    pings = spark.createDataFrame(rows_in, "car string, ts timestamp_ntz, status int, lon double, lat double, speed double, direction double, date string, src_file string")
+    merged = jobs.merge_resent_pings(spark, [pings], str(tmp_path / "m"))
+    got = {r.car: (r.first_received.second, r.first_file, r.n_copies) for r in merged.collect()}
+    assert got == {"1": (2, "b", 4), "2": (1, "b", 2), None: (5, "a", 1)}
+
+
 def test_profile_reports_cover_full_axes(spark, sf0001):
     speed = catalog.speed_profile_report(spark, sf0001)
     assert speed.count() == 1464
