@@ -51,11 +51,13 @@ def nearest_vacant_cars(pings: DataFrame, requests: DataFrame, k: int = 3, max_d
         requests.where(not_nan("pickup_lon", "pickup_lat")).select("request_id", "requested_at", "pickup_lon", "pickup_lat")
         .withColumn("x", _touched(lon - side, lon + side, side)).withColumn("y", _touched(lat - side, lat + side, side))
         .withColumn("t", _touched(made - max_age_s, made, max_age_s)))
-    distance = F.round(F.abs(F.col("lon") - lon) + F.abs(F.col("lat") - lat), 6)
+    apart = F.abs(F.col("lon") - lon) + F.abs(F.col("lat") - lat)
     age = F.col("requested_at") - F.col("ts")
-    near = vacant.join(asked, ["x", "y", "t"]).withColumn("distance", distance).where(
+    # The time comes first in the key, as it tells more cells apart. Rounding is slow, so only pairs that pass the other tests are rounded.
+    near = vacant.join(asked, ["t", "x", "y"]).where(
         (F.col("ts") <= F.col("requested_at")) & (age <= F.make_dt_interval(secs=F.lit(max_age_s)))
-        & (F.col("next_ts").isNull() | (F.col("next_ts") > F.col("requested_at"))) & (F.col("distance") <= max_deg))
+        & (F.col("next_ts").isNull() | (F.col("next_ts") > F.col("requested_at"))) & (apart <= side)
+    ).withColumn("distance", F.round(apart, 6)).where(F.col("distance") <= max_deg)
     order = Window.partitionBy("request_id").orderBy("distance", "car")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("request_id", "rank", "car", "ts", "distance")
 

@@ -79,6 +79,19 @@ def test_first_batch_is_not_searched_for_files_sent_again(spark, tmp_path):
     assert sorted(map(tuple, latest.collect())) == [("a", 2), ("b", 1), ("b", 1), ("c", 0), ("c", 0), ("d", 1)]
 
 
+def test_only_distances_of_near_cars_are_rounded(spark):
+    from fleetlens.operators import questions
+
+    asked = [(1, T0, 121.5, 31.2), (2, T0, 121.5, 31.25), (3, T0, 121.5, 31.2500006), (4, T0, None, 31.2), (5, T0, float("nan"), 31.2), (6, None, 121.5, 31.2)]
+    requests = spark.createDataFrame(asked, "request_id bigint, requested_at timestamp_ntz, pickup_lon double, pickup_lat double")
+    feed = pings(spark).withColumn("status", F.lit(1))
+    vacant = spark.createDataFrame(feed.collect(), feed.schema)
+    got = questions.nearest_vacant_cars(vacant, requests, split_rows=None)
+    join = next(line for line in plan(got).splitlines() if "Join" in line)
+    assert join.index("<= 0.0505") < join.index("round(")
+    assert sorted((r.request_id, r.rank, r.car, r.distance) for r in got.collect()) == [(1, 1, "busy", 0.0), (2, 1, "busy", 0.05)]
+
+
 def test_each_time_is_parsed_once_and_busy_ids_are_filtered_before(spark):
     from fleetlens.operators import cleaning, segments
 
