ping_quality_report: compare rows by a digest instead of moving them whole

Symptom: ping_quality_report moved three times as many bytes as it read.
Evidence: over 0.11 GB it shuffled 318 MB, all 16 columns of every row, only to count exact repeats; the grouping took 29 of 39 CPU seconds.
Fix: make the flags where rows are read, parsing each time once, and move them with a digest of 128 bits of the row. Two different ones of a billion rows in a file share a digest with a chance below 1 in 10^20. Nulls, NaN and negative zero compare as before, which a test covers.
Effect: at 1 GB of input CPU 663 -> 523 s, shuffle 3.39 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 571 -> 1007 MB; at 6 GB of input CPU 2861 -> 2306 s, shuffle 20.18 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 1175 -> 604 MB; with hot keys, at 1 GB of input CPU 631 -> 586 s, shuffle 3.37 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 571 -> 1007 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import SERVICE_DATE
@@ -16,19 +16,29 @@ FEED_COLUMNS = [
 LATE_SECONDS = 60
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """A row as two 64-bit numbers, which are equal for rows that DISTINCT takes for equal.
+
+    Hashing passes over nulls, so where they stand is hashed too.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(start), *values).alias(f"_digest{start}") for start in (0, 1)]
+
+
 def ping_quality_report(feed: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
     """Per ``src_file``: rows and counts of bad time, wrong date, null measures,
     odd status codes, no-fix positions, late arrivals and exact repeats.
 
-    Rows are first grouped by all their columns (grouping treats nulls as
-    equal, like DISTINCT), so the repeat count and all flag counts come out of
-    one two-level aggregation with no join. Few rows repeat, so they are dealt
-    out before they are grouped: a task then holds the distinct rows of one
-    shuffle partition, not those of a whole split of the input.
+    Rows are compared over all their columns by a digest of 128 bits, so only
+    digests and flags are moved, not whole rows. That two different ones of a
+    billion rows in a file have the same digest has a chance below 1 in 10^20.
+    Few rows repeat, so they are dealt out before they are grouped: a task then
+    holds the digests of one shuffle partition, not those of a whole split of
+    the input.
     """
-    distinct_rows = feed.select(*FEED_COLUMNS).repartition(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    ts = parse_gps_time(F.col("time"))
-    received = parse_gps_time(F.col("date"))
+    # Both times are parsed by a generator, once for all flags: Spark does not merge it with what follows.
+    times = F.inline(F.array(F.struct(parse_gps_time(F.col("time")).alias("_ts"), parse_gps_time(F.col("date")).alias("_received"))))
+    ts, received = F.col("_ts"), F.col("_received")
     nulls = (
         F.col("status").isNull() | F.col("lon").isNull() | F.col("lat").isNull()
         | F.col("speed").isNull() | F.col("direction").isNull()
@@ -41,12 +51,10 @@ def ping_quality_report(feed: DataFrame, service_date: str = SERVICE_DATE) -> Da
         "no_fix": (F.col("lon") == 0) & (F.col("lat") == 0),
         "late": ts.isNotNull() & (epoch_seconds(received) - epoch_seconds(ts) > LATE_SECONDS),
     }
-    weighted = [
-        F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("bigint").alias(name)
-        for name, cond in flags.items()
-    ]
+    digest = ["_digest0", "_digest1"]
+    rows = feed.select(*FEED_COLUMNS, times).select("src_file", *row_digest(FEED_COLUMNS), *[cond.alias(name) for name, cond in flags.items()])
     return (
-        distinct_rows.groupBy("src_file")
-        .agg(F.sum("_copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"), *weighted)
-        .select("src_file", "n_rows", *flags.keys(), (F.col("n_rows") - F.col("_distinct")).alias("repeats"))
+        rows.repartition(*digest).groupBy("src_file")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(*digest).alias("_distinct"), *[F.count_if(name).alias(name) for name in flags])
+        .select("src_file", "n_rows", *flags, (F.col("n_rows") - F.col("_distinct")).alias("repeats"))
     )

@@ -52,6 +52,27 @@ def test_rows_are_dealt_out_before_they_are_compared(spark):
     assert steps.rindex("Exchange") > steps.rindex("Aggregate")
 
 
+def test_rows_are_compared_by_digests_and_each_time_is_parsed_once(spark):
+    from fleetlens.operators import quality
+
+    # Feed rows made up for the test, with odd values; the other columns are alike.
+    nan = float("nan")
+    at, late = "2018-04-01 07:00:00", "2018-04-01 07:01:01"
+    changed = [
+        {}, {}, {"control": None}, {"business": None}, {"control": None}, {"control": "", "business": None}, {"lon": 0.0, "lat": 0.0}, {"lon": -0.0, "lat": 0.0},
+        {"speed": nan}, {"speed": nan}, {"speed": None}, {"status": 7}, {"status": None}, {"time": None}, {"time": "?"}, {"date": late}, {"date": "?"},
+        {"time": "2018-03-31 07:00:00"}, {"car": None}, {"car": None}, {"src_file": None}, {"src_file": None}, {"src_file": "b"}]
+    types = {"status": "int", "lon": "double", "lat": "double", "speed": "double", "direction": "double"}
+    usual = dict.fromkeys(quality.FEED_COLUMNS, "0") | {"status": 1, "lon": 121.5, "lat": 31.2, "speed": 1.0, "direction": 0.0, "date": at, "time": at, "src_file": "a"}
+    rows = [tuple((usual | c)[name] for name in quality.FEED_COLUMNS) for c in changed]
+    feed = spark.createDataFrame(rows, ", ".join(f"{c} {types.get(c, 'string')}" for c in quality.FEED_COLUMNS))
+    report = quality.ping_quality_report(feed)
+    assert plan(report).count("RLIKE") == 2 and "hashpartitioning(_digest" in plan(report)
+    assert {r.src_file: tuple(r)[1:] for r in report.collect()} == {
+        "a": (20, 2, 1, 2, 1, 2, 2, 5), None: (2, 0, 0, 0, 0, 0, 0, 1), "b": (1, 0, 0, 0, 0, 0, 0, 0)}
+    assert quality.ping_quality_report(feed.limit(0)).count() == 0
+
+
 def test_stored_deltas_stay_in_place_when_the_latest_are_picked(spark):
     from fleetlens.operators import merge
 
